@@ -1,0 +1,55 @@
+"""Module states, and which records the modules in a given state own."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablelift.database import Database
+from tablelift.operators.joins import flag_matching, key_join
+from tablelift.operators.mutations import delete
+from tablelift.schema import MODULES, REGISTRY, VIEW_MODEL, VIEWS
+from tablelift.workspace import materialize
+
+INSTALLED = "installed"
+UNINSTALLED = "uninstalled"
+# The states of a module that still waits for the upgrade to deal with it.
+PENDING_STATES = ("to install", "to upgrade")
+
+
+def module_states(database: Database) -> DataFrame:
+    """The `state` of each `module`."""
+    return database[MODULES].select(F.col("name").alias("module"), "state")
+
+
+def entries_of(database: Database, *models: str) -> DataFrame:
+    """The registry rows that name records of the given models."""
+    return database[REGISTRY].where(F.col("model").isin(*models))
+
+
+def with_entries(database: Database, models: Sequence[str], entries: DataFrame) -> DataFrame:
+    """The registry with the rows of some models replaced. The others pass no shuffle."""
+    return delete(database[REGISTRY], F.col("model").isin(*models)).unionByName(entries)
+
+
+def owned_ids(entries: DataFrame, modules: DataFrame) -> DataFrame:
+    """The record `id` of each registry row that belongs to one of `modules`."""
+    owned = key_join(entries, modules.select("module"), ["module"], "left_semi")
+    return owned.select(F.col("res_id").alias("id"))
+
+
+def unported_view_ids(database: Database) -> DataFrame:
+    """The `id` of a view, for each of its owners that is not installed.
+
+    An owner that is unknown or has no state does not count.
+    """
+    unported = module_states(database).where(F.col("state") != INSTALLED)
+    return owned_ids(entries_of(database, VIEW_MODEL), unported)
+
+
+def marked_views(database: Database, ids: DataFrame) -> DataFrame:
+    """The inheritance tree as `walk_up` takes it, with the views that `ids` names marked."""
+    tree = database[VIEWS].select("id", F.col("inherit_id").alias("parent_id"))
+    return materialize(flag_matching(tree, ids, ["id"], "marked", hot_keys=False))
