@@ -9,10 +9,9 @@ RETIRED_MODELS = "('crm.tracking.campaign', 'crm.tracking.medium', 'crm.tracking
 SEEDED_MODULES = """
 SELECT * FROM ir_module_module
 UNION ALL BY NAME
-SELECT (SELECT coalesce(max(id), 0) FROM ir_module_module) + row_number() OVER (ORDER BY name) AS id,
-       name, 'to install' AS state
-FROM (VALUES ('database_cleanup'), ('base_technical_features'), ('account_financial_report'))
-     AS helper(name)
+SELECT (SELECT coalesce(max(id), 0) FROM ir_module_module) + n AS id, name, 'to install' AS state
+FROM (VALUES ('database_cleanup', 3), ('base_technical_features', 2),
+             ('account_financial_report', 1)) AS helper(name, n)
 WHERE name NOT IN (SELECT name FROM ir_module_module)
 """
 

@@ -36,7 +36,7 @@ def find_circles(links: DataFrame, *, paths_per_link: int = 32) -> DataFrame:
             members.append(_mutually_reachable(paths))
             break
         labels = _least_in_reach(remaining, attempt)
-        members.append(labels.where("ahead = behind").selectExpr("node", "ahead AS label"))
+        members.append(_around_their_label(labels))
         remaining = _between_equal_labels(remaining, labels.where("ahead <> behind"))
 
     labelled = (
@@ -99,6 +99,12 @@ def _least_in_reach(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _around_their_label(labels: DataFrame) -> DataFrame:
+    """A node that reaches another, and is reached by it, is on a circle together with that one."""
+    on_circle = labels.where("ahead = behind AND ahead <> node")
+    return on_circle.selectExpr("explode(array(node, ahead)) AS node", "ahead AS label")
+
+
 def _between_equal_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
     from_labelled = key_join(links, labels.withColumnRenamed("node", "source"), ["source"])
     to_labelled = labels.withColumnRenamed("node", "target")

@@ -33,16 +33,13 @@ def key_join(
     splitting then, and a grouped `other` is spared its second shuffle.
     """
     aliases = {name: f"_other_{name}" for name in on}
-    other = other.withColumns(
-        {alias: F.col(name).cast(rows.schema[name].dataType) for name, alias in aliases.items()}
-    ).drop(*on)
-    conditions = [
-        F.col(name).eqNullSafe(F.col(alias)) if nulls_match else F.col(name) == F.col(alias)
-        for name, alias in aliases.items()
-    ]
+    left, right = [f"`{name}`" for name in on], [f"`{alias}`" for alias in aliases.values()]
+    conditions = [f"{a} {'<=>' if nulls_match else '='} {b}" for a, b in zip(left, right)]
     if hot_keys:
-        conditions.insert(0, F.xxhash64(*on) == F.xxhash64(*aliases.values()))
-    return rows.join(other, conditions, how).drop(*aliases.values())
+        conditions.insert(0, f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})")
+    other = cast_like(other, rows, on).toDF(*[aliases.get(name, name) for name in other.columns])
+    joined = rows.join(other, F.expr(" AND ".join(conditions)), how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*aliases.values())
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], **options: bool) -> DataFrame:
@@ -61,3 +58,14 @@ def flag_matching(
     """All rows, with a boolean column that tells whether their key occurs in `keys`."""
     present = keys.select(*on).distinct().withColumn(flag, F.lit(True))
     return key_join(rows, present, on, "left", **options).withColumn(flag, F.col(flag).isNotNull())
+
+
+def cast_like(rows: DataFrame, model: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give the named columns the types that they have in `model`."""
+    types = {name: model.schema[name].dataType for name in names}
+    casts = {
+        name: F.col(name).cast(data_type)
+        for name, data_type in types.items()
+        if rows.schema[name].dataType != data_type
+    }
+    return rows.withColumns(casts) if casts else rows

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablelift.errors import SchemaError
 from tablelift.functions.literals import is_true
 from tablelift.operators.ids import assign_ids, highest_id
-from tablelift.operators.joins import flag_matching, key_join
+from tablelift.operators.joins import cast_like, flag_matching, key_join
 from tablelift.operators.screening import require_unique
 
 Assignments = Mapping[str, Any]
@@ -82,12 +82,7 @@ def insert(table: DataFrame, rows: DataFrame, *, id_column: str | None = None) -
     require_columns(table, rows.columns)
     if id_column:
         rows = assign_ids(rows, highest_id(table, id_column), rows.columns, id_column)
-    casts = {
-        column.name: F.col(column.name).cast(table.schema[column.name].dataType)
-        for column in rows.schema
-        if column.dataType != table.schema[column.name].dataType
-    }
-    return table.unionByName(rows.withColumns(casts), allowMissingColumns=True)
+    return table.unionByName(cast_like(rows, table, rows.columns), allowMissingColumns=True)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tablelift.functions.literals import literal_rows
 from tablelift.operators.joins import key_join
-from tablelift.operators.mutations import union_all
 from tablelift.workspace import materialize, materialize_with
 
 # How many links a search from given origins follows between two writes of its state.
@@ -46,17 +45,15 @@ def paths_from(links: DataFrame, origins: DataFrame) -> DataFrame:
 
     The work follows the size of this result, however large the whole closure would be.
     """
-    single_hops = links.select("source", "target", F.lit(1).alias("hops"))
+    onward = links.selectExpr("source AS via", "target AS next")
     paths = origins.selectExpr("source", "source AS target", "0 AS hops")
     longest = searched = 0
     while longest == searched:
-        frontier = paths.where(F.col("hops") == searched)
-        found = [paths]
-        for _ in range(_HOPS_PER_PASS):
-            frontier = _extend(frontier, single_hops).distinct()
-            found.append(frontier)
-        paths, longest = _shortest(union_all(found))
-        searched += _HOPS_PER_PASS
+        recent = paths.where(F.col("hops") == searched)
+        for hop in range(_HOPS_PER_PASS):
+            recent = _one_hop_further(_fewest_hops(recent) if hop else recent, onward, searched)
+            searched += 1
+        paths, longest = _shortest(paths.unionByName(recent))
     return paths
 
 
@@ -101,10 +98,22 @@ def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
     return key_join(first, second, ["via"]).selectExpr("source", "target", "hops + more AS hops")
 
 
+def _one_hop_further(paths: DataFrame, onward: DataFrame, hops: int) -> DataFrame:
+    """All `paths`, and those of exactly `hops` also extended by each link. Reads them only once."""
+    ends = paths.withColumn("via", F.when(F.col("hops") == hops, F.col("target")))
+    both = key_join(ends, onward, ["via"], "left").selectExpr(
+        "source", "stack(2, target, hops, next, hops + 1) AS (target, hops)"
+    )
+    return both.where("target IS NOT NULL")
+
+
+def _fewest_hops(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+
+
 def _shortest(paths: DataFrame) -> tuple[DataFrame, int | None]:
     """The shortest path of each pair, written down, and the length of the longest of them."""
-    shortest = paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
-    return materialize_with(shortest, F.max("hops"))
+    return materialize_with(_fewest_hops(paths), F.max("hops"))
 
 
 def _combinations(paths: DataFrame, onward: DataFrame) -> float:

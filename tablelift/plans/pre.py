@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tablelift.database import Database
 from tablelift.functions.literals import literal_rows
+from tablelift.operators.ids import highest_id
 from tablelift.operators.mutations import delete
 from tablelift.operators.upserts import insert_if_absent
 from tablelift.plans.step import step
@@ -22,12 +23,12 @@ RETIRED_TABLES = tuple(table_of(model) for model in RETIRED_MODELS)
 @step(changes=[MODULES])
 def seed_modules(database: Database) -> Database:
     """Queue the helper modules for installation. One that is known already keeps its state."""
-    seeds = literal_rows(
-        database.spark,
-        [{"name": name, "state": "to install"} for name in HELPER_MODULES],
-        "name string, state string",
+    modules = database[MODULES]
+    numbered = [{"id": number, "name": name} for number, name in enumerate(sorted(HELPER_MODULES), 1)]
+    seeds = literal_rows(database.spark, numbered, "id bigint, name string").withColumns(
+        {"id": highest_id(modules) + F.col("id"), "state": F.lit("to install")}
     )
-    seeded = insert_if_absent(database[MODULES], seeds, ["name"], id_column="id", assume_unique=True)
+    seeded = insert_if_absent(modules, seeds, ["name"], assume_unique=True)
     return database.with_tables({MODULES: seeded})
 
 

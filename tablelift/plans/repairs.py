@@ -11,7 +11,7 @@ from tablelift.database import Database
 from tablelift.functions.literals import is_true, renamed
 from tablelift.operators.hierarchy import walk_up
 from tablelift.operators.joins import key_join
-from tablelift.operators.mutations import delete, union_all, update
+from tablelift.operators.mutations import union_all, update
 from tablelift.plans.ownership import (
     UNINSTALLED,
     entries_of,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablelift.database import Database
@@ -18,6 +18,7 @@ from tablelift.operators.screening import EXAMPLES_NAMED, name_some
 from tablelift.plans.ownership import entries_of
 from tablelift.plans.step import step
 from tablelift.schema import DEFAULTS, FIELDS, GROUP_LINKS, GROUP_MODEL, REGISTRY
+from tablelift.workspace import concurrently
 
 
 class Group(NamedTuple):
@@ -57,15 +58,7 @@ def configure_statements(database: Database) -> Database:
     inserted per settings field. An unknown group, or a default on a wizard field that is not a
     setting, raises `DataError` before anything changes.
     """
-    ids = group_ids(database)
-    # A few fields are enough to decide on: those without a setting sort first.
-    in_use = (
-        wizard_defaults(database)
-        .select("setting", "model", "name")
-        .distinct()
-        .orderBy(F.asc_nulls_first("setting"), "model", "name")
-        .take(EXAMPLES_NAMED + 1)
-    )
+    ids, in_use = concurrently(database.spark, lambda ask: ask(database), [group_ids, _fields_in_use])
     _check(
         unresolved=[tuple(group) for group in GROUPS if group not in ids],
         unknown_fields=[(field.model, field.name) for field in in_use if field.setting is None],
@@ -111,6 +104,12 @@ def wizard_defaults(database: Database) -> DataFrame:
     return key_join(defaults, wizard_fields(database), ["field_id"])
 
 
+def _fields_in_use(database: Database) -> list[Row]:
+    """A few of the wizard fields that have a default. Those without a setting come first."""
+    fields = wizard_defaults(database).select("setting", "model", "name").distinct()
+    return fields.orderBy(F.asc_nulls_first("setting"), "model", "name").take(EXAMPLES_NAMED + 1)
+
+
 def _check(unresolved: list[tuple], unknown_fields: list[tuple]) -> None:
     problems = []
     if unresolved:
