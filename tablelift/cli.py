@@ -8,12 +8,14 @@ import json
 import logging
 import os
 import pkgutil
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelift.errors import DataError, MigrationError
+from tablelift.errors import DataError, MigrationError, RunIncomplete
 from tablelift.jobs.catalog import JOBS
+from tablelift.operators.diff import change_summary
 from tablelift.plans import relational
 from tablelift.plans.journal import read_journal
 from tablelift.plans.migration import migration_steps
@@ -21,7 +23,6 @@ from tablelift.plans.post import POST_STEPS
 from tablelift.plans.pre import PRE_STEPS
 from tablelift.plans.runner import SnapshotTarget, migrate, open_for_steps, run_steps
 from tablelift.plans.step import Step
-from tablelift.reports.changes import change_summary
 from tablelift.reports.readiness import may_start, preflight
 from tablelift.session import build_session
 from tablelift.sources.connection import ENGINES, POSTGRESQL, Connection
@@ -41,7 +42,11 @@ log = logging.getLogger("tablelift")
 PASSWORD_VARIABLE = "PGPASSWORD"
 
 _ROWS_SHOWN = 100
-_STREAMS = {"merge-defaults": merge_defaults, "link-groups": link_groups, "blank-views": blank_views}
+_STREAMS_WITH_INPUT = {
+    "merge-defaults": merge_defaults,
+    "link-groups": link_groups,
+    "blank-views": blank_views,
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -87,7 +92,8 @@ def _migrate_database(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rehearse(spark: SparkSession, options: argparse.Namespace) -> None:
     steps = _steps(options)
-    copy = SnapshotTarget(open_for_steps(spark, options.input, steps), new_folder(spark, "rehearsal"))
+    origin = open_for_steps(spark, options.input, steps)
+    copy = SnapshotTarget(origin, new_folder(spark, "rehearsal"))
     try:
         run_steps(copy, steps)
     finally:
@@ -107,7 +113,8 @@ def _journal(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    write_export(SnapshotStore(spark, options.input).read(options.snapshot).database, options.output)
+    snapshot = SnapshotStore(spark, options.input).read(options.snapshot)
+    write_export(snapshot.database, options.output)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,7 +124,9 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     unknown = sorted(parameters.keys() - inspect.signature(job).parameters.keys())
     if unknown:
         raise MigrationError(f"{options.name} takes no {', '.join(unknown)}")
-    result = job(spark, options.input, **parameters)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", RunIncomplete)
+        result = job(spark, options.input, **parameters)
     if options.result:
         write_table(result, options.result)
     else:
@@ -126,8 +135,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     feed = Feed(options.feed, options.files_per_batch, options.poll_every)
-    if options.command in _STREAMS:
-        query = _STREAMS[options.command](spark, options.input, feed, options.output)
+    if options.command in _STREAMS_WITH_INPUT:
+        query = _STREAMS_WITH_INPUT[options.command](spark, options.input, feed, options.output)
     else:
         query = count_edits(spark, feed, options.output)
     query.awaitTermination()

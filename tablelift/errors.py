@@ -24,3 +24,7 @@ class StepFailed(MigrationError):
         super().__init__(f"step {step_name!r} failed: {cause}")
         self.step_name = step_name
         self.cause = cause
+
+
+class RunIncomplete(MigrationError, UserWarning):
+    """A job returns the state before a step that refused the data. Issued as a warning."""

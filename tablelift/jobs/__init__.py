@@ -2,8 +2,8 @@
 
 The input is an export or the output of an earlier run, and is never changed. A job that writes
 takes an `output` folder; without one it uses a new folder under `spark.checkpoint.dir`. A job that
-runs steps returns the last committed state: if a step refuses the data, the run ends there, and
-the log and the journal say why. `tablelift.migrate` raises in that case instead.
+runs steps returns the last committed state: if a step refuses the data, the run ends there with a
+`RunIncomplete` warning, and the journal says why. `tablelift.migrate` raises instead.
 
 Beside each module, `<module>_sql.py` states the same results in DuckDB's SQL for the tests.
 """

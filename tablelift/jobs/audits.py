@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelift.operators.checksums import checksums
 from tablelift.operators.mutations import union_all
 from tablelift.operators.profile import balanced_ranges, column_extents, distinct_estimates
 from tablelift.reports import integrity, readiness
@@ -80,5 +81,13 @@ def approx_column_profile(
     return union_all(_of_table(table, distinct_estimates(database[table])) for table in tables)
 
 
+def table_checksums(
+    spark: SparkSession, source: str, tables: Sequence[str] = tuple(REQUIRED_COLUMNS)
+) -> DataFrame:
+    """Checksums that show whether two copies of a database, however far apart, are equal."""
+    database = load_tables(spark, source, *tables)
+    return union_all(_of_table(table, checksums(database[table])) for table in tables)
+
+
 def _of_table(table: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"), "*")

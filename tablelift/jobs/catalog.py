@@ -15,9 +15,11 @@ from tablelift.jobs import (
     views,
 )
 
+_MODULES = (migration, steps, audits, registry, defaults, views, groups, repairs, orders, transfers)
+
 JOBS = {
     name: job
-    for module in (migration, steps, audits, registry, defaults, views, groups, repairs, orders, transfers)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -16,6 +16,7 @@ from tablelift.operators import upserts
 from tablelift.operators.screening import map_values
 from tablelift.plans import defaults
 from tablelift.plans.defaults import DEFAULT_KEY, SET
+from tablelift.plans.statements import wizard_defaults
 from tablelift.reports.defaults import FAULTY_VERDICTS, judge_defaults, misdirected_updates
 from tablelift.reports.overview import with_old_id
 from tablelift.schema import DEFAULT_CHANGES, DEFAULTS, FIELDS, USERS
@@ -86,6 +87,11 @@ def validate_default_values(
     return verdicts
 
 
+def statement_defaults(spark: SparkSession, source: str) -> DataFrame:
+    """The defaults of the statement wizards, each beside the setting that will replace it."""
+    return wizard_defaults(load_tables(spark, source, DEFAULTS, FIELDS))
+
+
 def legacy_default_update_audit(spark: SparkSession, source: str) -> DataFrame:
     """The defaults that a script which mistakes `id` for `field_id` would miss or overwrite."""
     return misdirected_updates(load_tables(spark, source, DEFAULTS, FIELDS))

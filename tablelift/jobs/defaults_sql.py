@@ -95,6 +95,12 @@ SELECT id, field_id, json_value, ttype,
 FROM typed
 """
 
+STATEMENT_DEFAULTS = f"""
+WITH {EXPORTED_DEFAULTS_CTES}, {WIZARD_CTES}
+SELECT id, field_id, json_value, model, name, setting
+FROM defaults JOIN wizard_fields USING (field_id)
+"""
+
 MISDIRECTED_UPDATES = f"""
 WITH {EXPORTED_DEFAULTS_CTES}, {WIZARD_CTES}
 SELECT d.id, d.field_id, d.json_value,

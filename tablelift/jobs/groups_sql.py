@@ -28,7 +28,7 @@ SELECT gid, hid, false AS added FROM res_groups_implied_rel
 UNION ALL SELECT gid, hid, true FROM requested
 """
 
-# No shortest path from a group is longer than the number of groups it reaches, which ends the walks.
+# The walks end because no shortest path is longer than the number of groups in reach.
 _SHORTEST_PATHS_CTES = """
 reach(gid, hid) AS (
     SELECT gid, hid FROM links

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelift.jobs.running import commit
+from tablelift.operators.diff import change_summary
 from tablelift.operators.mutations import union_all
 from tablelift.plans import post
 from tablelift.plans.journal import read_journal
@@ -16,7 +17,7 @@ from tablelift.plans.pre import PRE_STEPS
 from tablelift.plans.releases import Release, upgrade_modules
 from tablelift.plans.shipped_views import VIEW_PATCHES
 from tablelift.plans.step import Step, combine
-from tablelift.reports.changes import change_log, change_summary, module_changes
+from tablelift.reports.changes import change_log, module_changes
 from tablelift.reports.overview import overview
 from tablelift.schema import LEAVE_TYPES, MODULES, REGISTRY, UNITS, USERS, VIEWS
 

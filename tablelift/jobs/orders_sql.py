@@ -5,5 +5,6 @@ SELECT 'lineitem' AS table_name, l_orderkey AS order_key, l_linenumber AS line_n
        l_linestatus AS status
 FROM lineitem WHERE l_orderkey NOT IN (SELECT o_orderkey FROM orders WHERE o_orderstatus = 'F')
 UNION ALL
-SELECT 'orders', o_orderkey, NULL, o_orderstatus FROM orders WHERE o_orderstatus IS DISTINCT FROM 'F'
+SELECT 'orders', o_orderkey, NULL, o_orderstatus
+FROM orders WHERE o_orderstatus IS DISTINCT FROM 'F'
 """

@@ -95,5 +95,5 @@ def infer_registry_model(spark: SparkSession, source: str, hold_out_every: int =
     """
     registry = load_tables(spark, source, REGISTRY)[REGISTRY]
     predictions, accuracy = guess_models(registry, hold_out=F.col("id") % hold_out_every == 0)
-    log.info("accuracy on the held-out rows: %s", "unknown" if accuracy is None else f"{accuracy:.3f}")
+    log.info("accuracy on the held-out rows: %s", accuracy)
     return predictions

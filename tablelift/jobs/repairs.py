@@ -16,7 +16,7 @@ from tablelift.plans.pre import RETIRED_TABLES, purge_deprecated
 from tablelift.plans.step import Step
 from tablelift.reports.changes import object_outcomes
 from tablelift.reports.overview import overview
-from tablelift.schema import FIELDS, REGISTRY
+from tablelift.schema import DEFAULTS, FIELDS, REGISTRY
 from tablelift.sources.snapshots import load_tables, open_input
 
 MODEL_RENAMES = {
@@ -58,15 +58,11 @@ def rename_models(
 ) -> DataFrame:
     """Commit new model names in the registry, fields and views, and list what each row spells."""
     state = commit(spark, source, [repairs.rename_models(renames)], output).state
-    return union_all(
-        state[table].select(
-            F.lit(table).alias("table_name"),
-            "id",
-            "model",
-            (F.col("relation") if table == FIELDS else F.lit(None).cast("string")).alias("relation"),
-        )
-        for table in repairs.MODEL_COLUMNS
-    )
+    parts = []
+    for table in repairs.MODEL_COLUMNS:
+        relation = F.col("relation") if table == FIELDS else F.lit(None).alias("relation")
+        parts.append(state[table].select(F.lit(table).alias("table_name"), "id", "model", relation))
+    return union_all(parts)
 
 
 def keyless_table_diff(
@@ -79,16 +75,18 @@ def keyless_table_diff(
     return changed_counts(before[REGISTRY].select(*content), after[REGISTRY].select(*content))
 
 
-def merge_duplicate_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def merge_duplicate_fields(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Commit one definition per field, and list what fields, defaults and names point at."""
-    return _references_after(spark, source, repairs.merge_duplicate_fields, output)
+    return _ids_after(spark, source, repairs.merge_duplicate_fields, output)
 
 
 def purge_uninstalled_views(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Commit the removal of uninstalled modules' views and their heirs, and list what is left."""
-    return _references_after(spark, source, repairs.purge_uninstalled_views, output)
+    return _ids_after(spark, source, repairs.purge_uninstalled_views, output)
 
 
 def purge_orphan_registry(
@@ -98,6 +96,11 @@ def purge_orphan_registry(
     return preview(spark, source, repairs.purge_orphan_entries(models))[REGISTRY]
 
 
+def purge_dangling_defaults(spark: SparkSession, source: str) -> DataFrame:
+    """The defaults without those that a database with foreign keys would refuse to load."""
+    return preview(spark, source, repairs.purge_dangling_defaults)[DEFAULTS]
+
+
 def drop_tables_cascade(
     spark: SparkSession,
     source: str,
@@ -110,6 +113,6 @@ def drop_tables_cascade(
     return object_outcomes(before, before.drop(tables), [*tables, *read_by_views, *views])
 
 
-def _references_after(spark: SparkSession, source: str, step: Step, output: str | None) -> DataFrame:
+def _ids_after(spark: SparkSession, source: str, step: Step, output: str | None) -> DataFrame:
     state = commit(spark, source, [step], output).state
     return overview(state, tables=step.changes).selectExpr("table_name", "row_id AS id", "ref_id")

@@ -70,6 +70,12 @@ WHERE CASE model
     ELSE true END
 """
 
+DEFAULTS_WITH_FIELD_AND_USER = """
+SELECT * FROM ir_default
+WHERE field_id IN (SELECT id FROM ir_model_fields)
+  AND (user_id IS NULL OR user_id IN (SELECT id FROM res_users))
+"""
+
 CASCADE_OUTCOMES = """
 SELECT * FROM (VALUES
     ('crm_tracking_campaign', 'dropped', NULL),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelift.database import Database
-from tablelift.errors import DataError, StepFailed
+from tablelift.errors import DataError, RunIncomplete, StepFailed
 from tablelift.plans.runner import SnapshotTarget, Target, open_for_steps, run_steps
 from tablelift.plans.step import Step
 from tablelift.workspace import new_folder, write_table
@@ -37,13 +38,13 @@ def commit(
 
 
 def run_until_refused(target: Target, steps: Sequence[Step]) -> None:
-    """Run steps. One that refuses the data ends the run and is logged; other failures raise."""
+    """Run steps. One that refuses the data ends the run with a warning; other failures raise."""
     try:
         run_steps(target, steps)
     except StepFailed as failure:
         if not isinstance(failure.cause, DataError):
             raise
-        log.error("%s", failure)
+        warnings.warn(RunIncomplete(str(failure)), stacklevel=2)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

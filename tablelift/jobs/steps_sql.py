@@ -15,7 +15,9 @@ FROM (VALUES ('database_cleanup', 3), ('base_technical_features', 2),
 WHERE name NOT IN (SELECT name FROM ir_module_module)
 """
 
-PURGED_REGISTRY = f"SELECT * FROM ir_model_data WHERE model IS NULL OR model NOT IN {RETIRED_MODELS}"
+PURGED_REGISTRY = f"""
+SELECT * FROM ir_model_data WHERE model IS NULL OR model NOT IN {RETIRED_MODELS}
+"""
 
 EXPORTED_REGISTRY_CTES = "modules AS (FROM ir_module_module), registry AS (FROM ir_model_data)"
 PREPARED_REGISTRY_CTES = f"modules AS ({SEEDED_MODULES}), registry AS ({PURGED_REGISTRY})"
@@ -57,7 +59,7 @@ statement_links AS (
 
 WIZARD_CTES = """
 wizard_fields AS (
-    SELECT id AS field_id, name,
+    SELECT id AS field_id, model, name,
            CASE name WHEN 'aging_type' THEN '"days"'
                      WHEN 'show_aging_buckets' THEN 'true'
                      WHEN 'filter_partners_non_due' THEN 'false'
@@ -83,7 +85,8 @@ new_defaults AS (
 ),
 configured_links AS (SELECT gid, hid FROM res_groups_implied_rel UNION ALL FROM new_links),
 configured_defaults AS (
-    SELECT id, field_id, if((FROM configured), coalesce(setting, json_value), json_value) AS json_value
+    SELECT id, field_id,
+           if((FROM configured), coalesce(setting, json_value), json_value) AS json_value
     FROM defaults LEFT JOIN wizard_fields USING (field_id)
     UNION ALL BY NAME FROM new_defaults
 )"""

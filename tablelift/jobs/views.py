@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tablelift.jobs.running import commit, output_folder, preview
 from tablelift.operators.ids import highest_id
+from tablelift.ownership import entries_of
 from tablelift.plans import shipped_views
-from tablelift.plans.ownership import entries_of
 from tablelift.reports import views
 from tablelift.reports.overview import original_id
 from tablelift.schema import MODULES, REGISTRY, VIEW_MODEL, VIEWS

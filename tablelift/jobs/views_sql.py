@@ -14,7 +14,8 @@ aimed_records AS (
 
 _PATCHING_CTES = f"""{AIMED_RECORDS_CTES},
 winners AS (
-    SELECT * FROM aimed_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_id DESC) = 1
+    SELECT * FROM aimed_records
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_id DESC) = 1
 ),
 patched AS (
     SELECT stored.* REPLACE (if(record_id IS NULL, stored.arch_db, winners.arch_db) AS arch_db)
@@ -26,7 +27,8 @@ PATCHED_VIEWS = f"WITH {_PATCHING_CTES} SELECT * FROM patched"
 LOADED_VIEWS = f"""
 WITH {_PATCHING_CTES},
 unregistered AS (
-    SELECT module, name, arch_db FROM staged_records ANTI JOIN view_names USING (module, name, model)
+    SELECT module, name, arch_db
+    FROM staged_records ANTI JOIN view_names USING (module, name, model)
     WHERE model = 'ir.ui.view' AND module IS NOT NULL AND name IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY module, name ORDER BY record_id DESC) = 1
 ),
@@ -48,7 +50,8 @@ WITH owned AS (
     WHERE entry.model = 'ir.ui.view'
 ),
 in_use AS (
-    SELECT id FROM owned WHERE module IN (SELECT name FROM ir_module_module WHERE state = 'installed')
+    SELECT id FROM owned
+    WHERE module IN (SELECT name FROM ir_module_module WHERE state = 'installed')
 )
 SELECT m.name AS module, state, state IN ('to install', 'to upgrade') AS will_settle,
        (SELECT count(*) FROM ir_model_data AS entry WHERE entry.module = m.name) AS entry_count,

@@ -5,12 +5,15 @@ Null equals null. A column that only one state has counts as null in the other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelift.database import Database
+from tablelift.operators.mutations import union_all
+
 _DIGEST_BYTES = 32
 _RUN_LENGTH = 100_000
 
@@ -61,6 +64,34 @@ def summarize_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -
     )
 
 
+def change_summary(
+    before: Database, after: Database, tables: Iterable[str] | None = None
+) -> DataFrame:
+    """Per table: its rows before and after, those inserted, updated and deleted, and `dropped`."""
+    parts = []
+    for table in tables or {**before.tables, **after.tables}:
+        old, new = both_states(before, after, table)
+        if old is new:
+            sizes = ("count(*) AS rows_before", "count(*) AS rows_after")
+            counts = old.selectExpr(*sizes, "0L AS inserted", "0L AS updated", "0L AS deleted")
+        else:
+            counts = summarize_changes(old, new, row_key(old, new))
+        dropped = F.lit(table not in after).alias("dropped")
+        parts.append(counts.select(F.lit(table).alias("table_name"), "*", dropped))
+    return union_all(parts)
+
+
+def both_states(before: Database, after: Database, table: str) -> tuple[DataFrame, DataFrame]:
+    """A table before and after. Where it does not exist, it counts as empty."""
+    old = before[table] if table in before else after[table].limit(0)
+    return old, after[table] if table in after else old.limit(0)
+
+
+def row_key(before: DataFrame, after: DataFrame) -> list[str]:
+    """The key to match rows by: their id, or none in a table without one."""
+    return ["id"] if "id" in before.columns and "id" in after.columns else []
+
+
 def _aligned(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both states with the same columns, in the same order and of the same types."""
     if before.dtypes == after.dtypes:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelift.workspace import materialize
 
-# `monotonically_increasing_id` keeps the partition above, and the row's place in it below, this bit.
+# `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _POSITION_BITS = 33
 
 
@@ -30,11 +29,14 @@ def assign_ids(
     bounds are drawn anew each time a plan runs, and a lost executor must not change any id.
     """
     position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
-    ranked = materialize(
-        rows.orderBy(*order_by).withColumns({"_range": F.spark_partition_id(), "_position": position})
-    )
-    sizes = dict(ranked.groupBy("_range").count().collect())
-    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    starts = F.from_json(F.lit(json.dumps(list(accumulate(in_order, initial=1)))), "array<bigint>")
-    number = after + starts[F.col("_range")] + F.col("_position")
-    return ranked.withColumn(column, number).drop("_range", "_position")
+    places = {"_range": F.spark_partition_id(), "_position": position}
+    ranked = materialize(rows.orderBy(*order_by).withColumns(places))
+
+    sizes = ranked.groupBy("_range").count().select("*", after).collect()
+    first_ids, taken = {}, 0
+    for number, size, highest in sorted(sizes):
+        first_ids[number] = highest + taken + 1
+        taken += size
+    by_range = [first_ids.get(number) for number in range(max(first_ids, default=0) + 1)]
+    first_id = F.from_json(F.lit(json.dumps(by_range)), "array<bigint>")[F.col("_range")]
+    return ranked.withColumn(column, first_id + F.col("_position")).drop(*places)

@@ -63,9 +63,10 @@ def gained_paths(links: DataFrame, hub: int, new_targets: Sequence[int]) -> Data
     A new path leads to the hub, takes one new link and goes on along old ones. So only what lies
     behind the new targets, and whatever leads there or to the hub, is searched.
     """
-    spark = links.sparkSession
     links = materialize(simple_links(links))
-    starts = literal_rows(spark, [{"source": node} for node in {hub, *new_targets}], "source bigint")
+    starts = literal_rows(
+        links.sparkSession, [{"source": node} for node in {hub, *new_targets}], "source bigint"
+    )
     from_hub = F.col("source") == hub
     # What the hub reaches already is no gain for anything that reaches the hub.
     opened = (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelift.operators.joins import key_join
+from tablelift.operators.joins import key_join, matching
 from tablelift.operators.mutations import insert
 from tablelift.operators.screening import Screened, refuse, screen
 from tablelift.operators.upserts import insert_if_absent
@@ -46,10 +46,12 @@ def resolve_refs(refs: DataFrame, registry: DataFrame, *, strict: bool = False)
 
     A missing reference has no candidates and a null id, or raises `DataError` when `strict`.
     """
+    meanings = registered(registry).select(*SYMBOLIC_NAME, "res_id").distinct()
+    # Cut to the names that are asked for, so that only those go through the further shuffles.
     answers = (
-        registered(registry)
+        matching(meanings, refs, SYMBOLIC_NAME)
         .groupBy(*SYMBOLIC_NAME)
-        .agg(F.min("res_id").alias("res_id"), F.count_distinct("res_id").alias("candidates"))
+        .agg(F.min("res_id").alias("res_id"), F.count("*").alias("candidates"))
     )
     resolved = key_join(refs, answers, SYMBOLIC_NAME, "left").fillna({"candidates": 0})
     if strict:
@@ -89,7 +91,7 @@ def screen_links(resolved: DataFrame, *, strict: bool = False) -> Screened:
 
 
 def add_links(links: DataFrame, pairs: DataFrame, *, skip_existing: bool = True) -> DataFrame:
-    """Add each pair that the link table lacks once, or with `skip_existing` off, append them all."""
+    """Add each missing pair once, or with `skip_existing` off, append them all."""
     if skip_existing:
         return insert_if_absent(links, pairs.dropDuplicates(LINK), LINK, assume_unique=True)
     return insert(links, pairs)

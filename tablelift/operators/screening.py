@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablelift.errors import DataError
 from tablelift.functions.literals import is_true, mapped
 
-EXAMPLES_NAMED = 10
+_EXAMPLES_NAMED = 10
 
 
 class Screened(NamedTuple):
@@ -35,15 +35,20 @@ def refuse(offenders: DataFrame, problem: str) -> None:
     This runs a job at once. An error expression inside a plan would be no safeguard, because the
     optimizer removes it when its column is not used.
     """
-    examples = [tuple(row) for row in offenders.take(EXAMPLES_NAMED + 1)]
+    examples = some_rows(offenders)
     if examples:
         raise DataError(f"{problem}: {name_some(examples)}")
 
 
+def some_rows(rows: DataFrame) -> list[tuple]:
+    """Just enough rows for `name_some`."""
+    return [tuple(row) for row in rows.take(_EXAMPLES_NAMED + 1)]
+
+
 def name_some(examples: Sequence[tuple]) -> str:
     """List the first few values or keys for an error message."""
-    named = [repr(row[0] if len(row) == 1 else row) for row in examples[:EXAMPLES_NAMED]]
-    return ", ".join(sorted(named)) + (" and more" if len(examples) > EXAMPLES_NAMED else "")
+    named = [repr(row[0] if len(row) == 1 else row) for row in examples[:_EXAMPLES_NAMED]]
+    return ", ".join(sorted(named)) + (" and more" if len(examples) > _EXAMPLES_NAMED else "")
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:

@@ -39,8 +39,10 @@ def near_matches(
     sizes = F.sequence(F.greatest(length - max_distance, F.lit(0)), length + max_distance)
     probes = _whole_texts(probes, text, within, "probe", F.explode(sizes))
     names = _whole_texts(names, text, within, "match", length)
+    probe, match = F.col("probe"), F.col("match")
+    distance = F.levenshtein(probe[text], match[text], max_distance)
 
-    candidates = []
+    found = []
     while True:
         probes = _cut(probes, max_distance, max_shift=max_distance)
         names = _cut(names, max_distance, max_shift=0)
@@ -49,20 +51,25 @@ def near_matches(
         crowded, crowded_count = materialize_with(
             per_block.where(F.col("count") > probes_per_block).select("block"), F.count("*")
         )
-        settled = key_join(probes, crowded, ["block"], "left_anti") if crowded_count else probes
-        candidates.append(
-            key_join(names.select("block", "match"), settled.select("block", "probe"), ["block"])
-        )
+        partners = probes.select("block", "probe")
+        if crowded_count:
+            # One null stands in for a crowded block's probes, so the same join picks its names.
+            partners = key_join(partners, crowded, ["block"], "left_anti")
+            partners = partners.unionByName(crowded, allowMissingColumns=True)
+        met = key_join(names, partners, ["block"]).withColumn("distance", distance)
         if not crowded_count:
+            found.append(met)
             break
-        names = materialize(key_join(names, crowded, ["block"], "left_semi"))
+        met = materialize(met.where("probe IS NULL OR distance >= 0"))
+        found.append(met)
+        names = met.where("probe IS NULL").drop("probe", "distance")
         probes = materialize(matching(probes, names, ["block"]).distinct())
 
-    distance = F.levenshtein(F.col("probe")[text], F.col("match")[text], max_distance)
-    pairs = union_all(candidates).select("probe", "match", distance.alias("distance"))
+    pairs = union_all(found).select(probe, match, "distance").where("distance >= 0")
+    # Blocks are hashes, which could by chance bring two groups together.
     for name in within:
-        pairs = pairs.where(F.col("probe")[name] == F.col("match")[name])
-    return pairs.where("distance >= 0")
+        pairs = pairs.where(probe[name] == match[name])
+    return pairs
 
 
 def _whole_texts(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tablelift.database import Database
 from tablelift.errors import CommitError
+from tablelift.operators.diff import change_summary
 from tablelift.plans.step import Step
-from tablelift.reports.changes import change_summary
 from tablelift.sources.snapshots import Snapshot, SnapshotStore
 
 Entry = dict[str, Any]
@@ -32,7 +32,7 @@ _RECORD_SCHEMA = """
 def committed_entries(
     number: int, step: Step, before: Database, after: Database, *, counted: bool
 ) -> list[Entry]:
-    """The entries of a step that led from one state to the next. Counts are null unless `counted`."""
+    """The entries of a step that has succeeded. Counts are null unless `counted`."""
     touched = [*after.replaced_since(before), *after.dropped_since(before)]
     counts = {name: _NO_CHANGES for name in _declared(step, before)}
     counts.update({name: {} for name in touched})

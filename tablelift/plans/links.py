@@ -43,4 +43,6 @@ def link_staged_groups(*, strict: bool = False) -> Step:
         links = add_links(database[GROUP_LINKS], accepted.select(*LINK))
         return database.with_tables({GROUP_LINKS: links, UNRESOLVED_REQUESTS: rejected})
 
-    return Step("link_staged_groups", apply, changes=[GROUP_LINKS], reads=[REGISTRY, STAGED_RECORDS])
+    return Step(
+        "link_staged_groups", apply, changes=[GROUP_LINKS], reads=[REGISTRY, STAGED_RECORDS]
+    )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tablelift.database import Database
-from tablelift.operators.mutations import update, update_matching
-from tablelift.plans.ownership import INSTALLED, PENDING_STATES, unported_view_ids
+from tablelift.operators.mutations import update, update_from
+from tablelift.ownership import INSTALLED, PENDING_STATES, unported_view_ids
 from tablelift.plans.statements import configure_statements
 from tablelift.plans.step import step
 from tablelift.schema import LEAVE_TYPES, MODULES, REGISTRY, UNITS, USERS, VIEWS
+from tablelift.workspace import materialize
 
 # A view body that changes nothing in the view it extends.
 BLANK_BODY = "<data/>"
@@ -24,8 +25,10 @@ LEAVE_UNIT = "hour"
 @step(changes=[VIEWS], reads=[REGISTRY, MODULES])
 def blank_unported_views(database: Database) -> Database:
     """Empty the views of modules that are not installed, so they cannot break upgraded screens."""
-    unported = unported_view_ids(database)
-    views = update_matching(database[VIEWS], unported, ["id"], {"arch_db": BLANK_BODY}, hot_keys=False)
+    # Once Spark knows how few the ids are, it can broadcast them and leave the bodies unshuffled.
+    unported = materialize(unported_view_ids(database).distinct())
+    blanks = unported.withColumn("arch_db", F.lit(BLANK_BODY))
+    views = update_from(database[VIEWS], blanks, ["id"], assume_unique=True, hot_keys=False)
     return database.with_tables({VIEWS: views})
 
 

@@ -24,7 +24,7 @@ RETIRED_TABLES = tuple(table_of(model) for model in RETIRED_MODELS)
 def seed_modules(database: Database) -> Database:
     """Queue the helper modules for installation. One that is known already keeps its state."""
     modules = database[MODULES]
-    numbered = [{"id": number, "name": name} for number, name in enumerate(sorted(HELPER_MODULES), 1)]
+    numbered = [{"id": no, "name": name} for no, name in enumerate(sorted(HELPER_MODULES), 1)]
     seeds = literal_rows(database.spark, numbered, "id bigint, name string").withColumns(
         {"id": highest_id(modules) + F.col("id"), "state": F.lit("to install")}
     )

@@ -12,7 +12,7 @@ from tablelift.functions.literals import is_true, renamed
 from tablelift.operators.hierarchy import walk_up
 from tablelift.operators.joins import key_join
 from tablelift.operators.mutations import union_all, update
-from tablelift.plans.ownership import (
+from tablelift.ownership import (
     UNINSTALLED,
     entries_of,
     marked_views,
@@ -26,6 +26,7 @@ from tablelift.schema import (
     FIELDS,
     MODULES,
     REGISTRY,
+    USERS,
     VIEW_MODEL,
     VIEWS,
     table_of,
@@ -73,9 +74,8 @@ def purge_orphan_entries(models: Sequence[str]) -> Step:
 
     def apply(database: Database) -> Database:
         records = union_all(
-            database[table_of(model)].select(F.lit(model).alias("model"), F.col("id").alias("res_id"))
-            for model in models
-        )
+            database[table_of(model)].select(F.lit(model).alias("model"), "id") for model in models
+        ).withColumnRenamed("id", "res_id")
         alive = key_join(entries_of(database, *models), records, ["model", "res_id"], "left_semi")
         return database.with_tables({REGISTRY: with_entries(database, models, alive)})
 
@@ -83,6 +83,17 @@ def purge_orphan_entries(models: Sequence[str]) -> Step:
     return Step("purge_orphan_entries", apply, changes=[REGISTRY], reads=tables)
 
 
+@step(changes=[DEFAULTS], reads=[FIELDS, USERS])
+def purge_dangling_defaults(database: Database) -> Database:
+    """Delete the defaults whose field or user does not exist, as cascading foreign keys would."""
+    fields = database[FIELDS].selectExpr("id AS field_id")
+    users = database[USERS].selectExpr("id AS user_id")
+    for_everyone = database[DEFAULTS].where("user_id IS NULL")
+    with_user = key_join(database[DEFAULTS], users, ["user_id"], "left_semi")
+    kept = key_join(for_everyone.union(with_user), fields, ["field_id"], "left_semi")
+    return database.with_tables({DEFAULTS: kept})
+
+
 @step(changes=[VIEWS, REGISTRY], reads=[MODULES])
 def purge_uninstalled_views(database: Database) -> Database:
     """Delete the views that only uninstalled modules own, all their heirs, and their names."""

@@ -5,17 +5,18 @@ from __future__ import annotations
 import json
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelift.database import Database
 from tablelift.errors import DataError
 from tablelift.functions.literals import literal_rows, mapped
-from tablelift.operators.joins import key_join, unmatched
-from tablelift.operators.mutations import insert, update_from
+from tablelift.operators.joins import key_join, matching, unmatched
+from tablelift.operators.mutations import insert
 from tablelift.operators.references import LINK, registered
-from tablelift.operators.screening import EXAMPLES_NAMED, name_some
-from tablelift.plans.ownership import entries_of
+from tablelift.operators.screening import name_some, some_rows
+from tablelift.operators.upserts import update_else_insert
+from tablelift.ownership import entries_of
 from tablelift.plans.step import step
 from tablelift.schema import DEFAULTS, FIELDS, GROUP_LINKS, GROUP_MODEL, REGISTRY
 from tablelift.workspace import concurrently
@@ -58,18 +59,15 @@ def configure_statements(database: Database) -> Database:
     inserted per settings field. An unknown group, or a default on a wizard field that is not a
     setting, raises `DataError` before anything changes.
     """
-    ids, in_use = concurrently(database.spark, lambda ask: ask(database), [group_ids, _fields_in_use])
-    _check(
-        unresolved=[tuple(group) for group in GROUPS if group not in ids],
-        unknown_fields=[(field.model, field.name) for field in in_use if field.setting is None],
-    )
+    ids, strays = concurrently(database.spark, lambda ask: ask(database), [group_ids, _some_strays])
+    _check(unresolved=[tuple(group) for group in GROUPS if group not in ids], unknown_fields=strays)
 
-    settings = wizard_fields(database).select("field_id", F.col("setting").alias("json_value"))
-    if in_use:
-        defaults = update_from(database[DEFAULTS], settings.dropna(), ["field_id"], assume_unique=True)
-    else:
-        defaults = insert(database[DEFAULTS], settings.dropna(), id_column="id")
-    return database.with_tables({GROUP_LINKS: _linked(database[GROUP_LINKS], ids), DEFAULTS: defaults})
+    settings = wizard_fields(database).selectExpr("field_id", "setting AS json_value").dropna()
+    defaults = update_else_insert(
+        database[DEFAULTS], settings, ["field_id"], id_column="id", assume_unique=True
+    )
+    links = _linked(database[GROUP_LINKS], ids)
+    return database.with_tables({GROUP_LINKS: links, DEFAULTS: defaults})
 
 
 def group_entries(database: Database) -> DataFrame:
@@ -104,10 +102,15 @@ def wizard_defaults(database: Database) -> DataFrame:
     return key_join(defaults, wizard_fields(database), ["field_id"])
 
 
-def _fields_in_use(database: Database) -> list[Row]:
-    """A few of the wizard fields that have a default. Those without a setting come first."""
-    fields = wizard_defaults(database).select("setting", "model", "name").distinct()
-    return fields.orderBy(F.asc_nulls_first("setting"), "model", "name").take(EXAMPLES_NAMED + 1)
+def wizard_fields_in_use(database: Database) -> DataFrame:
+    """The `wizard_fields` that have at least one default."""
+    return matching(wizard_fields(database), database[DEFAULTS], ["field_id"], hot_keys=False)
+
+
+def _some_strays(database: Database) -> list[tuple]:
+    """A few of the wizard fields that have a default although they are not settings."""
+    strays = wizard_fields_in_use(database).where("setting IS NULL").select("model", "name")
+    return some_rows(strays)
 
 
 def _check(unresolved: list[tuple], unknown_fields: list[tuple]) -> None:

@@ -9,39 +9,22 @@ from pyspark.sql import functions as F
 
 from tablelift.database import Database
 from tablelift.functions.literals import literal_rows
-from tablelift.operators.diff import changed_rows, summarize_changes
+from tablelift.operators.diff import both_states, changed_rows, row_key
 from tablelift.operators.joins import key_join
 from tablelift.operators.mutations import union_all
-from tablelift.plans.ownership import entries_of
+from tablelift.ownership import entries_of
 from tablelift.reports.overview import outline_columns
-from tablelift.schema import FIELD_MODEL, MODULES, VIEW_MODEL, row_key, table_of
-
-
-def change_summary(
-    before: Database, after: Database, tables: Iterable[str] | None = None
-) -> DataFrame:
-    """Per table: its rows before and after, those inserted, updated and deleted, and `dropped`."""
-    parts = []
-    for table in tables or {**before.tables, **after.tables}:
-        old, new = _both_states(before, after, table)
-        if old is new:
-            sizes = ("count(*) AS rows_before", "count(*) AS rows_after")
-            counts = old.selectExpr(*sizes, "0L AS inserted", "0L AS updated", "0L AS deleted")
-        else:
-            counts = summarize_changes(old, new, _shared_key(old, new))
-        dropped = F.lit(table not in after).alias("dropped")
-        parts.append(counts.select(F.lit(table).alias("table_name"), "*", dropped))
-    return union_all(parts)
+from tablelift.schema import FIELD_MODEL, MODULES, VIEW_MODEL, table_of
 
 
 def change_log(before: Database, after: Database) -> DataFrame:
     """One row per inserted row, per deleted row and per changed value, with the row's outline."""
     tables = {**before.tables, **after.tables}
-    return union_all(_table_log(table, *_both_states(before, after, table)) for table in tables)
+    return union_all(_table_log(table, *both_states(before, after, table)) for table in tables)
 
 
 def object_outcomes(before: Database, after: Database, names: Iterable[str]) -> DataFrame:
-    """Whether each table or view was `kept`, with its rows then, `dropped`, or `absent` all along."""
+    """Whether each table or view was `kept`, `dropped` or `absent`, and a kept one's rows."""
     parts = []
     for name in dict.fromkeys(names):
         if name in after:
@@ -73,14 +56,18 @@ def module_changes(before: Database, after: Database) -> DataFrame:
     )
     old = before[MODULES].selectExpr("name AS module", "latest_version AS version_before")
     new = after[MODULES].selectExpr("name AS module", "latest_version AS version_after", "state")
-    versions = new.join(old, "module", "left").select("module", "state", "version_before", "version_after")
-    return versions.join(counts, "module", "left").fillna(0)
+    return (
+        new.join(old, "module", "left")
+        .select("module", "state", "version_before", "version_after")
+        .join(counts, "module", "left")
+        .fillna(0)
+    )
 
 
 def _table_log(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
     if before is after:
         before = after = before.limit(0)
-    key = _shared_key(before, after)
+    key = row_key(before, after)
     changes = changed_rows(before, after, key)
     names = changes.schema["new"].dataType.names
     kind, old, new = F.col("change_kind"), F.col("old"), F.col("new")
@@ -105,13 +92,3 @@ def _table_log(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
         kind,
         F.inline(F.array_compact(F.array(*entries))),
     )
-
-
-def _both_states(before: Database, after: Database, table: str) -> tuple[DataFrame, DataFrame]:
-    """A table before and after. Where it does not exist, it counts as empty."""
-    old = before[table] if table in before else after[table].limit(0)
-    return old, after[table] if table in after else old.limit(0)
-
-
-def _shared_key(before: DataFrame, after: DataFrame) -> list[str]:
-    return row_key([name for name in before.columns if name in after.columns])

@@ -64,7 +64,8 @@ def duplicate_keys(database: Database, keys: Sequence[NaturalKey] = NATURAL_KEYS
     def check(key: NaturalKey) -> DataFrame:
         payload = F.struct(*key.payload)
         conflicting = F.min(payload) != F.max(payload) if key.payload else F.lit(False)
-        texts = [F.col(name).cast("string").alias(f"key_{no}") for no, name in enumerate(key.columns, 1)]
+        first, second = (F.col(name).cast("string") for name in key.columns)
+        texts = first.alias("key_1"), second.alias("key_2")
         return (
             database[key.table]
             .groupBy(*key.columns)

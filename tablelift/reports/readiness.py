@@ -9,10 +9,10 @@ from tablelift.database import Database
 from tablelift.functions.literals import literal_rows
 from tablelift.operators.joins import key_join
 from tablelift.operators.mutations import union_all
-from tablelift.plans.ownership import PENDING_STATES, entries_of, module_states
+from tablelift.ownership import PENDING_STATES, entries_of, module_states
 from tablelift.plans.post import LEAVE_UNIT, PANEL_POSITION
 from tablelift.plans.pre import HELPER_MODULES, RETIRED_MODELS
-from tablelift.plans.statements import GROUPS, group_entries, wizard_defaults
+from tablelift.plans.statements import GROUPS, group_entries, wizard_defaults, wizard_fields_in_use
 from tablelift.schema import LEAVE_TYPES, MODULES, REGISTRY, USERS, VIEW_MODEL
 
 BLOCKING_FINDINGS = ("missing_group", "stray_default")
@@ -20,14 +20,14 @@ BLOCKING_FINDINGS = ("missing_group", "stray_default")
 
 def pending_work(database: Database) -> DataFrame:
     """For each condition that a step goes by, the `probe` and whether any row is `found`."""
-    modules, defaults = database[MODULES], wizard_defaults(database)
+    modules, in_use = database[MODULES], wizard_fields_in_use(database)
     other_unit = ~F.col("request_unit").eqNullSafe(LEAVE_UNIT)
     probes = {
         **{name: modules.where(F.col("name") == name) for name in HELPER_MODULES},
         "pending_modules": modules.where(F.col("state").isin(*PENDING_STATES)),
         "retired_entries": entries_of(database, *RETIRED_MODELS),
-        "wizard_defaults": defaults,
-        "stray_defaults": defaults.where("setting IS NULL"),
+        "wizard_defaults": in_use,
+        "stray_defaults": in_use.where("setting IS NULL"),
         "other_positions": database[USERS].where(F.col("chatter_position") != PANEL_POSITION),
         "other_leave_units": database[LEAVE_TYPES].where(other_unit),
     }
@@ -48,11 +48,12 @@ def preflight(database: Database) -> DataFrame:
     group_finding = F.when(F.col("lowest_id").isNull(), "missing_group").when(
         F.col("lowest_id") != F.col("highest_id"), "ambiguous_group"
     )
+    doubtful_groups = groups.where(group_finding.isNotNull()).withColumn("id", F.lit(None))
     judged = module_states(database).where("state IS NOT NULL")
     unjudged = key_join(entries_of(database, VIEW_MODEL), judged, ["module"], "left_anti")
     return union_all(
         [
-            _findings(group_finding, groups.withColumn("id", F.lit(None)), "name").dropna(subset="finding"),
+            _findings(group_finding, doubtful_groups, "name"),
             _findings("stray_default", wizard_defaults(database).where("setting IS NULL"), "name"),
             _findings("untyped_entry", database[REGISTRY].where("model IS NULL"), "module"),
             _findings("unjudged_view", unjudged, "module"),

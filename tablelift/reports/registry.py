@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tablelift.database import Database
 from tablelift.operators.decision_list import learn_rules, predict
-from tablelift.operators.joins import key_join, unmatched
+from tablelift.operators.joins import key_join
 from tablelift.operators.mutations import union_all
 from tablelift.operators.references import SYMBOLIC_NAME, registered
 from tablelift.operators.similarity import near_matches
-from tablelift.plans.ownership import entries_of, module_states
+from tablelift.ownership import entries_of, module_states
 from tablelift.schema import table_of
 from tablelift.workspace import materialize, materialize_with
 
@@ -36,7 +36,7 @@ class ModelGuesses(NamedTuple):
 
 
 def owners(database: Database, titles: Mapping[str, str] = TITLE_COLUMNS) -> DataFrame:
-    """Each registry row whose record and module exist, with the record's name and module's state."""
+    """Each registry row whose record and module exist, with their name and state."""
     records = union_all(
         database[table_of(model)].select(
             F.lit(model).alias("model"),
@@ -57,13 +57,16 @@ def suggest_names(refs: DataFrame, registry: DataFrame, max_distance: int = 2) -
     Ties go to the first name in code point order. Without a name within `max_distance` edits,
     `suggestion`, `distance` and `res_id` are null.
     """
-    names = registered(registry).select(*SYMBOLIC_NAME, "res_id")
+    answers = registered(registry).groupBy(*SYMBOLIC_NAME).agg(F.min("res_id").alias("res_id"))
     asked = refs.select(*SYMBOLIC_NAME).dropna().distinct()
-    missing = materialize(unmatched(asked, names, SYMBOLIC_NAME, hot_keys=False))
-    near = near_matches(missing, names, "name", within=["module", "model"], max_distance=max_distance)
-    closest = near.groupBy("probe.module", "probe.model", "probe.name").agg(
-        F.min(F.struct("distance", F.col("match.name").alias("suggestion"), "match.res_id")).alias("best")
-    )
+    # Both sides have one row per name, so one join yields the names and the misses together.
+    everything = materialize(answers.join(asked, SYMBOLIC_NAME, "full"))
+    names, missing = everything.dropna(), everything.where("res_id IS NULL").drop("res_id")
+
+    group = ["module", "model"]
+    near = near_matches(missing, names, "name", within=group, max_distance=max_distance)
+    best = F.min(F.struct("distance", F.col("match.name").alias("suggestion"), "match.res_id"))
+    closest = near.groupBy("probe.module", "probe.model", "probe.name").agg(best.alias("best"))
     return missing.join(closest, SYMBOLIC_NAME, "left").select(
         *SYMBOLIC_NAME, "best.suggestion", "best.distance", "best.res_id"
     )
@@ -88,7 +91,7 @@ def guess_models(registry: DataFrame, hold_out: Column) -> ModelGuesses:
 
 
 def _naming_cues() -> list[Column]:
-    """By convention a name starts with the kind of record, and a view's often ends with its form."""
+    """A name usually starts with the kind of record, and a view's often ends with its form."""
     first_part, last_part = F.substring_index("name", "_", 1), F.substring_index("name", "_", -1)
     first_word = F.regexp_extract(F.lower("name"), r"\p{L}+", 0)
     return [first_part, first_word, last_part, F.concat_ws(".", "module", first_part)]

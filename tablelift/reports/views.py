@@ -9,7 +9,7 @@ from tablelift.database import Database
 from tablelift.operators.hierarchy import mark_ancestors, walk_up
 from tablelift.operators.joins import flag_matching, key_join
 from tablelift.operators.sampling import is_sampled
-from tablelift.plans.ownership import (
+from tablelift.ownership import (
     INSTALLED,
     PENDING_STATES,
     entries_of,
@@ -32,9 +32,9 @@ def unported_modules(database: Database) -> DataFrame:
     sizes = database[VIEWS].select("id", F.length("arch_db").alias("length"))
     views = flag_matching(sizes, in_use, ["id"], "shared", hot_keys=False)
 
-    owned = key_join(entries, unported, ["module"], "left_semi").selectExpr("module", "res_id AS id")
+    owned = key_join(entries, unported, ["module"], "left_semi")
     view_counts = (
-        key_join(owned.distinct(), views, ["id"])
+        key_join(owned.selectExpr("module", "res_id AS id").distinct(), views, ["id"])
         .groupBy("module")
         .agg(
             F.count("*").alias("view_count"),
@@ -52,7 +52,7 @@ def unported_modules(database: Database) -> DataFrame:
 
 
 def heirs_of_blanked_views(database: Database) -> DataFrame:
-    """The views that stay live but inherit from a blanked one, with the nearest and its distance."""
+    """The live views that inherit from a blanked one, with the nearest and its distance."""
     walks = walk_up(marked_views(database, unported_view_ids(database)))
     heirs = walks.where("outcome = 'marked' AND hops > 0")
     return heirs.select("id", F.col("top_id").alias("blanked_ancestor_id"), "hops")
@@ -69,7 +69,7 @@ def load_order(database: Database) -> DataFrame:
 
 
 def draw_views(database: Database, share: float, seed: int) -> DataFrame:
-    """Each view's `id`, whether it is `picked`, and whether it is `kept` as a pick or an ancestor."""
+    """Each view's `id`, whether it is `picked`, and whether `kept` as a pick or an ancestor."""
     picked = is_sampled(F.col("id"), share, seed)
     completed = mark_ancestors(_tree(database, picked))
     return completed.select("id", picked.alias("picked"), F.col("marked").alias("kept"))
@@ -84,4 +84,4 @@ def with_only_views(database: Database, ids: DataFrame) -> Database:
 
 
 def _tree(database: Database, marked: Column) -> DataFrame:
-    return database[VIEWS].select("id", F.col("inherit_id").alias("parent_id"), marked.alias("marked"))
+    return database[VIEWS].selectExpr("id", "inherit_id AS parent_id").withColumn("marked", marked)

@@ -115,11 +115,6 @@ def table_of(model: str) -> str:
     return model.replace(".", "_")
 
 
-def row_key(columns: list[str]) -> list[str]:
-    """The columns that identify a row: its id, or none in a link table."""
-    return ["id"] if "id" in columns else []
-
-
 def checked_schema(table: str, stored: T.StructType) -> T.StructType:
     """The schema to read a stored table with: declared types, and extra columns as they are.
 

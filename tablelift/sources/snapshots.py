@@ -94,7 +94,7 @@ class SnapshotStore:
         if self.is_started():
             began_with = self._commit(0)["label"]
             if began_with != origin.label:
-                raise CommitError(f"{self.folder.uri} was made from {began_with}, not {origin.label}")
+                raise CommitError(f"{self.folder.uri} was made from another input, {began_with}")
             return self.read()
         for table in origin.stored.values():
             for part in table.parts:

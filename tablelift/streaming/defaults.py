@@ -30,8 +30,8 @@ def merge_defaults(spark: SparkSession, source: str, edits: Feed, output: str) -
     store = SnapshotStore(spark, output)
     latest = store.start(origin, {REJECTED_EDITS: screen_edits(stream).rejected.schema})
     if not latest.number:
-        seeded = latest.database.with_tables({MERGED_DEFAULTS: _as_edits(origin.database[DEFAULTS])})
-        latest = store.publish(latest, seeded, "exported defaults")
+        exported = {MERGED_DEFAULTS: _as_edits(origin.database[DEFAULTS])}
+        latest = store.publish(latest, latest.database.with_tables(exported), "exported defaults")
 
     def stage(base: Snapshot, batch: DataFrame, label: str) -> Snapshot:
         accepted, rejected = screen_edits(batch)
@@ -41,13 +41,15 @@ def merge_defaults(spark: SparkSession, source: str, edits: Feed, output: str) -
         }
         return store.stage(base, base.database, label, appends)
 
-    return edits.start(stream.writeStream.foreachBatch(BatchCommitter(store, latest, stage)), output)
+    writer = stream.writeStream.foreachBatch(BatchCommitter(store, latest, stage))
+    return edits.start(writer, output)
 
 
 def current_defaults(spark: SparkSession, output: str) -> DataFrame:
     """The defaults as of the last batch, each with the `change_id` that decided it, if any."""
     decided = last_edits(load_tables(spark, output, MERGED_DEFAULTS)[MERGED_DEFAULTS])
-    return decided.where(F.col("change_kind") == SET).select(*DEFAULT_KEY, "json_value", "change_id")
+    remaining = decided.where(F.col("change_kind") == SET)
+    return remaining.select(*DEFAULT_KEY, "json_value", "change_id")
 
 
 def _as_edits(defaults: DataFrame) -> DataFrame:

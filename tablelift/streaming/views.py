@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablelift.operators.joins import key_join
 from tablelift.operators.mutations import update
-from tablelift.plans.ownership import unported_view_ids
+from tablelift.ownership import unported_view_ids
 from tablelift.plans.post import BLANK_BODY
 from tablelift.schema import MODULES, REGISTRY, VIEWS
 from tablelift.sources.snapshots import load_tables

@@ -33,17 +33,7 @@ def count_edits(spark: SparkSession, edits: Feed, output: str) -> StreamingQuery
     Edits and their copies can be late without bound, so a watermark would lose some. The stream
     remembers every edit's number instead, spread over the executors' disks rather than their heaps.
     """
-    kind = F.when(rejection_reason().isNull(), F.col("change_kind")).otherwise("rejected")
-    # `date_trunc` would pass through the session's time zone and move a skipped summer-time hour.
-    midnight = F.col("changed_at").cast("date").cast("timestamp_ntz")
-    hour = F.timestamp_add("HOUR", F.hour("changed_at"), midnight)
-    arrivals = edits.read(spark, DEFAULT_CHANGES)
-    stream = first_deliveries(arrivals.select("change_id", hour.alias("hour_start"), kind.alias("kind")))
-    stream = stream.select(
-        "hour_start",
-        *[(F.col("kind") == name).cast("bigint").alias(f"{name}_count") for name in _KINDS],
-    )
-
+    stream = first_deliveries(_tallies(edits.read(spark, DEFAULT_CHANGES))).drop("change_id")
     store = SnapshotStore(spark, output)
     nothing = Snapshot(0, Folder(spark, edits.path).uri, Database({}), {})
     latest = store.start(nothing, {HOURLY_COUNTS: stream.schema})
@@ -53,9 +43,9 @@ def count_edits(spark: SparkSession, edits: Feed, output: str) -> StreamingQuery
         counts = base.database[HOURLY_COUNTS].unionByName(batch).groupBy("hour_start").agg(*totals)
         return store.stage(base, base.database.with_tables({HOURLY_COUNTS: counts}), label)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(BatchCommitter(store, latest, stage))
+    writer = stream.writeStream.foreachBatch(BatchCommitter(store, latest, stage))
     with _state_on_disk(spark):
-        return edits.start(writer, output)
+        return edits.start(writer.outputMode("update"), output)
 
 
 def hourly_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -78,6 +68,18 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     )
 
 
+def _tallies(edits: DataFrame) -> DataFrame:
+    """Each edit's `change_id` and `hour_start`, and a 1 in the count that it belongs to."""
+    kind = F.when(rejection_reason().isNull(), F.col("change_kind")).otherwise("rejected")
+    # `date_trunc` would pass through the session's time zone and move a skipped summer-time hour.
+    midnight = F.col("changed_at").cast("date").cast("timestamp_ntz")
+    return edits.select(
+        "change_id",
+        F.timestamp_add("HOUR", F.hour("changed_at"), midnight).alias("hour_start"),
+        *[(kind == name).cast("bigint").alias(f"{name}_count") for name in _KINDS],
+    )
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Use RocksDB for streams started in the block, unless the session has made its own choice."""

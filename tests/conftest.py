@@ -13,8 +13,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # Tiny tables need small memory pages, and gain from keeping compiled code between tests.
-        "spark.buffer.pageSize": "1m",
+        # On tiny tables most of the time goes into compiling code, so keep it between tests.
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",

@@ -26,7 +26,7 @@ AWKWARD_TEXTS = [
     "it's \"quoted\"",
     "tab\tline\nreturn\rboth\r\n",
     "".join(map(chr, range(1, 32))) + "\x7f/",
-    "é é   \u0085 \U0001f600",
+    "\u00e9 e\u0301 \u2028 \u0085 \U0001f600",
     "long " * 50_000,
 ]
 

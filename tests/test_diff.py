@@ -1,5 +1,8 @@
+from tablelift.jobs.audits import table_checksums
+from tablelift.operators.checksums import same_content
 from tablelift.operators.diff import changed_counts, changed_rows, summarize_changes
-from tests.support import bag, frame
+from tests.small_database import TABLES
+from tests.support import bag, export, frame
 
 COLUMNS = "id bigint, a string, b string"
 LONG = "x" * 100_000
@@ -10,7 +13,8 @@ def test_rows_are_compared_in_all_columns_and_to_their_end(spark):
     after = [(1, "x", None), (2, LONG + "b"), (3, LONG), (4, None), (5,), (7,), (8,)]
     before, after = frame(spark, COLUMNS, before), frame(spark, COLUMNS, after)
     assert bag(summarize_changes(before, after, ["id"])) == bag([(6, 7, 2, 3, 1)])
-    kinds = changed_rows(before, after, ["id"]).selectExpr("coalesce(old.id, new.id)", "change_kind")
+    changes = changed_rows(before, after, ["id"])
+    kinds = changes.selectExpr("coalesce(old.id, new.id)", "change_kind")
     expected = {1: "update", 2: "update", 4: "update", 6: "delete", 7: "insert", 8: "insert"}
     assert bag(kinds) == bag(expected.items())
 
@@ -34,3 +38,20 @@ def test_a_column_of_one_state_counts_as_null_in_the_other(spark):
     before = frame(spark, "id int, a string", [(1, "x"), (2, "x")])
     after = frame(spark, "b string, a string, id bigint", [(None, "x", 1), ("new", "x", 2)])
     assert bag(summarize_changes(before, after, ["id"])) == bag([(2, 2, 0, 1, 0)])
+
+
+def test_checksums_notice_moved_nulls_copies_and_last_characters(spark):
+    rows = [(1, None, "x"), (2, LONG + "a"), (3,), (3,), (4,)]
+    table = frame(spark, COLUMNS, rows)
+    assert same_content(table, frame(spark, COLUMNS, rows[::-1]).select("b", "id", "a"))
+    for position, damaged in enumerate([(1, "x", None), (2, LONG + "b"), (4,)]):
+        copy = [*rows[:position], damaged, *rows[position + 1 :]]
+        assert not same_content(table, frame(spark, COLUMNS, copy))
+
+
+def test_checksums_of_two_exports_differ_only_in_the_damaged_table(spark, small_export, tmp_path):
+    copy = {name: rows[::-1] for name, rows in TABLES.items()}
+    copy["res_users"] = copy["res_users"][1:]
+    folders = small_export, export(tmp_path, copy)
+    sums = [set(table_checksums(spark, folder).collect()) for folder in folders]
+    assert {row.table_name for row in sums[0] ^ sums[1]} == {"res_users"}

@@ -1,4 +1,4 @@
-"""Jobs whose results are estimates, samples or predictions, against the bounds that they promise."""
+"""Estimates, samples and predictions, against the bounds that they promise."""
 
 from collections import Counter, defaultdict
 
@@ -89,7 +89,8 @@ def test_picks_depend_on_the_seed_and_not_on_the_layout(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_predicted_models_are_as_good_as_going_by_the_prefix(spark, data_dir, scale):
     with duckdb_over(data_dir / scale) as tables:
-        rows = tables.sql("SELECT id, split_part(name, '_', 1), model FROM ir_model_data").fetchall()
+        prefixes = "SELECT id, split_part(name, '_', 1), model FROM ir_model_data"
+        rows = tables.sql(prefixes).fetchall()
     seen, others = defaultdict(Counter), {}
     for row_id, prefix, model in rows:
         if model is not None and row_id % 5:

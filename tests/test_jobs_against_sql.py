@@ -48,6 +48,7 @@ EXPECTED = {
     "fill_boolean_defaults": defaults_sql.FILLED_BOOLEAN_DEFAULTS,
     "validate_default_values": defaults_sql.JUDGED_DEFAULTS,
     "legacy_default_update_audit": defaults_sql.MISDIRECTED_UPDATES,
+    "statement_defaults": defaults_sql.STATEMENT_DEFAULTS,
     "encode_user_settings": defaults_sql.USER_SETTINGS_AS_JSON,
     "field_storage_types": defaults_sql.FIELD_STORAGE_TYPES,
     "patch_views": views_sql.PATCHED_VIEWS,
@@ -65,6 +66,7 @@ EXPECTED = {
     "merge_duplicate_fields": repairs_sql.MERGED_FIELDS,
     "purge_uninstalled_views": repairs_sql.WITHOUT_UNINSTALLED_VIEWS,
     "purge_orphan_registry": repairs_sql.REGISTRY_WITHOUT_ORPHANS,
+    "purge_dangling_defaults": repairs_sql.DEFAULTS_WITH_FIELD_AND_USER,
     "drop_tables_cascade": repairs_sql.CASCADE_OUTCOMES,
     "custom_step": orders_sql.OPEN_ORDERS_AND_LINES,
     "snapshot_scan": audits_sql.REQUIRED_COLUMN_EXTENTS,

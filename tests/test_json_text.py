@@ -9,11 +9,11 @@ KINDS = {
     "null": ["null", " null\n"],
     "boolean": ["true", "\tfalse\r"],
     "number": ["0", "-0", "12", "-1.50", "1e9", "2E-3", "9" * 5000],
-    "string": ['""', '"true"', r'"é\/\n"', '"\x7f "', '"' + "a\\n" * 200_000 + '"'],
+    "string": ['""', '"true"', r'"\u00e9\/\n"', '"\x7f\u2028"', '"' + "a\\n" * 200_000 + '"'],
     # Made up for the test: texts that lenient parsers accept.
     None: [
-        *(None, "", " ", "True", "NaN", "[]", "{}", "nullnull", "true false", " true"),
-        *("007", "+1", "1.", ".5", "1e", "1,5", "٣", "1\x0b", "1 "),
+        *(None, "", " ", "True", "NaN", "[]", "{}", "nullnull", "true false", "\u00a0true"),
+        *("007", "+1", "1.", ".5", "1e", "1,5", "\u0663", "1\x0b", "1\u2028"),
         *("'a'", '"a', '"a" "b"', r'"\q"', r'"\u12"', '"tab\there"', '"\\"'),
     ],
 }

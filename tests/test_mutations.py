@@ -79,7 +79,7 @@ def test_inserted_rows_are_numbered_from_one_in_an_empty_table(spark):
 
 def test_ids_follow_the_order_across_tasks_whatever_the_layout(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    names = [f"{first}{n}" for first in ("a", "B", "￮", "\U0001f600") for n in range(200)]
+    names = [f"{first}{n}" for first in ("a", "B", "\uffee", "\U0001f600") for n in range(200)]
     expected = bag((name, 2**40 + place) for place, name in enumerate(sorted(names), 1))
     for partitions in (1, 7):
         rows = frame(spark, "name string", zip(names)).repartition(partitions)

@@ -21,7 +21,8 @@ def deactivate_users(database):
 
 
 def fail_in_second_table(database):
-    broken = update(database[LEAVE_TYPES], {"name": F.raise_error("disk on fire")}, F.col("id") == 3)
+    fault = {"name": F.raise_error("disk on fire")}
+    broken = update(database[LEAVE_TYPES], fault, F.col("id") == 3)
     return rename_unit(database).with_tables({LEAVE_TYPES: broken})
 
 
@@ -37,7 +38,8 @@ def source(tmp_path):
 def test_a_failed_step_changes_nothing_and_a_restart_goes_on_from_it(spark, source, output):
     input_before = file_contents(source)
     first, second, third = steps = [normalize_user_preference, both_units, deactivate_users]
-    faulty = [first, replace(second, apply=fail_in_second_table), replace(third, apply=must_not_run)]
+    failing = replace(second, apply=fail_in_second_table)
+    faulty = [first, failing, replace(third, apply=must_not_run)]
     with pytest.raises(StepFailed, match="(?s)'both_units' failed.*disk on fire"):
         migrate(spark, source, output, faulty, count_changes=True)
 

@@ -21,7 +21,7 @@ def edit_distance(a, b):
 
 def random_names(seed):
     draw = random.Random(seed)
-    words = ("".join(draw.choices("abé\U0001f600", k=draw.randrange(7))) for _ in range(300))
+    words = ("".join(draw.choices("ab\u00e9\U0001f600", k=draw.randrange(7))) for _ in range(300))
     return sorted({(draw.choice("xy"), draw.choice(["", "view_"]) + word) for word in words})
 
 

@@ -29,7 +29,7 @@ def test_faults_in_an_export_are_named(spark, tmp_path):
     folder = export(tmp_path, {UNITS: pa.table({"id": ["1"]})})
     with pytest.raises(SchemaError, match="has no table hr_leave_type"):
         load_tables(spark, folder, LEAVE_TYPES)
-    with pytest.raises(SchemaError, match="uom_uom.id is string, not bigint; uom_uom.name is missing"):
+    with pytest.raises(SchemaError, match="id is string, not bigint; uom_uom.name is missing"):
         load_tables(spark, folder, UNITS)
 
 

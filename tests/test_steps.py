@@ -5,10 +5,10 @@ import pytest
 from tablelift import DataError, load_tables, migrate, migration_steps
 from tablelift.jobs import defaults as default_jobs
 from tablelift.jobs.migration import upgrade_all_modules
+from tablelift.operators.diff import change_summary
 from tablelift.plans import defaults, post, repairs, shipped_views
 from tablelift.plans.releases import Release, upgrade_modules
 from tablelift.plans.statements import configure_statements
-from tablelift.reports.changes import change_summary
 from tablelift.schema import DEFAULTS, FIELDS, GROUP_LINKS, MODULES, REGISTRY, SCHEMAS, VIEWS
 from tests.small_database import TABLES
 from tests.support import bag, frame
@@ -84,7 +84,7 @@ def test_running_steps_on_their_own_result_changes_nothing(spark, small_export,
             default_jobs.seed_edited_defaults,
             "rejected_candidates",
             ["field_id", "reason"],
-            [(None, "missing_key")] + [(106, "conflicting_values"), (107, "conflicting_values")] * 2,
+            [(None, "missing_key")] + [(field, "conflicting_values") for field in (106, 107) * 2],
         ),
         (
             default_jobs.validate_default_values,
@@ -95,7 +95,7 @@ def test_running_steps_on_their_own_result_changes_nothing(spark, small_export,
     ],
     ids=["edits", "candidates", "values"],
 )
-def test_rejected_rows_are_written_aside(spark, small_export, output, job, table, columns, expected):
+def test_rejects_are_written_aside(spark, small_export, output, job, table, columns, expected):
     job(spark, small_export, output)
     assert bag(load_tables(spark, output)[table].select(*columns)) == bag(expected)
 

@@ -79,10 +79,11 @@ def test_arriving_views_are_blanked_and_keep_their_bodies(spark, small_export, o
 
 def test_edits_count_once_in_the_hour_they_were_made(spark, output, deliver, configure):
     # The hour from 2:00 on the day of the edits does not exist in this zone.
-    configure({"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "2"})
+    configure({"spark.sql.session.timeZone": "America/New_York"})
     edits = TABLES[DEFAULT_CHANGES]
     late = (20, at(1, 59), "unset", 1)
-    deliver(partial(volume.count_edits, spark), DEFAULT_CHANGES, edits[:6], edits[5:], [*edits, late])
+    start = partial(volume.count_edits, spark)
+    deliver(start, DEFAULT_CHANGES, edits[:6], edits[5:], [*edits, late])
     assert bag(volume.hourly_counts(spark, output)) == bag(
         [(at(1), 1, 1, 0), (at(2), 1, 0, 0), (at(3), 2, 1, 0), (at(4), 2, 1, 0), (at(5), 0, 0, 3)]
     )
