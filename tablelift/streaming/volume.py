@@ -27,11 +27,14 @@ _STATE_ON_DISK = {
 }
 
 
-def count_edits(spark: SparkSession, edits: Feed, output: str) -> StreamingQuery:
+def count_edits(
+    spark: SparkSession, edits: Feed, output: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Start, or restart, keeping `HOURLY_COUNTS` current. An edit counts once, in its own hour.
 
     Edits and their copies can be late without bound, so a watermark would lose some. The stream
     remembers every edit's number instead, spread over the executors' disks rather than their heaps.
+    The first start fixes `state_partitions`, by default the session's shuffle partitions.
     """
     stream = first_deliveries(_tallies(edits.read(spark, DEFAULT_CHANGES))).drop("change_id")
     store = SnapshotStore(spark, output)
@@ -44,7 +47,7 @@ def count_edits(spark: SparkSession, edits: Feed, output: str) -> StreamingQuery
         return store.stage(base, base.database.with_tables({HOURLY_COUNTS: counts}), label)
 
     writer = stream.writeStream.foreachBatch(BatchCommitter(store, latest, stage))
-    with _state_on_disk(spark):
+    with _state_settings(spark, state_partitions):
         return edits.start(writer.outputMode("update"), output)
 
 
@@ -81,13 +84,22 @@ def _tallies(edits: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB for streams started in the block, unless the session has made its own choice."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need hold only for the block.
+
+    The state goes to RocksDB unless the session has made its own choice.
+    """
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
