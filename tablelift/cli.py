@@ -28,7 +28,7 @@ from tablelift.session import build_session
 from tablelift.sources.connection import ENGINES, POSTGRESQL, Connection
 from tablelift.sources.export import write_export
 from tablelift.sources.jdbc import RelationalDatabase
-from tablelift.sources.snapshots import SnapshotStore, load_tables
+from tablelift.sources.snapshots import SnapshotStore
 from tablelift.streaming.defaults import merge_defaults
 from tablelift.streaming.feed import Feed
 from tablelift.streaming.links import link_groups
@@ -101,7 +101,7 @@ def _rehearse(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _preflight(spark: SparkSession, options: argparse.Namespace) -> None:
-    findings = preflight(load_tables(spark, options.input))
+    findings = preflight(open_for_steps(spark, options.input, migration_steps()).database)
     _show(findings.groupBy("finding", "blocking").count().orderBy("finding"))
     if not may_start(findings):
         raise DataError("the migration must not start")
@@ -113,7 +113,7 @@ def _journal(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    snapshot = SnapshotStore(spark, options.input).read(options.snapshot)
+    snapshot = SnapshotStore(spark, options.input).read(options.snapshot, names=None)
     write_export(snapshot.database, options.output)
 
 

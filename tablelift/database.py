@@ -38,7 +38,7 @@ class Database:
         if name in self.tables:
             return self.tables[name]
         query = self.views[name]
-        return self.spark.sql(query, **{source: self[source] for source in view_sources(query)})
+        return self.spark.sql(query, **{source: self[source] for source in _sources(query)})
 
     def require(self, names: Iterable[str]) -> None:
         """Raise `SchemaError` unless all the named tables and views exist."""
@@ -59,7 +59,7 @@ class Database:
         for name, query in views.items():
             if name in state:
                 raise SchemaError(f"{name} exists already")
-            state.require(view_sources(query))
+            state.require(_sources(query))
             state = Database(state.tables, {**state.views, name: query})
         return state
 
@@ -69,10 +69,7 @@ class Database:
         A name that does not exist is no error. No file is touched.
         """
         gone = set(names)
-        # A view is always declared after what it reads, so one sweep finds all dependents.
-        for name, query in self.views.items():
-            if gone & view_sources(query):
-                gone.add(name)
+        gone |= {view for view in self.views if gone.intersection(with_sources([view], self.views))}
         return Database(
             {name: rows for name, rows in self.tables.items() if name not in gone},
             {name: query for name, query in self.views.items() if name not in gone},
@@ -87,6 +84,13 @@ class Database:
         return [name for name in earlier.tables if name not in self.tables]
 
 
-def view_sources(query: str) -> set[str]:
-    """The tables and views that the query of a database view reads."""
+def with_sources(names: Iterable[str], views: Mapping[str, str]) -> list[str]:
+    """The names, and everything that the database views among them read, at any depth."""
+    found = list(dict.fromkeys(names))
+    for name in found:
+        found += sorted(_sources(views.get(name, "")).difference(found))
+    return found
+
+
+def _sources(query: str) -> set[str]:
     return {name for _, name, _, _ in Formatter().parse(query) if name}

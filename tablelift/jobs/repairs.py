@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelift.database import view_sources
+from tablelift.database import with_sources
 from tablelift.jobs.running import commit, preview
 from tablelift.operators.diff import changed_counts
 from tablelift.operators.mutations import union_all
@@ -108,7 +108,7 @@ def drop_tables_cascade(
     views: Mapping[str, str] = DATABASE_VIEWS,
 ) -> DataFrame:
     """Drop tables with the database views that depend on them, and tell what became of each."""
-    read_by_views = sorted(set().union(*map(view_sources, views.values())) - views.keys())
+    read_by_views = [name for name in with_sources(views, views) if name not in views]
     before = open_input(spark, source, read_by_views, tables).database.with_views(views)
     return object_outcomes(before, before.drop(tables), [*tables, *read_by_views, *views])
 

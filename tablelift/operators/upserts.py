@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelift.operators.ids import assign_ids, highest_id
-from tablelift.operators.joins import flag_matching, matching, unmatched
+from tablelift.operators.joins import flag_matching, key_join, unmatched
 from tablelift.operators.mutations import delete, insert, update_from
 from tablelift.operators.screening import Screened, require_unique, screen
 from tablelift.workspace import materialize
@@ -94,7 +94,7 @@ def update_else_insert(
     assume_unique: bool = False,
 ) -> DataFrame:
     """Decide once for all of `source`: only update if any of its keys exists, else insert it."""
-    if matching(source, table, on, nulls_match=True, hot_keys=False).isEmpty():
+    if key_join(table, source, on, "left_semi", nulls_match=True).isEmpty():
         return insert(table, source, id_column=id_column)
     return update_from(table, source, on, assume_unique=assume_unique, nulls_match=True)
 

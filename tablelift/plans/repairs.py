@@ -104,7 +104,8 @@ def purge_uninstalled_views(database: Database) -> Database:
         .agg(F.bool_and(is_true(F.col("state") == UNINSTALLED)).alias("abandoned"))
         .where("abandoned")
     )
-    doomed = walk_up(marked_views(database, abandoned)).where("outcome = 'marked'").select("id")
+    walks = walk_up(marked_views(database, abandoned))
+    doomed = materialize(walks.where("outcome = 'marked'").select("id"))
     kept_entries = key_join(entries, doomed.toDF("res_id"), ["res_id"], "left_anti")
     return database.with_tables(
         {

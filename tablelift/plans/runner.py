@@ -99,7 +99,7 @@ def migrate(
     """Migrate the export at `source` into `output`, or finish a run that stopped there.
 
     The input is only read. Tables that no step changes are carried along without being copied.
+    The result has the tables that the steps name; `load_tables` on the output gives all of them.
     """
-    origin = open_input(spark, source)
-    origin.database.require(required_tables(steps))
+    origin = open_for_steps(spark, source, steps)
     return run_steps(SnapshotTarget(origin, output, count_changes=count_changes), steps)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablelift.database import Database
 from tablelift.errors import DataError
 from tablelift.functions.literals import literal_rows, mapped
-from tablelift.operators.joins import key_join, matching, unmatched
+from tablelift.operators.joins import key_join, unmatched
 from tablelift.operators.mutations import insert
 from tablelift.operators.references import LINK, registered
 from tablelift.operators.screening import name_some, some_rows
@@ -19,7 +19,7 @@ from tablelift.operators.upserts import update_else_insert
 from tablelift.ownership import entries_of
 from tablelift.plans.step import step
 from tablelift.schema import DEFAULTS, FIELDS, GROUP_LINKS, GROUP_MODEL, REGISTRY
-from tablelift.workspace import concurrently
+from tablelift.workspace import concurrently, materialize
 
 
 class Group(NamedTuple):
@@ -59,10 +59,12 @@ def configure_statements(database: Database) -> Database:
     inserted per settings field. An unknown group, or a default on a wizard field that is not a
     setting, raises `DataError` before anything changes.
     """
-    ids, strays = concurrently(database.spark, lambda ask: ask(database), [group_ids, _some_strays])
+    fields = wizard_fields(database)
+    lookups = [lambda: group_ids(database), lambda: _some_strays(database[DEFAULTS], fields)]
+    ids, strays = concurrently(database.spark, lambda lookup: lookup(), lookups)
     _check(unresolved=[tuple(group) for group in GROUPS if group not in ids], unknown_fields=strays)
 
-    settings = wizard_fields(database).selectExpr("field_id", "setting AS json_value").dropna()
+    settings = fields.selectExpr("field_id", "setting AS json_value").dropna()
     defaults = update_else_insert(
         database[DEFAULTS], settings, ["field_id"], id_column="id", assume_unique=True
     )
@@ -89,11 +91,15 @@ def group_ids(database: Database) -> dict[Group, int]:
 
 
 def wizard_fields(database: Database) -> DataFrame:
-    """The wizards' fields: `field_id`, `model`, `name`, and as JSON the `setting`, if it is one."""
+    """The wizards' fields: `field_id`, `model`, `name`, and as JSON the `setting`, if it is one.
+
+    They are materialized because Spark cannot foresee how few rows the filter leaves, and would
+    otherwise shuffle all defaults to join them.
+    """
     encoded = {name: json.dumps(value) for name, value in SETTINGS.items()}
     setting = mapped(F.col("name"), encoded).alias("setting")
     fields = database[FIELDS].where(F.col("model").isin(*WIZARD_MODELS))
-    return fields.select(F.col("id").alias("field_id"), "model", "name", setting)
+    return materialize(fields.select(F.col("id").alias("field_id"), "model", "name", setting))
 
 
 def wizard_defaults(database: Database) -> DataFrame:
@@ -102,15 +108,10 @@ def wizard_defaults(database: Database) -> DataFrame:
     return key_join(defaults, wizard_fields(database), ["field_id"])
 
 
-def wizard_fields_in_use(database: Database) -> DataFrame:
-    """The `wizard_fields` that have at least one default."""
-    return matching(wizard_fields(database), database[DEFAULTS], ["field_id"], hot_keys=False)
-
-
-def _some_strays(database: Database) -> list[tuple]:
+def _some_strays(defaults: DataFrame, fields: DataFrame) -> list[tuple]:
     """A few of the wizard fields that have a default although they are not settings."""
-    strays = wizard_fields_in_use(database).where("setting IS NULL").select("model", "name")
-    return some_rows(strays)
+    strays = key_join(defaults.select("field_id"), fields.where("setting IS NULL"), ["field_id"])
+    return some_rows(strays.select("model", "name").distinct())
 
 
 def _check(unresolved: list[tuple], unknown_fields: list[tuple]) -> None:

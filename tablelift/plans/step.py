@@ -13,7 +13,7 @@ class Step:
     """A named change that is committed as a whole, however many tables it touches.
 
     `changes` and `reads` name the tables that must exist; `drops` names those that it removes if
-    they do. They let a run check its input before it writes, and list what a skipped step was for.
+    they do. A run opens and checks just these tables, before it writes anything.
     """
 
     name: str

@@ -9,7 +9,7 @@ from tablelift.database import Database
 from tablelift.functions.json_text import json_scalar_kind
 from tablelift.functions.literals import mapped
 from tablelift.operators.joins import key_join
-from tablelift.plans.statements import wizard_defaults, wizard_fields
+from tablelift.plans.statements import wizard_defaults
 from tablelift.schema import DEFAULTS, FIELDS
 
 # The kind of JSON scalar that a default must be, by the type of its field.
@@ -53,11 +53,17 @@ def misdirected_updates(database: Database) -> DataFrame:
     `field_id`, rather than `id`, equals a found id. That misses the rows that were meant and can
     overwrite others. `intended_value` is the right outcome and `legacy_value` that script's.
     """
-    intended = wizard_fields(database).selectExpr("field_id", "setting AS intended_value")
-    misdirected = wizard_defaults(database).selectExpr("id AS field_id", "setting AS legacy_value")
     defaults = database[DEFAULTS].select("id", "field_id", "json_value")
-    for outcome in (intended, misdirected):
-        defaults = key_join(defaults, outcome, ["field_id"], "left")
-    return defaults.withColumns(
-        {name: F.coalesce(name, "json_value") for name in ("intended_value", "legacy_value")}
-    ).where("intended_value IS DISTINCT FROM legacy_value")
+    # Each found default sets its own field as intended, and the field with its id by mistake.
+    writes = wizard_defaults(database).selectExpr(
+        "stack(2, field_id, setting, NULL, id, NULL, setting) AS (field_id, intended, legacy)"
+    )
+    by_field = writes.groupBy("field_id").agg(
+        F.max("intended").alias("intended_value"), F.max("legacy").alias("legacy_value")
+    )
+    outcomes = {name: F.coalesce(name, "json_value") for name in ("intended_value", "legacy_value")}
+    return (
+        key_join(defaults, by_field, ["field_id"])
+        .withColumns(outcomes)
+        .where("intended_value IS DISTINCT FROM legacy_value")
+    )

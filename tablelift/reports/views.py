@@ -19,6 +19,7 @@ from tablelift.ownership import (
     unported_view_ids,
 )
 from tablelift.schema import REGISTRY, VIEW_MODEL, VIEWS
+from tablelift.workspace import materialize
 
 
 def unported_modules(database: Database) -> DataFrame:
@@ -77,8 +78,9 @@ def draw_views(database: Database, share: float, seed: int) -> DataFrame:
 
 def with_only_views(database: Database, ids: DataFrame) -> Database:
     """A database of just the views with these unique ids, and the registry rows that name them."""
-    views = key_join(database[VIEWS], ids.select("id"), ["id"], "left_semi", hot_keys=False)
-    named = ids.select(F.col("id").alias("res_id"))
+    ids = materialize(ids.select("id"))
+    views = key_join(database[VIEWS], ids, ["id"], "left_semi", hot_keys=False)
+    named = ids.withColumnRenamed("id", "res_id")
     entries = key_join(entries_of(database, VIEW_MODEL), named, ["res_id"], "left_semi")
     return Database({VIEWS: views, REGISTRY: entries})
 

@@ -1,62 +1,58 @@
-"""An exported database: a folder with one Parquet file or folder, `<table>.parquet`, per table."""
+"""An exported database: a folder with one Parquet file or folder, `<table>.parquet`, per table.
+
+Database views may be declared beside them in `views.json`, an object from name to query.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablelift.database import Database
-from tablelift.errors import SchemaError
 from tablelift.files import Folder
 from tablelift.schema import checked_schema
 from tablelift.workspace import concurrently, write_table
 
 _SUFFIX = ".parquet"
+_VIEWS_FILE = "views.json"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where the rows of a table lie, and the schema to read them with."""
+    """Where the rows of a table lie, and its schema once something has needed the table."""
 
     parts: tuple[str, ...]
-    schema: StructType
+    schema: StructType | None = None
+
+    def checked(self, spark: SparkSession, name: str) -> StoredTable:
+        """Compare the stored columns with the declared ones. Only a file footer is read."""
+        return StoredTable(self.parts, checked_schema(name, spark.read.parquet(*self.parts).schema))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
         return spark.read.schema(self.schema).parquet(*self.parts)
 
 
-def exported_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of all tables in an export."""
-    entries = Folder(spark, path).entries()
-    return [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
-
-
-def locate_tables(
-    spark: SparkSession, path: str, names: Sequence[str], optional: Iterable[str] = ()
-) -> dict[str, StoredTable]:
-    """Find tables in an export and check them against their declared schemas.
-
-    Only file footers are read. A missing table raises `SchemaError` unless it is `optional`.
-    """
-    folder = Folder(spark, path)
-    present = [name for name in dict.fromkeys([*names, *optional]) if folder.exists(name + _SUFFIX)]
-    missing = sorted(set(names) - set(present))
-    if missing:
-        raise SchemaError(f"{folder.uri} has no table {', '.join(missing)}")
+def exported_tables(folder: Folder, only: Iterable[str] | None = None) -> dict[str, StoredTable]:
+    """The tables that an export has: all of them, or those among `only`."""
+    if only is None:
+        names = [name.removesuffix(_SUFFIX) for name in folder.entries() if name.endswith(_SUFFIX)]
+    else:
+        names = [name for name in only if folder.exists(name + _SUFFIX)]
+    return {name: StoredTable((folder.path(name + _SUFFIX),)) for name in names}
 
-    def locate(name: str) -> StoredTable:
-        part = folder.path(name + _SUFFIX)
-        return StoredTable((part,), checked_schema(name, spark.read.parquet(part).schema))
 
-    return dict(zip(present, concurrently(spark, locate, present)))
+def exported_views(folder: Folder) -> dict[str, str]:
+    """The database views that an export declares."""
+    return json.loads(folder.read_text(_VIEWS_FILE)) if folder.exists(_VIEWS_FILE) else {}
 
 
 def write_export(database: Database, path: str) -> Database:
-    """Write all tables as an export that stands by itself, and return them as read from there.
+    """Write a state as an export that stands by itself, and return it as read from there.
 
     Nothing is overwritten: a table that the folder has already is an error.
     """
@@ -65,4 +61,6 @@ def write_export(database: Database, path: str) -> Database:
         return write_table(database[name], f"{path}/{name}{_SUFFIX}")
 
     written = concurrently(database.spark, write, database.tables)
+    if database.views:
+        Folder(database.spark, path).create_text(_VIEWS_FILE, json.dumps(dict(database.views)))
     return database.with_tables(dict(zip(database.tables, written)))

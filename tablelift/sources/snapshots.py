@@ -20,16 +20,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablelift.database import Database
-from tablelift.errors import CommitError
+from tablelift.database import Database, with_sources
+from tablelift.errors import CommitError, SchemaError
 from tablelift.files import Folder
-from tablelift.sources.export import StoredTable, exported_names, locate_tables
+from tablelift.sources.export import StoredTable, exported_tables, exported_views
 from tablelift.workspace import concurrently
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A state of the database that lies in files, with the label and notes of its commit."""
+    """A state of the database that lies in files, with the label and notes of its commit.
+
+    `stored` has every table. `database` lacks the input tables that nothing has asked for; they
+    are carried from snapshot to snapshot without ever being opened.
+    """
 
     number: int
     label: str
@@ -70,18 +74,22 @@ class SnapshotStore:
         """The label of each snapshot, oldest first."""
         return [self._commit(number)["label"] for number in range(len(self.commit_files()))]
 
-    def read(self, number: int | None = None) -> Snapshot:
-        """A snapshot by number, or the latest."""
+    def read(self, number: int | None = None, names: Iterable[str] | None = ()) -> Snapshot:
+        """A snapshot by number, or the latest.
+
+        The tables that the run has used are opened, and `names` besides; with None, all are.
+        """
         if number is None:
             number = max(len(self.commit_files()) - 1, 0)
         commit = self._commit(number)
         stored = {
             name: StoredTable(
-                tuple(map(self._absolute, table["parts"])), StructType.fromJson(table["schema"])
+                tuple(map(self._absolute, table["parts"])),
+                table["schema"] and StructType.fromJson(table["schema"]),
             )
             for name, table in commit["tables"].items()
         }
-        database = Database(_read_all(self.spark, stored), commit["views"])
+        database, stored = _opened(self.spark, stored, commit["views"], names)
         return Snapshot(number, commit["label"], database, stored, commit["notes"])
 
     def start(
@@ -95,7 +103,7 @@ class SnapshotStore:
             began_with = self._commit(0)["label"]
             if began_with != origin.label:
                 raise CommitError(f"{self.folder.uri} was made from another input, {began_with}")
-            return self.read()
+            return self.read(names=origin.database.tables)
         for table in origin.stored.values():
             for part in table.parts:
                 if self.folder.overlaps(part):
@@ -130,7 +138,8 @@ class SnapshotStore:
             return StoredTable((*kept_parts, part), rows.schema)
 
         written = dict(zip(writes, concurrently(self.spark, write, writes)))
-        kept = {name: base.stored[name] for name in database.tables if name not in written}
+        dropped = database.dropped_since(base.database)
+        kept = {name: table for name, table in base.stored.items() if name not in dropped}
         database = database.with_tables(_read_all(self.spark, written))
         return Snapshot(number, label, database, {**kept, **written})
 
@@ -139,7 +148,7 @@ class SnapshotStore:
         tables = {
             name: {
                 "parts": [part.removeprefix(self.folder.path("")) for part in table.parts],
-                "schema": table.schema.jsonValue(),
+                "schema": table.schema and table.schema.jsonValue(),
             }
             for name, table in staged.stored.items()
         }
@@ -175,26 +184,48 @@ def open_input(
     path: str,
     names: Sequence[str] | None = None,
     optional: Iterable[str] = (),
+    *,
+    carry_others: bool = True,
 ) -> Snapshot:
     """Open an export, or the latest snapshot of another run's output, as the input of a job.
 
-    Of an export, only `names` and the `optional` tables that exist are opened; by default, all.
-    The result is labelled with its place, so that a restart can tell whether its input is the same.
+    The tables in `names`, by default all, and the `optional` ones that exist are checked against
+    their declared schemas. A missing one raises `SchemaError`. The result is labelled with its
+    place, so that a restart can tell whether its input is the same.
     """
     store = SnapshotStore(spark, path)
+    wanted = None if names is None else [*names, *optional]
     if store.is_started():
-        snapshot = store.read()
-        snapshot.database.require(names or ())
-        return replace(snapshot, label=f"snapshot {snapshot.number} of {store.folder.uri}")
-    stored = locate_tables(
-        spark, path, exported_names(spark, path) if names is None else names, optional
-    )
-    return Snapshot(0, store.folder.uri, Database(_read_all(spark, stored)), stored)
+        snapshot = store.read(names=wanted)
+        snapshot = replace(snapshot, label=f"snapshot {snapshot.number} of {store.folder.uri}")
+    else:
+        views = exported_views(store.folder)
+        only = None if carry_others or wanted is None else with_sources(wanted, views)
+        opened = _opened(spark, exported_tables(store.folder, only), views, wanted)
+        snapshot = Snapshot(0, store.folder.uri, *opened)
+    missing = sorted({name for name in names or () if name not in snapshot.database})
+    if missing:
+        raise SchemaError(f"{store.folder.uri} has no table {', '.join(missing)}")
+    return snapshot
 
 
 def load_tables(spark: SparkSession, path: str, *names: str) -> Database:
-    """The named tables of an export or of a run's output, checked and ready to query."""
-    return open_input(spark, path, names or None).database
+    """The named tables, or all, of an export or of a run's output, checked and ready to query."""
+    return open_input(spark, path, names or None, carry_others=False).database
+
+
+def _opened(
+    spark: SparkSession,
+    stored: Mapping[str, StoredTable],
+    views: Mapping[str, str],
+    names: Iterable[str] | None,
+) -> tuple[Database, dict[str, StoredTable]]:
+    wanted = stored if names is None else with_sources(names, views)
+    unchecked = [name for name in wanted if name in stored and stored[name].schema is None]
+    checked = concurrently(spark, lambda name: stored[name].checked(spark, name), unchecked)
+    stored = {**stored, **dict(zip(unchecked, checked))}
+    known = {name: table for name, table in stored.items() if table.schema is not None}
+    return Database(_read_all(spark, known), views), stored
 
 
 def _read_all(spark: SparkSession, stored: Mapping[str, StoredTable]) -> dict[str, DataFrame]:

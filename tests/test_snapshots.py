@@ -4,9 +4,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablelift import CommitError, SchemaError, load_tables
+from tablelift import CommitError, SchemaError, load_tables, migrate
 from tablelift.plans.post import rename_unit, set_leave_unit
-from tablelift.schema import CAMPAIGNS, LEAVE_TYPES, UNITS
+from tablelift.plans.pre import purge_deprecated
+from tablelift.schema import CAMPAIGNS, LEAVE_TYPES, REGISTRY, UNITS
+from tablelift.sources.export import write_export
 from tablelift.sources.snapshots import Append, SnapshotStore, open_input
 from tests.support import bag, export
 
@@ -92,6 +94,23 @@ def test_database_views_are_stored_and_dropped_with_what_they_read(store, origin
         left.with_views({"again": views["both"]})
 
 
+def test_a_step_drops_the_dependent_views_of_an_export(spark, small_export, tmp_path):
+    views = {"kept": "FROM {ir_model_data}", "dependent": "FROM {crm_tracking_campaign}"}
+    declared = load_tables(spark, small_export, REGISTRY, CAMPAIGNS).with_views(views)
+    source, output = str(tmp_path / "input"), str(tmp_path / "output")
+    write_export(declared, source)
+    assert load_tables(spark, source, "dependent")["dependent"].count() == 2
+    assert list(migrate(spark, source, output, [purge_deprecated]).views) == ["kept"]
+
+
+def test_tables_that_no_step_names_are_carried_unopened(spark, tmp_path, store, output):
+    source = export(tmp_path / "input", {UNITS: [(1, "Unit")]})
+    # Made up for the test: opening this file would fail.
+    (tmp_path / "input" / "other.parquet").write_text("not Parquet")
+    migrate(spark, source, output, [rename_unit])
+    assert set(store.read().stored) == {UNITS, "other"}
+
+
 def test_appended_parts_are_gathered_as_they_pile_up(spark, store, origin):
     latest = store.start(origin, {"log": spark.range(0).schema})
     assert store.read().database["log"].isEmpty()
