@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from tablelift.operators.joins import key_join, matching
 from tablelift.operators.mutations import union_all
-from tablelift.operators.reachability import reverse, simple_links, transitive_closure
+from tablelift.operators.reachability import (
+    PATHS_PER_LINK,
+    reverse,
+    simple_links,
+    transitive_closure,
+)
 from tablelift.workspace import materialize_with
 
 
-def find_circles(links: DataFrame, *, paths_per_link: int = 32) -> DataFrame:
+def find_circles(links: DataFrame, *, paths_per_link: int = PATHS_PER_LINK) -> DataFrame:
     """One row per `node` that can reach itself along `source` to `target` links.
 
     `circle_id` is the lowest of the nodes that it reaches and that reach it, and `circle_size`

@@ -7,6 +7,7 @@ are allowed, and there is no limit on depth.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,46 +16,80 @@ from tablelift.functions.literals import literal_rows
 from tablelift.operators.joins import key_join
 from tablelift.workspace import materialize, materialize_with
 
-# How many links a search from given origins follows between two writes of its state.
-_HOPS_PER_PASS = 4
+# Where doubling is only one way to an answer, a pass of it may combine this many paths per link.
+PATHS_PER_LINK = 64
+
+# A search from given origins joins this often between two writes of its state.
+_JOINS_PER_PASS = 4
+# Most such searches have ended by this depth. Only deeper ones pay for shortcuts.
+_SHALLOW_DEPTH = 16
+
+
+@dataclass(frozen=True)
+class _Search:
+    """All shortest paths of up to `depth` hops. It is `finished` if none is as long as that."""
+
+    paths: DataFrame
+    depth: int
+    finished: bool = False
+
+    @classmethod
+    def of(cls, candidates: DataFrame, depth: int) -> _Search:
+        paths, longest = materialize_with(_fewest_hops(candidates), F.max("hops"))
+        return cls(paths, depth, finished=longest != depth)
+
+    @property
+    def frontier(self) -> DataFrame:
+        return self.paths.where(F.col("hops") == self.depth)
+
+    def doubled(self) -> _Search:
+        """A shortest path of n to 2n hops is one of exactly n followed by one of at most n."""
+        longer = _extend(self.frontier, self.paths).where("source <> target")
+        return self.of(self.paths.unionByName(longer), 2 * self.depth)
+
+    def cost_of_doubling(self) -> float:
+        """How many paths `doubled` would combine, from counts per node and without making them."""
+        ends = self.frontier.selectExpr("target AS via", "1D AS arriving", "0D AS leaving").union(
+            self.paths.selectExpr("source AS via", "0D AS arriving", "1D AS leaving")
+        )
+        per_node = ends.groupBy("via").agg((F.sum("arriving") * F.sum("leaving")).alias("pairs"))
+        return per_node.agg(F.sum("pairs")).first()[0] or 0.0
 
 
 def transitive_closure(links: DataFrame, *, work_limit: int | None = None) -> DataFrame | None:
     """Every pair of different nodes that a path connects, with the fewest hops.
 
-    A shortest path of up to 2n hops is one of exactly n followed by one of at most n. Each pass
-    therefore doubles the known length, and extends only the longest paths.
-
-    A caller that has another way to its answer can set `work_limit`. If a pass would have to
-    combine more paths than that, the result is None, never a part of the closure.
+    Each pass doubles the known length. A caller that has another way to its answer can set
+    `work_limit`. If a pass would have to combine more paths than that, the result is None, never
+    a part of the closure.
     """
-    paths, longest = _shortest(simple_links(links).withColumn("hops", F.lit(1)))
-    searched = 1
-    while longest == searched:
-        frontier = paths.where(F.col("hops") == searched)
-        if work_limit is not None and _combinations(frontier, paths) > work_limit:
+    search = _Search.of(_single_hops(simple_links(links)), depth=1)
+    while not search.finished:
+        if work_limit is not None and search.cost_of_doubling() > work_limit:
             return None
-        longer = _extend(frontier, paths).where("source <> target")
-        paths, longest = _shortest(paths.unionByName(longer))
-        searched *= 2
-    return paths
+        search = search.doubled()
+    return search.paths
 
 
 def paths_from(links: DataFrame, origins: DataFrame) -> DataFrame:
     """The shortest paths that start at the `source` values of `origins`, those of 0 hops included.
 
-    The work follows the size of this result, however large the whole closure would be.
+    The search is breadth first, so it never needs the whole closure. In a deep graph it goes on
+    along shortcuts, whose length doubles with each pass for as long as they are cheap to make.
     """
-    onward = links.selectExpr("source AS via", "target AS next")
-    paths = origins.selectExpr("source", "source AS target", "0 AS hops")
-    longest = searched = 0
-    while longest == searched:
-        recent = paths.where(F.col("hops") == searched)
-        for hop in range(_HOPS_PER_PASS):
-            recent = _one_hop_further(_fewest_hops(recent) if hop else recent, onward, searched)
-            searched += 1
-        paths, longest = _shortest(paths.unionByName(recent))
-    return paths
+    shortcuts = _Search(_single_hops(links), depth=1)
+    search = _Search(origins.selectExpr("source", "source AS target", "0 AS hops"), depth=0)
+    may_double = True
+    while not search.finished:
+        if may_double and search.depth >= _SHALLOW_DEPTH:
+            may_double = shortcuts.cost_of_doubling() <= PATHS_PER_LINK * links.count()
+            shortcuts = shortcuts.doubled() if may_double else shortcuts
+        recent, depth = search.frontier, search.depth
+        for join in range(_JOINS_PER_PASS):
+            recent = _advance(_fewest_hops(recent) if join else recent, shortcuts.paths, depth)
+            depth += shortcuts.depth
+        search = _Search.of(search.paths.unionByName(recent), depth)
+    return search.paths
 
 
 def gained_paths(links: DataFrame, hub: int, new_targets: Sequence[int]) -> DataFrame:
@@ -69,17 +104,16 @@ def gained_paths(links: DataFrame, hub: int, new_targets: Sequence[int]) -> Data
     )
     from_hub = F.col("source") == hub
     # What the hub reaches already is no gain for anything that reaches the hub.
-    opened = (
+    opened = materialize(
         paths_from(links, starts)
         .groupBy("target")
         .agg((F.min("hops") + 1).alias("hops"), F.bool_or(from_hub).alias("reached_already"))
         .where("NOT reached_already")
         .select(F.lit(hub).cast("bigint").alias("source"), "target", "hops")
     )
-    opened = materialize(opened)
     ends = opened.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     leading_there = reverse(paths_from(reverse(links), ends))
-    through_hub = _extend(leading_there, opened)
+    through_hub = _extend(leading_there.where(F.col("target") == hub), opened)
     return through_hub.join(leading_there, ["source", "target"], "left_anti")
 
 
@@ -93,34 +127,25 @@ def reverse(links: DataFrame) -> DataFrame:
     return links.withColumns({"source": F.col("target"), "target": F.col("source")})
 
 
-def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
-    first = paths.selectExpr("source", "target AS via", "hops")
-    second = onward.selectExpr("source AS via", "target", "hops AS more")
-    return key_join(first, second, ["via"]).selectExpr("source", "target", "hops + more AS hops")
-
-
-def _one_hop_further(paths: DataFrame, onward: DataFrame, hops: int) -> DataFrame:
-    """All `paths`, and those of exactly `hops` also extended by each link. Reads them only once."""
-    ends = paths.withColumn("via", F.when(F.col("hops") == hops, F.col("target")))
-    both = key_join(ends, onward, ["via"], "left").selectExpr(
-        "source", "stack(2, target, hops, next, hops + 1) AS (target, hops)"
-    )
-    return both.where("target IS NOT NULL")
+def _single_hops(links: DataFrame) -> DataFrame:
+    return links.selectExpr("source", "target", "1 AS hops")
 
 
 def _fewest_hops(paths: DataFrame) -> DataFrame:
     return paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
 
 
-def _shortest(paths: DataFrame) -> tuple[DataFrame, int | None]:
-    """The shortest path of each pair, written down, and the length of the longest of them."""
-    return materialize_with(_fewest_hops(paths), F.max("hops"))
+def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    first = paths.selectExpr("source", "target AS via", "hops")
+    second = onward.selectExpr("source AS via", "target", "hops AS more")
+    return key_join(first, second, ["via"]).selectExpr("source", "target", "hops + more AS hops")
 
 
-def _combinations(paths: DataFrame, onward: DataFrame) -> float:
-    """How many rows `_extend` would give, from counts per node and without making them."""
-    ends = paths.selectExpr("target AS via", "1D AS arriving", "0D AS leaving").unionByName(
-        onward.selectExpr("source AS via", "0D AS arriving", "1D AS leaving")
+def _advance(paths: DataFrame, onward: DataFrame, depth: int) -> DataFrame:
+    """All `paths`, and those of `depth` hops also extended. Unlike a union, it reads them once."""
+    first = paths.withColumn("via", F.when(F.col("hops") == depth, F.col("target")))
+    second = onward.selectExpr("source AS via", "target AS next", "hops AS more")
+    both = key_join(first, second, ["via"], "left").selectExpr(
+        "source", "stack(2, target, hops, next, hops + more) AS (target, hops)"
     )
-    per_node = ends.groupBy("via").agg((F.sum("arriving") * F.sum("leaving")).alias("pairs"))
-    return per_node.agg(F.sum("pairs")).first()[0] or 0.0
+    return both.where("target IS NOT NULL")

@@ -7,7 +7,7 @@ import pytest
 
 from tablelift.operators.cycles import find_circles
 from tablelift.operators.hierarchy import mark_ancestors, walk_up
-from tablelift.operators.reachability import gained_paths, transitive_closure
+from tablelift.operators.reachability import gained_paths, paths_from, transitive_closure
 from tests.support import bag, frame
 
 NODES = "id bigint, parent_id bigint, marked boolean"
@@ -86,6 +86,13 @@ def test_the_closure_has_the_fewest_hops(spark):
     assert bag(transitive_closure(frame(spark, LINKS, links))) == bag(expected)
 
 
+def test_a_deep_search_stays_exact_along_shortcuts(spark):
+    links = [(n, n + 1) for n in range(100)] + [(n, n + 3) for n in range(5, 90, 11)] + [(70, 30)]
+    expected = [(a, b, hops) for (a, b), hops in distances(links).items() if a in (0, 95)]
+    found = paths_from(frame(spark, LINKS, links), frame(spark, "source bigint", [(0,), (95,)]))
+    assert bag(found) == bag([(0, 0, 0), (95, 95, 0), *expected])
+
+
 def test_a_closure_over_its_work_limit_is_not_made(spark):
     through_hub = [link for n in range(1, 100) for link in ((-n, 0), (0, n))]
     assert transitive_closure(frame(spark, LINKS, through_hub), work_limit=9000) is None
