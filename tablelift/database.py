@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,13 @@ class Database:
     A database view is a Spark SQL query that names what it reads in braces, such as
     `SELECT id FROM {res_users} WHERE active`. It always shows the tables of the state that it is
     read from. Braces meant as text are doubled.
+
+    `unopened` names the tables that exist besides, but that nothing has asked for.
     """
 
     tables: Mapping[str, DataFrame]
     views: Mapping[str, str] = field(default_factory=dict)
+    unopened: frozenset[str] = frozenset()
 
     @property
     def spark(self) -> SparkSession:
@@ -43,15 +46,17 @@ class Database:
     def require(self, names: Iterable[str]) -> None:
         """Raise `SchemaError` unless all the named tables and views exist."""
         missing = sorted({name for name in names if name not in self})
+        self._require_opened(missing)
         if missing:
             raise SchemaError(f"no such table or view: {', '.join(missing)}")
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Database:
         """Add or replace tables."""
+        self._require_opened(tables)
         taken = sorted(tables.keys() & self.views.keys())
         if taken:
             raise SchemaError(f"a database view cannot be written to: {', '.join(taken)}")
-        return Database({**self.tables, **tables}, self.views)
+        return replace(self, tables={**self.tables, **tables})
 
     def with_views(self, views: Mapping[str, str]) -> Database:
         """Declare new database views. Each may read the ones before it."""
@@ -60,7 +65,7 @@ class Database:
             if name in state:
                 raise SchemaError(f"{name} exists already")
             state.require(_sources(query))
-            state = Database(state.tables, {**state.views, name: query})
+            state = replace(state, views={**state.views, name: query})
         return state
 
     def drop(self, names: Iterable[str]) -> Database:
@@ -69,10 +74,12 @@ class Database:
         A name that does not exist is no error. No file is touched.
         """
         gone = set(names)
+        self._require_opened(gone)
         gone |= {view for view in self.views if gone.intersection(with_sources([view], self.views))}
-        return Database(
-            {name: rows for name, rows in self.tables.items() if name not in gone},
-            {name: query for name, query in self.views.items() if name not in gone},
+        return replace(
+            self,
+            tables={name: rows for name, rows in self.tables.items() if name not in gone},
+            views={name: query for name, query in self.views.items() if name not in gone},
         )
 
     def replaced_since(self, earlier: Database) -> list[str]:
@@ -83,6 +90,11 @@ class Database:
         """The tables of an earlier state that are gone."""
         return [name for name in earlier.tables if name not in self.tables]
 
+    def _require_opened(self, names: Iterable[str]) -> None:
+        undeclared = sorted(self.unopened.intersection(names))
+        if undeclared:
+            raise SchemaError(f"a step must declare the tables it uses: {', '.join(undeclared)}")
+
 
 def with_sources(names: Iterable[str], views: Mapping[str, str]) -> list[str]:
     """The names, and everything that the database views among them read, at any depth."""

@@ -56,13 +56,18 @@ def walk_up(nodes: DataFrame) -> DataFrame:
 
 def mark_ancestors(nodes: DataFrame) -> DataFrame:
     """Spread the marks of `nodes` (see `walk_up`) to all ancestors. Returns `id` and `marked`."""
-    state = nodes.select("id", F.col("parent_id").alias("top_id"), "marked")
-    while True:
-        pointed_at = state.where("marked").select(F.col("top_id").alias("id"))
-        further = state.select(F.col("id").alias("top_id"), F.col("top_id").alias("next_id"))
-        flagged = flag_matching(state, pointed_at, ["id"], "reached", hot_keys=False)
-        state, newly_marked = materialize_with(
-            key_join(flagged, further.where("next_id IS NOT NULL"), ["top_id"], "left").selectExpr(
+    pointers = nodes.selectExpr("id", "parent_id AS top_id", "marked")
+    reached = []
+    newly_marked = True
+    # An ancestor that is still unmarked lies beyond a pointing node that the next pass marks.
+    while newly_marked:
+        # Nodes whose pointer has passed their root drop out, so the table shrinks with each pass.
+        pointers = pointers.where("top_id IS NOT NULL")
+        reached.append(pointers.where("marked").selectExpr("top_id AS id"))
+        flagged = flag_matching(pointers, reached[-1], ["id"], "reached", hot_keys=False)
+        further = pointers.selectExpr("id AS top_id", "top_id AS next_id")
+        pointers, newly_marked = materialize_with(
+            key_join(flagged, further, ["top_id"], "left").selectExpr(
                 "id",
                 "next_id AS top_id",
                 "marked OR reached AS marked",
@@ -70,8 +75,8 @@ def mark_ancestors(nodes: DataFrame) -> DataFrame:
             ),
             F.count_if("newly_marked"),
         )
-        if not newly_marked:
-            return state.select("id", "marked")
+    flagged = flag_matching(nodes, union_all(reached), ["id"], "reached", hot_keys=False)
+    return flagged.selectExpr("id", "marked OR reached AS marked")
 
 
 def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ def assign_ids(
     The rows are sorted in ranges and every task numbers its own range. Only one count per task is
     fetched, to work out where each range starts. The sorted rows are written first, because range
     bounds are drawn anew each time a plan runs, and a lost executor must not change any id.
+    Rows that tie in `order_by` share a range, so it should tell nearly all rows apart.
     """
     position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
     places = {"_range": F.spark_partition_id(), "_position": position}

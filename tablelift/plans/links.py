@@ -44,5 +44,9 @@ def link_staged_groups(*, strict: bool = False) -> Step:
         return database.with_tables({GROUP_LINKS: links, UNRESOLVED_REQUESTS: rejected})
 
     return Step(
-        "link_staged_groups", apply, changes=[GROUP_LINKS], reads=[REGISTRY, STAGED_RECORDS]
+        "link_staged_groups",
+        apply,
+        changes=[GROUP_LINKS],
+        reads=[REGISTRY, STAGED_RECORDS],
+        creates=[UNRESOLVED_REQUESTS],
     )

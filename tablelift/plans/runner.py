@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tablelift.database import Database
 from tablelift.errors import CommitError, StepFailed
 from tablelift.plans import journal
-from tablelift.plans.step import Step, droppable_tables, required_tables
+from tablelift.plans.step import Step, optional_tables, required_tables
 from tablelift.sources.snapshots import Snapshot, SnapshotStore, open_input
 
 log = logging.getLogger(__name__)
@@ -85,7 +85,7 @@ class SnapshotTarget:
 
 def open_for_steps(spark: SparkSession, source: str, steps: Sequence[Step]) -> Snapshot:
     """Open and check just the tables of an input that the steps name."""
-    return open_input(spark, source, required_tables(steps), droppable_tables(steps))
+    return open_input(spark, source, required_tables(steps), optional_tables(steps))
 
 
 def migrate(

@@ -12,25 +12,24 @@ from tablelift.database import Database
 class Step:
     """A named change that is committed as a whole, however many tables it touches.
 
-    `changes` and `reads` name the tables that must exist; `drops` names those that it removes if
-    they do. A run opens and checks just these tables, before it writes anything.
+    `changes` and `reads` name the tables that must exist. `creates` and `drops` name those that it
+    adds or removes, which may or may not. A run opens and checks just these, before it writes.
     """
 
     name: str
     apply: Callable[[Database], Database]
     changes: Sequence[str] = ()
     reads: Sequence[str] = ()
+    creates: Sequence[str] = ()
     drops: Sequence[str] = ()
 
     def __call__(self, database: Database) -> Database:
         return self.apply(database)
 
 
-def step(
-    *, changes: Sequence[str] = (), reads: Sequence[str] = (), drops: Sequence[str] = ()
-) -> Callable[[Callable[[Database], Database]], Step]:
-    """Turn a function into a `Step` of the same name."""
-    return lambda function: Step(function.__name__, function, changes, reads, drops)
+def step(**tables: Sequence[str]) -> Callable[[Callable[[Database], Database]], Step]:
+    """Turn a function into a `Step` of the same name. Takes its four lists of tables."""
+    return lambda function: Step(function.__name__, function, **tables)
 
 
 def combine(name: str, *steps: Step) -> Step:
@@ -46,18 +45,23 @@ def combine(name: str, *steps: Step) -> Step:
         apply,
         changes=_in_order(part.changes for part in steps),
         reads=_in_order(part.reads for part in steps),
-        drops=droppable_tables(steps),
+        creates=_in_order(part.creates for part in steps),
+        drops=_in_order(part.drops for part in steps),
     )
 
 
 def required_tables(steps: Iterable[Step]) -> list[str]:
-    """The tables without which the steps cannot run."""
-    return _in_order([*each.changes, *each.reads] for each in steps)
+    """The tables that the steps need and that no earlier one of them creates."""
+    needs, created = [], set()
+    for each in steps:
+        needs.append([name for name in (*each.changes, *each.reads) if name not in created])
+        created.update(each.creates)
+    return _in_order(needs)
 
 
-def droppable_tables(steps: Iterable[Step]) -> list[str]:
-    """The tables that the steps remove where they exist."""
-    return _in_order(each.drops for each in steps)
+def optional_tables(steps: Iterable[Step]) -> list[str]:
+    """The tables that the steps use only where they exist."""
+    return _in_order([*each.creates, *each.drops] for each in steps)
 
 
 def _in_order(groups: Iterable[Sequence[str]]) -> list[str]:

@@ -103,6 +103,9 @@ REQUIRED_COLUMNS = {
     LEAVE_TYPES: ("request_unit",),
 }
 
+# Of these, all columns are required.
+_FEEDS = (STAGED_RECORDS, DEFAULT_CHANGES)
+
 # Stored types that can be read as a declared type without loss.
 _READABLE_AS = {
     BIGINT: (T.ByteType(), T.ShortType(), T.IntegerType()),
@@ -128,7 +131,7 @@ def checked_schema(table: str, stored: T.StructType) -> T.StructType:
         types[column.name] = wanted if widens else column.dataType
 
     problems = []
-    for name in REQUIRED_COLUMNS.get(table, ()):
+    for name in declared if table in _FEEDS else REQUIRED_COLUMNS.get(table, ()):
         if name not in types:
             problems.append(f"{table}.{name} is missing")
         elif types[name] != declared[name]:

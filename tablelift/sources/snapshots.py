@@ -225,7 +225,7 @@ def _opened(
     checked = concurrently(spark, lambda name: stored[name].checked(spark, name), unchecked)
     stored = {**stored, **dict(zip(unchecked, checked))}
     known = {name: table for name, table in stored.items() if table.schema is not None}
-    return Database(_read_all(spark, known), views), stored
+    return Database(_read_all(spark, known), views, frozenset(stored.keys() - known)), stored
 
 
 def _read_all(spark: SparkSession, stored: Mapping[str, StoredTable]) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablelift import DataError, SchemaError
+from tablelift import DataError, SchemaError, load_tables
 from tablelift.operators.ids import assign_ids
 from tablelift.operators.mutations import delete, insert, update, update_from, update_matching
 from tablelift.operators.screening import map_values
@@ -91,3 +91,17 @@ def test_a_strict_mapping_names_the_unknown_values(spark):
     with pytest.raises(DataError, match="unknown values of a: 'X', None"):
         map_values(rows, "a", {"x": 1}, "number")
     assert bag(map_values(rows.where("a = 'x'"), "a", {"x": 1}, "number")) == bag([("x", 1, True)])
+
+
+def test_an_update_selected_through_two_other_tables(spark, data_dir):
+    tables = load_tables(spark, str(data_dir / "sf0.01"), "orders", "customer", "nation")
+    customers = tables["customer"].join(tables["nation"], F.expr("c_nationkey = n_nationkey"))
+    abroad = customers.where("c_mktsegment = 'BUILDING' AND n_regionkey <> 0")
+    held = update_matching(
+        tables["orders"],
+        abroad.selectExpr("c_custkey AS o_custkey"),
+        ["o_custkey"],
+        {"o_orderpriority": "0-HOLD"},
+    )
+    counts = held.selectExpr("count(*)", "count_if(o_orderpriority = '0-HOLD')")
+    assert counts.first() == (15_000, 2_331)

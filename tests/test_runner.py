@@ -80,3 +80,17 @@ def test_a_missing_table_stops_the_run_before_any_write(spark, tmp_path, output)
     with pytest.raises(SchemaError, match=LEAVE_TYPES):
         migrate(spark, source, output, [rename_unit, set_leave_unit])
     assert not file_contents(output)
+
+
+def test_a_step_can_use_what_an_earlier_one_creates_but_nothing_undeclared(spark, source, output):
+    @step(reads=[UNITS], creates=["backup"])
+    def back_up(database):
+        return database.with_tables({"backup": database[UNITS]})
+
+    @step(reads=["backup"])
+    def drop_users(database):
+        return database.drop([USERS])
+
+    with pytest.raises(StepFailed, match="drop_users.*must declare.*res_users"):
+        migrate(spark, source, output, [back_up, drop_users])
+    assert set(load_tables(spark, output).tables) == {USERS, UNITS, LEAVE_TYPES, "backup"}
