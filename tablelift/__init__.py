@@ -4,7 +4,7 @@ from tablelift.database import Database
 from tablelift.errors import CommitError, DataError, MigrationError, SchemaError, StepFailed
 from tablelift.plans.migration import migration_steps
 from tablelift.plans.runner import migrate
-from tablelift.plans.step import Step, step
+from tablelift.plans.step import Step, sql_step, step
 from tablelift.session import build_session
 from tablelift.sources.snapshots import load_tables
 
@@ -20,5 +20,6 @@ __all__ = [
     "load_tables",
     "migrate",
     "migration_steps",
+    "sql_step",
     "step",
 ]

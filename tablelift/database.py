@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from string import Formatter
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +41,12 @@ class Database:
         self.require([name])
         if name in self.tables:
             return self.tables[name]
-        query = self.views[name]
-        return self.spark.sql(query, **{source: self[source] for source in _sources(query)})
+        return self.sql(self.views[name])
+
+    def sql(self, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """Run a query that names tables and views in braces. `:name` binds a parameter as data."""
+        sources = {name: self[name] for name in sources_of(query)}
+        return self.spark.sql(query, dict(parameters or {}), **sources)
 
     def require(self, names: Iterable[str]) -> None:
         """Raise `SchemaError` unless all the named tables and views exist."""
@@ -64,7 +69,7 @@ class Database:
         for name, query in views.items():
             if name in state:
                 raise SchemaError(f"{name} exists already")
-            state.require(_sources(query))
+            state.require(sources_of(query))
             state = replace(state, views={**state.views, name: query})
         return state
 
@@ -100,9 +105,10 @@ def with_sources(names: Iterable[str], views: Mapping[str, str]) -> list[str]:
     """The names, and everything that the database views among them read, at any depth."""
     found = list(dict.fromkeys(names))
     for name in found:
-        found += sorted(_sources(views.get(name, "")).difference(found))
+        found += sorted(sources_of(views.get(name, "")).difference(found))
     return found
 
 
-def _sources(query: str) -> set[str]:
+def sources_of(query: str) -> set[str]:
+    """The tables and views that a query names."""
     return {name for _, name, _, _ in Formatter().parse(query) if name}

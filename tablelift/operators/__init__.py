@@ -1 +1 @@
-"""Operations on DataFrames that know nothing about particular tables."""
+"""General operations on DataFrames, from which the steps and reports are composed."""

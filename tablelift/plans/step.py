@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from tablelift.database import Database
+from tablelift.database import Database, sources_of
+from tablelift.errors import SchemaError
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,25 @@ def step(**tables: Sequence[str]) -> Callable[[Callable[[Database], Database]],
     return lambda function: Step(function.__name__, function, **tables)
 
 
+def sql_step(
+    name: str, queries: Mapping[str, str], parameters: Mapping[str, Any] | None = None
+) -> Step:
+    """A step that replaces tables by the results of queries; see `Database.sql`.
+
+    Every query sees the state before the step, and must give the columns that its table has.
+    """
+
+    def apply(database: Database) -> Database:
+        results = {table: database.sql(query, parameters) for table, query in queries.items()}
+        for table, rows in results.items():
+            if rows.dtypes != database[table].dtypes:
+                raise SchemaError(f"the query for {table} gives other columns: {rows.dtypes}")
+        return database.with_tables(results)
+
+    reads = _in_order(sorted(sources_of(query)) for query in queries.values())
+    return Step(name, apply, changes=list(queries), reads=reads)
+
+
 def combine(name: str, *steps: Step) -> Step:
     """One step that applies several in order and commits them together."""
 

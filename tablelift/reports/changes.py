@@ -83,6 +83,7 @@ def _table_log(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
         entry(name, old[name], new[name], (kind == "update") & ~old[name].eqNullSafe(new[name]))
         for name in names
     ]
+    # As in the overview, nothing should rely on which ids the new rows got.
     row_id = F.when(kind != "insert", outline["row_id"]) if key else outline["row_id"]
     return changes.select(
         F.lit(table).alias("table_name"),

@@ -40,6 +40,7 @@ def test_a_refused_step_gives_a_failure_status(spark, tmp_path, output, capsys):
     source = export(tmp_path / "input", WITHOUT_A_GROUP)
     assert main(["preflight", "--input", source]) == 1
     assert "missing_group" in capsys.readouterr().out
+    assert main(["job", "configure_statements", "--input", source]) == 1
 
     versions = ["12.0", "10.0", "tablelift.plans.post:rename_unit"]
     assert main(["migrate", "--input", source, "--output", output, "--versions", *versions]) == 1

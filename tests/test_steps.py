@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablelift import DataError, load_tables, migrate, migration_steps
+from tablelift import DataError, SchemaError, load_tables, migrate, migration_steps, sql_step
 from tablelift.jobs import defaults as default_jobs
 from tablelift.jobs.migration import upgrade_all_modules
 from tablelift.operators.diff import change_summary
@@ -141,3 +141,19 @@ def test_a_release_spares_locked_records_taken_names_and_current_modules(databas
 def test_renames_that_would_chain_are_refused():
     with pytest.raises(ValueError, match="different plain names"):
         Release("12.0", renamed_fields={"a": "b", "b": "c"})
+
+
+def test_a_step_in_sql_binds_its_parameters_and_keeps_the_columns(spark, small_export, output):
+    queries = {
+        MODULES: "SELECT * FROM {ir_module_module} WHERE name <> :name AND state IN ('installed')",
+        REGISTRY: """
+            SELECT entry.* FROM {ir_model_data} AS entry
+            SEMI JOIN {ir_module_module} AS owner ON owner.name = module AND owner.name = :name
+        """,
+    }
+    own_step = sql_step("own", queries, {"name": "d'orvan_tools"})
+    state = migrate(spark, small_export, output, [own_step])
+    assert bag(state[MODULES].select("name")) == bag([("account",)])
+    assert bag(state[REGISTRY].select("name")) == bag([("admin",)])
+    with pytest.raises(SchemaError, match="other columns"):
+        sql_step("narrow", {MODULES: "SELECT id FROM {ir_module_module}"})(state)

@@ -87,3 +87,5 @@ def test_edits_count_once_in_the_hour_they_were_made(spark, output, deliver, con
     assert bag(volume.hourly_counts(spark, output)) == bag(
         [(at(1), 1, 1, 0), (at(2), 1, 0, 0), (at(3), 2, 1, 0), (at(4), 2, 1, 0), (at(5), 0, 0, 3)]
     )
+    assert "RocksDB" in Path(output, "progress", "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

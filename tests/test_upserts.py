@@ -6,6 +6,7 @@ from tablelift.operators.upserts import (
     latest_per_key,
     merge,
     screen_candidates,
+    update_else_insert,
     upsert,
 )
 from tests.support import bag, frame
@@ -65,3 +66,10 @@ def test_candidates_are_rejected_with_their_reason(spark):
 def test_the_latest_row_wins_even_with_a_null_value(spark):
     rows = frame(spark, "k int, at int, value string", [(1, 2, None), (1, 1, "a"), (1, None, "b")])
     assert bag(latest_per_key(rows, ["k"], ["at"])) == bag([(1, 2, None)])
+
+
+def test_one_existing_key_turns_the_whole_source_into_updates(table, source):
+    updated = update_else_insert(table, source, KEY)
+    assert bag(updated) == bag([(1, 10, None, None), (2, 10, None, None), STORED[2]])
+    inserted = update_else_insert(table, source.where("value IS NOT NULL"), KEY)
+    assert inserted.count() == len(STORED) + 2
