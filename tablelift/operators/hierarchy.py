@@ -80,11 +80,13 @@ def mark_ancestors(nodes: DataFrame) -> DataFrame:
 
 
 def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each walk by the walk that starts where it stands. An ended walk stays as it is."""
-    onward = known.selectExpr("id AS top_id", "struct(outcome, top_id, hops) AS onward")
-    return key_join(walks, onward, ["top_id"], "left").selectExpr(
+    """Extend each open walk by the walk that starts where it stands."""
+    # Ended walks pass the join under their own id, or all of a tree would meet at its root.
+    walks = walks.selectExpr("*", "if(outcome IS NULL, top_id, id) AS at")
+    onward = known.selectExpr("id AS at", "struct(outcome, top_id, hops) AS onward")
+    return key_join(walks, onward, ["at"], "left").selectExpr(
         "id",
-        "if(onward IS NULL, 'missing_parent', onward.outcome) AS outcome",
-        "coalesce(onward.top_id, top_id) AS top_id",
-        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(outcome, if(onward IS NULL, 'missing_parent', onward.outcome)) AS outcome",
+        "if(outcome IS NULL, onward.top_id, top_id) AS top_id",
+        "if(outcome IS NULL, hops + onward.hops, hops) AS hops",
     )

@@ -30,7 +30,8 @@ def key_join(
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. With `nulls_match`, a null key part
     equals another null. Pass `hot_keys=False` when the key is unique in `rows`: nothing needs
-    splitting then, and a grouped `other` is spared its second shuffle.
+    splitting then, and a grouped `other` is spared its second shuffle. A hot key in `other`
+    can be split in an inner join only; for the other kinds, reduce `other` by key first.
     """
     aliases = {name: f"_other_{name}" for name in on}
     left, right = [f"`{name}`" for name in on], [f"`{alias}`" for alias in aliases.values()]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelift.functions.literals import literal_rows
 from tablelift.operators.joins import key_join
+from tablelift.operators.mutations import union_all
 from tablelift.workspace import materialize, materialize_with
 
 # Where doubling is only one way to an answer, a pass of it may combine this many paths per link.
@@ -84,11 +85,12 @@ def paths_from(links: DataFrame, origins: DataFrame) -> DataFrame:
         if may_double and search.depth >= _SHALLOW_DEPTH:
             may_double = shortcuts.cost_of_doubling() <= PATHS_PER_LINK * links.count()
             shortcuts = shortcuts.doubled() if may_double else shortcuts
-        recent, depth = search.frontier, search.depth
-        for join in range(_JOINS_PER_PASS):
-            recent = _advance(_fewest_hops(recent) if join else recent, shortcuts.paths, depth)
+        found, depth = [search.paths], search.depth
+        for _ in range(_JOINS_PER_PASS):
+            frontier = found[-1].where(F.col("hops") == depth)
+            found.append(_fewest_hops(_extend(frontier, shortcuts.paths)))
             depth += shortcuts.depth
-        search = _Search.of(search.paths.unionByName(recent), depth)
+        search = _Search.of(union_all(found), depth)
     return search.paths
 
 
@@ -136,16 +138,7 @@ def _fewest_hops(paths: DataFrame) -> DataFrame:
 
 
 def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """An inner join, the one kind in which Spark can split a hub on either side."""
     first = paths.selectExpr("source", "target AS via", "hops")
     second = onward.selectExpr("source AS via", "target", "hops AS more")
     return key_join(first, second, ["via"]).selectExpr("source", "target", "hops + more AS hops")
-
-
-def _advance(paths: DataFrame, onward: DataFrame, depth: int) -> DataFrame:
-    """All `paths`, and those of `depth` hops also extended. Unlike a union, it reads them once."""
-    first = paths.withColumn("via", F.when(F.col("hops") == depth, F.col("target")))
-    second = onward.selectExpr("source AS via", "target AS next", "hops AS more")
-    both = key_join(first, second, ["via"], "left").selectExpr(
-        "source", "stack(2, target, hops, next, hops + more) AS (target, hops)"
-    )
-    return both.where("target IS NOT NULL")
