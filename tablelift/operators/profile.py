@@ -42,18 +42,20 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column, from one scan: exact `row_count` and `null_count`, and a `distinct_estimate`."""
 
     def sketch(name: str) -> Column:
-        # Hashing first lets every type into the sketch, and the empty string too.
-        value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("rows"),
             F.count(name).alias("filled"),
-            F.hll_sketch_agg(value, _DISTINCT_SKETCH_BITS).alias("sketch"),
+            F.hll_sketch_agg(name, _DISTINCT_SKETCH_BITS).alias("sketch"),
         )
 
+    # Hashing first lets every type into the sketch, and the empty string too.
+    hashes = rows.withColumns(
+        {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in rows.columns}
+    )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
-        _in_merge_groups(rows, F.array(*map(sketch, rows.columns)).alias("columns"))
+        _in_merge_groups(hashes, F.array(*map(sketch, rows.columns)).alias("columns"))
         .select(F.inline("columns"))
         .groupBy("column_name")
         .agg(
