@@ -34,7 +34,7 @@ from tablelift.streaming.feed import Feed
 from tablelift.streaming.links import link_groups
 from tablelift.streaming.views import blank_views
 from tablelift.streaming.volume import count_edits
-from tablelift.workspace import new_folder, write_table
+from tablelift.workspace import scratch_folder, write_table
 
 log = logging.getLogger("tablelift")
 
@@ -93,7 +93,7 @@ def _migrate_database(spark: SparkSession, options: argparse.Namespace) -> None:
 def _rehearse(spark: SparkSession, options: argparse.Namespace) -> None:
     steps = _steps(options)
     origin = open_for_steps(spark, options.input, steps)
-    copy = SnapshotTarget(origin, new_folder(spark, "rehearsal"))
+    copy = SnapshotTarget(origin, scratch_folder(spark).uri)
     try:
         run_steps(copy, steps)
     finally:

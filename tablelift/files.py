@@ -64,13 +64,23 @@ class Folder:
             self._file_system.delete(draft, False)
             raise CommitError(f"{self.path(name)} exists already")
 
-    def remove(self) -> None:
-        """Remove a folder that this application made."""
-        self._file_system.delete(self._locate(""), True)
-
-    def remove_at_exit(self) -> None:
-        """Have a folder that this application made removed when the application ends."""
-        self._file_system.deleteOnExit(self._locate(""))
-
     def _locate(self, name: str):
         return self._java_path(self.path(name))
+
+
+class ScratchFolder(Folder):
+    """A folder made here under a random name, and the only kind that the library ever removes.
+
+    It goes when the application ends, if not before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._location = self._locate("")
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -20,6 +20,7 @@ from tablelift.plans.step import Step, combine
 from tablelift.reports.changes import change_log, module_changes
 from tablelift.reports.overview import overview
 from tablelift.schema import LEAVE_TYPES, MODULES, REGISTRY, UNITS, USERS, VIEWS
+from tablelift.workspace import scratch_folder
 
 VERSIONS = ("10.0", "11.0", "12.0")
 
@@ -79,7 +80,7 @@ def migration_rehearsal(
     spark: SparkSession, source: str, versions: Sequence[str | Step] = ()
 ) -> DataFrame:
     """Migrate into a scratch folder, and count per table what the real run would change."""
-    run = commit(spark, source, migration_steps(versions), output=None)
+    run = commit(spark, source, migration_steps(versions), scratch_folder(spark).uri)
     return change_summary(run.origin, run.state)
 
 
@@ -87,7 +88,7 @@ def migration_change_log(
     spark: SparkSession, source: str, versions: Sequence[str | Step] = ()
 ) -> DataFrame:
     """Migrate into a scratch folder, and list every row and value that changes."""
-    run = commit(spark, source, migration_steps(versions), output=None)
+    run = commit(spark, source, migration_steps(versions), scratch_folder(spark).uri)
     return change_log(run.origin, run.state)
 
 

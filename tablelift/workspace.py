@@ -18,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tablelift.errors import MigrationError
-from tablelift.files import Folder
+from tablelift.files import ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -39,10 +39,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder inside the shared one."""
+    """Name an unused folder inside the shared one, for results that are to stay."""
     return f"{shared_folder(spark)}/tablelift/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """Make a folder inside the shared one that lasts only as long as the application."""
+    return ScratchFolder(spark, f"{shared_folder(spark)}/tablelift")
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` to a folder that must not exist yet, and return them as read from there."""
     rows.write.parquet(folder, mode="errorifexists")
@@ -51,11 +56,7 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. The files go when the application ends."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    written = write_table(rows, folder)
-    Folder(spark, folder).remove_at_exit()
-    return written
+    return write_table(rows, scratch_folder(rows.sparkSession).path("rows"))
 
 
 def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -68,12 +69,11 @@ def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any
 @contextmanager
 def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize `rows` for the length of a block, so that a long stream piles up no files."""
-    folder = new_folder(rows.sparkSession, "intermediate")
-    written = write_table(rows, folder)
+    folder = scratch_folder(rows.sparkSession)
     try:
-        yield written
+        yield write_table(rows, folder.path("rows"))
     finally:
-        Folder(rows.sparkSession, folder).remove()
+        folder.remove()
 
 
 def concurrently(

@@ -32,7 +32,7 @@ def test_a_local_session_gets_a_folder_only_if_it_has_none(setting, makes_its_ow
 def test_a_brief_result_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     shared = Path(urlparse(shared_folder(spark)).path)
     with materialized_briefly(spark.range(3)) as rows:
-        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parents[1]
         assert folder.is_relative_to(shared) and rows.count() == 3
     assert folder.parent.exists() and not folder.exists()
 
