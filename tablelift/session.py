@@ -14,6 +14,9 @@ RECOMMENDED_SETTINGS = {
     # Skew is judged by compressed size, and the rows of one key compress better than mixed ones.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.session.timeZone": "UTC",
+}
+
+_START_SETTINGS = {
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -23,8 +26,14 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without `master`, `spark-submit` decides where it runs."""
+    """Start or join a session. Without `master`, `spark-submit` decides where it runs.
+
+    A recommended setting applies unless `settings` or the cluster has a value for it.
+    """
     builder = SparkSession.builder.appName("tablelift")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

@@ -1,9 +1,9 @@
 import pytest
 
-from tablelift import load_tables
+from tablelift import build_session, load_tables
 from tablelift.cli import main
 from tablelift.schema import CAMPAIGNS, MODULES, UNITS, VIEWS
-from tests.small_database import WITHOUT_A_GROUP
+from tests.small_database import TABLES, WITHOUT_A_GROUP
 from tests.support import export
 
 
@@ -56,3 +56,16 @@ def test_a_job_takes_parameters_and_writes_its_result(spark, small_export, outpu
     assert main([*job, "--set", 'modules=["ghost"]', "--result", output]) == 0
     assert [row.id for row in spark.read.parquet(output).collect()] == [7]
     assert main([*job, "--set", "colour=1"]) == 1
+
+
+def test_a_stream_catches_up_and_ends(spark, small_export, tmp_path, output):
+    feed = export(tmp_path / "feed", {VIEWS: TABLES[VIEWS]})
+    assert main(["blank-views", "--input", small_export, "--feed", feed, "--output", output]) == 0
+    assert load_tables(spark, output)[VIEWS].where("blanked").count() == 2
+
+
+def test_recommended_settings_give_way_to_those_of_the_cluster(spark, configure):
+    factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    assert spark.conf.get(factor) == "2"
+    configure({factor: "7"})
+    assert build_session().conf.get(factor) == "7"
