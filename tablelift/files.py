@@ -1,4 +1,4 @@
-"""Listing folders and keeping small text files, on any file system that Spark can read."""
+"""Listing folders and keeping small files, on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -43,21 +43,29 @@ class Folder:
         """The number of bytes stored under an entry."""
         return self._file_system.getContentSummary(self._locate(name)).getLength()
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._file_system.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_file(name).decode()
+
     def create_text(self, name: str, text: str) -> None:
+        """`create_file` for text in UTF-8."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole or not at all. An existing file is refused."""
         final = self._locate(name)
         draft = self._java_path(final.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):

@@ -59,11 +59,50 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession).path("rows"))
 
 
-def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Materialize `rows` and work out one aggregate over them during the same pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, aggregate.alias("value")))
-    return written, observation.get["value"]
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Any]:
+    """Materialize `rows` and work out aggregates over them during the same pass.
+
+    One aggregate comes back as its value, and several as a tuple.
+    """
+    return Passes(rows.sparkSession).advance_with(rows, *aggregates)
+
+
+class Passes:
+    """The tables that a loop writes in turn. Once one is written, the one before it is removed.
+
+    Used as a context, it removes the last one too.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: ScratchFolder | None = None
+
+    def __enter__(self) -> Passes:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._supersede(None)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, which may read the pass before."""
+        folder = scratch_folder(self._spark)
+        written = write_table(rows, folder.path("rows"))
+        self._supersede(folder)
+        return written
+
+    def advance_with(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Any]:
+        """`advance`, with aggregates as in `materialize_with`."""
+        observation = Observation()
+        named = [aggregate.alias(f"value_{place}") for place, aggregate in enumerate(aggregates)]
+        written = self.advance(rows.observe(observation, *named))
+        observed = observation.get
+        values = tuple(observed[f"value_{place}"] for place in range(len(named)))
+        return written, values if len(values) > 1 else values[0]
+
+    def _supersede(self, folder: ScratchFolder | None) -> None:
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
 
 
 @contextmanager
