@@ -19,8 +19,8 @@ from tablelift.llm.training import SparseRows, sigmoid
 class Logistic:
     """Logistic regression with an elastic-net penalty, by accelerated proximal gradient descent."""
 
-    l1: float = 0.1
-    l2: float = 0.001
+    l1: float = 0.03
+    l2: float = 0.01
     max_steps: int = 400
     tolerance: float = 1e-3
 
