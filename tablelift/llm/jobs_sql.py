@@ -14,7 +14,7 @@ WITH RECURSIVE {_WORDS},
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(1, greatest(len(words) - 4, 1) + 1),
-        start -> array_to_string(words[start:start + 4], ' ')
+        lambda start: array_to_string(words[start:start + 4], ' ')
     )) AS shingle
     FROM words WHERE len(words) > 0
 ),
@@ -42,8 +42,8 @@ FROM components LEFT JOIN sizes USING (doc_id)
 SIMILAR_VECTOR_GROUPS = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len(list_filter(embedding, value -> isfinite(value))) = len(embedding)
-      AND len(list_filter(embedding, value -> value <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ),
 links AS MATERIALIZED (
     SELECT a.vec_id AS near, b.vec_id AS far
