@@ -33,6 +33,8 @@ from tablelift.operators.joins import key_join
 from tablelift.workspace import Passes, materialize, materialize_with
 
 _PAIRS_AT_ONCE = 1 << 16
+_CELLS_PER_CORE = 8
+_OUTLINE = ("n_shingles", "sketch", "parity")
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,7 @@ def drop_near_duplicates(
 def _fold_equal_sets(signed: DataFrame, folded: Passes) -> tuple[DataFrame, DataFrame]:
     """Each different set under its smallest id, and the links from its other documents to that."""
     linkable = signed.where("n_shingles > 0 AND id IS NOT NULL")
-    shared = [F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")]
+    shared = [F.first(name).alias(name) for name in ("bands", *_OUTLINE)]
     sets = linkable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n"), *shared)
     sets = folded.advance(sets)
     leaders = sets.where("n > 1").select("digest", F.col("id").alias("component"))
@@ -168,17 +170,18 @@ def _tiles(members: DataFrame, sets: DataFrame, block_rows: int, across_blocks:
     others = F.array_remove(F.sequence(F.lit(0).cast("long"), reach - 1), F.col("block"))
     is_cut = F.lit(across_blocks) & (outer + inner > 1)
     partners = F.when(is_cut, others).otherwise(F.array("block"))
-    placed = members.join(sets.select("id", "n_shingles", "sketch"), "id").withColumn("block", own)
+    placed = members.join(sets.select("id", *_OUTLINE), "id").withColumn("block", own)
     tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
     return placed.withColumn("other", F.explode(partners)).select(
-        tile.alias("tile"), "id", "component", "waiting", "n_shingles", "sketch"
+        tile.alias("tile"), "id", "component", "waiting", *_OUTLINE
     )
 
 
 def _nearest(tiles: DataFrame, sketching: Sketching, quota: int) -> DataFrame:
     """Each waiting document's candidates by `rank`, up to one beyond the quota."""
     propose = partial(_propose, sketching, quota + 1)
-    pairs = map_groups(propose, tiles, "tile", "id", "id long, partner long, distance int, size long")
+    schema = "id long, partner long, distance int, size long"
+    pairs = map_groups(propose, tiles, "tile", "id", schema)
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "partner"))
     return pairs.distinct().withColumn("rank", rank).where(F.col("rank") <= quota + 1)
 
@@ -186,7 +189,7 @@ def _nearest(tiles: DataFrame, sketching: Sketching, quota: int) -> DataFrame:
 def _propose(sketching: Sketching, limit: int, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Compare each waiting row's sketch with those before it in its tile."""
     ids, groups, sizes = (tiles[name].to_numpy() for name in ("id", "component", "n_shingles"))
-    sketches = unpack_rows(tiles["sketch"], np.uint64)
+    sketches, parities = (unpack_rows(tiles[name], np.uint64) for name in ("sketch", "parity"))
     earlier = places_in_runs(tiles["tile"].to_numpy()) * np.asarray(tiles["waiting"])
     for part in bounded_slices(earlier, _PAIRS_AT_ONCE):
         rows = np.arange(part.start, part.stop)
@@ -196,6 +199,8 @@ def _propose(sketching: Sketching, limit: int, tiles: pa.RecordBatch) -> Iterato
         own, other = own[possible], other[possible]
         distance = sketch_distances(sketches.take(own, axis=0), sketches.take(other, axis=0))
         near = np.flatnonzero(distance <= sketching.max_distance)
+        at_least = sketch_distances(parities[own[near]], parities[other[near]])
+        near = near[at_least <= sketching.max_difference(sizes[own[near]] + sizes[other[near]])]
         near = near[np.lexsort((distance[near], own[near]))]
         near = near[places_in_runs(own[near]) < limit]
         found = ids[own[near]], ids[other[near]], distance[near], sizes[own[near]]
@@ -210,7 +215,8 @@ def _confirmed(
     Pairs are dealt over a square grid by both their ends. A text travels once to each cell that
     needs it, not once per pair, and a document with very many partners is no hot key.
     """
-    involved = pairs.select(F.explode(F.array("id", "partner")).alias("id"), "size")
+    either = F.explode(F.array("id", "partner")).alias("id")
+    involved = pairs.select(either, "size")
     involved, (n_ids, n_shingles, n_ends) = materialize_with(
         involved.groupBy("id").agg(F.max("size").alias("size"), F.count("*").alias("ends")),
         F.count("*"),
@@ -219,11 +225,12 @@ def _confirmed(
     )
     if not n_ids:
         return pairs.select("id", "partner")
-    n_cells = max(n_ends / 2 / sizes.cell_pairs, 8 * pairs.sparkSession.sparkContext.defaultParallelism)
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    n_cells = max(n_ends / 2 / sizes.cell_pairs, _CELLS_PER_CORE * cores)
     side = math.ceil(max(2 * n_shingles / sizes.cell_shingles, math.sqrt(n_cells)))
     cell = F.pmod(F.xxhash64("id"), side) * side + F.pmod(F.xxhash64("partner"), side)
-    ends = pairs.select(cell.alias("cell"), "partner", F.explode(F.array("id", "partner")).alias("id"))
-    needs = ends.groupBy("cell", "id").agg(F.collect_list(F.nullif("partner", "id")).alias("partners"))
+    partners = F.collect_list(F.nullif("partner", "id")).alias("partners")
+    needs = pairs.select(cell.alias("cell"), "partner", either).groupBy("cell", "id").agg(partners)
     texts = texts.join(broadcast_if_few(involved.select("id"), n_ids), "id", "left_semi")
     cells = needs.join(texts.withColumn("text", readable("text")), "id")
     return map_groups(partial(_confirm, sketching), cells, "cell", "id", "id long, partner long")

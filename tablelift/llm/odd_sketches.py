@@ -3,6 +3,10 @@
 An odd sketch (Mitzenmacher, Pagh and Pham, 2014) flips one bit for each sample. Samples on which
 two documents agree cancel in the XOR of their sketches, so its population count tells how many
 differ. The more alike two documents are, the more exact that is.
+
+The same folding of a whole set gives a bound instead of an estimate: two such parity bitmaps never
+differ in more bits than the sets differ in shingles. It rules out, at no risk, the many pairs just
+under the threshold that a passage common to short documents brings about.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from tablelift.llm.arrays import (
     bounded_slices,
     matrix_lists,
     offsets_of,
+    owners,
     pack_rows,
     ranges,
     record,
@@ -25,7 +30,7 @@ from tablelift.llm.arrays import (
 )
 from tablelift.llm.words import Words
 
-SIGNATURE = "n_shingles long, digest binary, bands array<long>, sketch binary"
+SIGNATURE = "n_shingles long, digest binary, bands array<long>, sketch binary, parity binary"
 
 _CACHED_SHINGLES = 1 << 16
 
@@ -44,11 +49,14 @@ class Sketching:
     bands: int = 40
     band_samples: int = 5
     sketch_bits: int = 1024
+    parity_bits: int = 2048
     deviations: float = 4.5
 
     def __post_init__(self) -> None:
-        if self.bands * self.band_samples > self.samples or self.sketch_bits % 64:
-            raise ValueError("the bands must fit in the samples, and a sketch be whole 64-bit words")
+        if self.bands * self.band_samples > self.samples:
+            raise ValueError("the bands must fit in the samples")
+        if self.sketch_bits % 64 or self.parity_bits % 64:
+            raise ValueError("bitmaps must be whole 64-bit words")
 
     @property
     def max_distance(self) -> int:
@@ -65,6 +73,10 @@ class Sketching:
         even_share = np.maximum(1 - 2 * distance / self.sketch_bits, 1 / self.sketch_bits)
         return np.maximum(0, 1 + self.sketch_bits / (4 * self.samples) * np.log(even_share))
 
+    def max_difference(self, total_sizes: np.ndarray) -> np.ndarray:
+        """The most shingles in which two sets of these joint sizes can differ and be alike."""
+        return total_sizes * ((1 - self.threshold) / (1 + self.threshold) + 1e-12)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted 64-bit hashes of each text's different shingles.
 
@@ -86,19 +98,18 @@ class Sketching:
         return [shingles[run_starts(shingles)] for shingles in ordered]
 
     def signatures(self, texts: pa.Array) -> pa.Array:
-        """For each text, its set's size, 128-bit digest, band keys and sketch."""
+        """For each text, its set's size, 128-bit digest, band keys, sketch and parity bitmap."""
         sets = self.shingle_sets(texts)
         sizes = np.fromiter(map(len, sets), np.int64, len(sets))
         samples = _mix(self._minima(sets, sizes) ^ _odd_constants(self.samples))
         banded = samples[:, : self.bands * self.band_samples]
-        parities = np.zeros((len(sets), self.sketch_bits), np.uint8)
-        for bits in (samples % self.sketch_bits).T:
-            parities[np.arange(len(sets)), bits] ^= 1
+        shingles = np.concatenate(sets)
         return record(
             n_shingles=sizes,
             digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             bands=matrix_lists(banded.reshape(len(sets), self.bands, -1).sum(2).view(np.int64)),
-            sketch=pack_rows(np.packbits(parities, axis=1)),
+            sketch=_fold(samples.ravel(), np.full(len(sets), self.samples), self.sketch_bits),
+            parity=_fold(shingles, sizes, self.parity_bits),
         )
 
     def are_alike(self, left: np.ndarray, right: np.ndarray) -> bool:
@@ -126,6 +137,15 @@ def sketch_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(left ^ right).sum(axis=-1, dtype=np.int32)
 
 
+def _fold(hashes: np.ndarray, lengths: np.ndarray, bits: int) -> pa.Array:
+    """For each row of hashes, a bitmap in which each of them has flipped one bit."""
+    places = (hashes >> 32).astype(np.uint32) % np.uint32(bits)
+    words = np.zeros(len(lengths) * bits // 64, np.uint64)
+    flips = np.uint64(1) << (places & 63)
+    np.bitwise_xor.at(words, owners(lengths) * (bits // 64) + (places >> 6), flips)
+    return pack_rows(words.reshape(len(lengths), -1))
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
