@@ -1,6 +1,7 @@
 """Comparing two states of a table, by key or, where no key can be trusted, by content.
 
-Null equals null. A column that only one state has counts as null in the other.
+Null equals null. A column that only one state has counts as null in the other. Rows with a key are
+compared by 128-bit digests, so the shuffle follows the number of rows and not their width.
 """
 
 from __future__ import annotations
@@ -9,15 +10,20 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablelift.database import Database
+from tablelift.functions.columns import escaped, row_hash
 from tablelift.operators.mutations import union_all
+from tablelift.workspace import materialize
 
-_DIGEST_BYTES = 32
 _RUN_LENGTH = 100_000
 
 
+def changed_keys(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key and `change_kind` of each row that differs. The key is unique and never null."""
+    return _paired(*_aligned(before, after), key).where("change_kind IS NOT NULL")
+
+
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that differ, matched by a unique key that is never null, or by content without one.
 
@@ -26,8 +32,13 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
     """
     before, after = _aligned(before, after)
     if key:
-        return _paired(before, after, key).where("change_kind IS NOT NULL")
-    row, gain = F.struct(*before.columns), F.col("count_after") - F.col("count_before")
+        keys = changes = materialize(changed_keys(before, after, key))
+        for name, state in (("old", before), ("new", after)):
+            rows = state.select(*map(escaped, key), F.struct("*").alias(name))
+            changes = changes.join(rows.join(keys, list(key), "left_semi"), list(key), "left")
+        return changes.select("change_kind", "old", "new")
+    row = F.struct(*map(escaped, before.columns))
+    gain = F.col("count_after") - F.col("count_before")
     return _repeated(changed_counts(before, after), F.abs(gain)).select(
         F.when(gain > 0, "insert").otherwise("delete").alias("change_kind"),
         F.when(gain < 0, row).alias("old"),
@@ -43,19 +54,18 @@ def changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:
 def summarize_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: `rows_before`, `rows_after`, `inserted`, `updated` and `deleted`.
 
-    With an empty key, rows are matched by content, and none counts as updated. Long texts cross
-    the shuffle as SHA-256 digests, so its size follows the number of rows and not their width.
+    With an empty key, rows are matched by content, and none counts as updated.
     """
-    before, after = (_condensed(state) for state in _aligned(before, after))
+    before, after = _aligned(before, after)
     if key:
         return _paired(before, after, key).selectExpr(
-            "count(old) AS rows_before",
-            "count(new) AS rows_after",
+            "count_if(change_kind IS DISTINCT FROM 'insert') AS rows_before",
+            "count_if(change_kind IS DISTINCT FROM 'delete') AS rows_after",
             "count_if(change_kind = 'insert') AS inserted",
             "count_if(change_kind = 'update') AS updated",
             "count_if(change_kind = 'delete') AS deleted",
         )
-    return _occurrences(before, after).selectExpr(
+    return _occurrences(_digests(before, []), _digests(after, [])).selectExpr(
         "coalesce(sum(count_before), 0) AS rows_before",
         "coalesce(sum(count_after), 0) AS rows_after",
         "coalesce(sum(greatest(count_after - count_before, 0)), 0) AS inserted",
@@ -103,16 +113,19 @@ def _aligned(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]
 def _paired(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old != new, "update")
-    return (
-        before.select(*key, F.struct("*").alias("old"))
-        .join(after.select(*key, F.struct("*").alias("new")), list(key), "full")
-        .select(kind.alias("change_kind"), old, new)
-    )
+    pairs = _digests(before, key, "old").join(_digests(after, key, "new"), list(key), "full")
+    return pairs.select(*map(escaped, key), kind.alias("change_kind"))
+
+
+def _digests(rows: DataFrame, key: Sequence[str], name: str = "digest") -> DataFrame:
+    values = [column for column in rows.schema if column.name not in key]
+    digest = F.struct(row_hash(values, 1).alias("high"), row_hash(values, 2).alias("low"))
+    return rows.select(*map(escaped, key), digest.alias(name))
 
 
 def _occurrences(before: DataFrame, after: DataFrame) -> DataFrame:
     both = before.withColumn("_after", F.lit(False)).union(after.withColumn("_after", F.lit(True)))
-    return both.groupBy(*before.columns).agg(
+    return both.groupBy(*map(escaped, before.columns)).agg(
         F.count_if(~F.col("_after")).alias("count_before"),
         F.count_if("_after").alias("count_after"),
     )
@@ -123,13 +136,3 @@ def _repeated(rows: DataFrame, times: Column) -> DataFrame:
     runs = rows.withColumn("_run", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_RUN_LENGTH))))
     copies = F.sequence(F.lit(1), F.least(times - F.col("_run"), F.lit(_RUN_LENGTH)))
     return runs.withColumn("_copy", F.explode(copies)).drop("_run", "_copy")
-
-
-def _condensed(rows: DataFrame) -> DataFrame:
-    texts = [column.name for column in rows.schema if isinstance(column.dataType, T.StringType)]
-    return rows.withColumns({name: _digest_if_long(F.col(name)) for name in texts})
-
-
-def _digest_if_long(text: Column) -> Column:
-    is_short = F.octet_length(text) < _DIGEST_BYTES
-    return F.when(is_short, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))

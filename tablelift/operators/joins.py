@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelift.functions.columns import escaped
+
 
 def key_join(
     rows: DataFrame,
@@ -28,18 +30,27 @@ def key_join(
 ) -> DataFrame:
     """Join on equally named columns. The columns of `rows` keep their place and type.
 
+    Keys of different types are compared in their common wider type, as in SQL.
+
     `how` is `inner`, `left`, `left_semi` or `left_anti`. With `nulls_match`, a null key part
     equals another null. Pass `hot_keys=False` when the key is unique in `rows`: nothing needs
     splitting then, and a grouped `other` is spared its second shuffle. A hot key in `other`
     can be split in an inner join only; for the other kinds, reduce `other` by key first.
     """
     aliases = {name: f"_other_{name}" for name in on}
-    left, right = [f"`{name}`" for name in on], [f"`{alias}`" for alias in aliases.values()]
-    conditions = [f"{a} {'<=>' if nulls_match else '='} {b}" for a, b in zip(left, right)]
+    left, right = [], []
+    for name, alias in aliases.items():
+        sides = F.col(escaped(name)), F.col(escaped(alias))
+        if rows.schema[name].dataType != other.schema[name].dataType:
+            wider = rows.select(sides[0]).union(other.select(sides[0])).schema[0].dataType
+            sides = [side.cast(wider) for side in sides]
+        left.append(sides[0])
+        right.append(sides[1])
+    conditions = [a.eqNullSafe(b) if nulls_match else a == b for a, b in zip(left, right)]
     if hot_keys:
-        conditions.insert(0, f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})")
-    other = cast_like(other, rows, on).toDF(*[aliases.get(name, name) for name in other.columns])
-    joined = rows.join(other, F.expr(" AND ".join(conditions)), how)
+        conditions.insert(0, F.xxhash64(*left) == F.xxhash64(*right))
+    other = other.toDF(*[aliases.get(name, name) for name in other.columns])
+    joined = rows.join(other, conditions, how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*aliases.values())
 
 
@@ -65,7 +76,7 @@ def cast_like(rows: DataFrame, model: DataFrame, names: Sequence[str]) -> DataFr
     """Give the named columns the types that they have in `model`."""
     types = {name: model.schema[name].dataType for name in names}
     casts = {
-        name: F.col(name).cast(data_type)
+        name: F.col(escaped(name)).cast(data_type)
         for name, data_type in types.items()
         if rows.schema[name].dataType != data_type
     }

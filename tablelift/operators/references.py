@@ -46,12 +46,12 @@ def resolve_refs(refs: DataFrame, registry: DataFrame, *, strict: bool = False)
 
     A missing reference has no candidates and a null id, or raises `DataError` when `strict`.
     """
-    meanings = registered(registry).select(*SYMBOLIC_NAME, "res_id").distinct()
+    meanings = registered(registry).select(*SYMBOLIC_NAME, "res_id")
     # Cut to the names that are asked for, so that only those go through the further shuffles.
     answers = (
         matching(meanings, refs, SYMBOLIC_NAME)
         .groupBy(*SYMBOLIC_NAME)
-        .agg(F.min("res_id").alias("res_id"), F.count("*").alias("candidates"))
+        .agg(F.min("res_id").alias("res_id"), F.count_distinct("res_id").alias("candidates"))
     )
     resolved = key_join(refs, answers, SYMBOLIC_NAME, "left").fillna({"candidates": 0})
     if strict:

@@ -8,19 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelift.database import Database
+from tablelift.functions.columns import comparable
 from tablelift.functions.literals import literal_rows
-from tablelift.operators.diff import both_states, changed_rows, row_key
+from tablelift.operators.diff import both_states, changed_keys, changed_rows, row_key
 from tablelift.operators.joins import key_join
 from tablelift.operators.mutations import union_all
 from tablelift.ownership import entries_of
 from tablelift.reports.overview import outline_columns
 from tablelift.schema import FIELD_MODEL, MODULES, VIEW_MODEL, table_of
+from tablelift.workspace import concurrently
 
 
 def change_log(before: Database, after: Database) -> DataFrame:
     """One row per inserted row, per deleted row and per changed value, with the row's outline."""
-    tables = {**before.tables, **after.tables}
-    return union_all(_table_log(table, *both_states(before, after, table)) for table in tables)
+
+    def log_of(table: str) -> DataFrame:
+        return _table_log(table, *both_states(before, after, table))
+
+    touched = [*after.replaced_since(before), *after.dropped_since(before)]
+    return union_all(concurrently(before.spark, log_of, touched or list(before.tables)[:1]))
 
 
 def object_outcomes(before: Database, after: Database, names: Iterable[str]) -> DataFrame:
@@ -40,8 +46,8 @@ def object_outcomes(before: Database, after: Database, names: Iterable[str]) ->
 def module_changes(before: Database, after: Database) -> DataFrame:
     """Per module: its version before and after, and how many of its fields and views differ."""
     changed = union_all(
-        changed_rows(before[table_of(model)], after[table_of(model)], ["id"]).select(
-            F.lit(model).alias("model"), F.coalesce("new.id", "old.id").alias("res_id")
+        changed_keys(before[table_of(model)], after[table_of(model)], ["id"]).select(
+            F.lit(model).alias("model"), F.col("id").alias("res_id")
         )
         for model in (FIELD_MODEL, VIEW_MODEL)
     )
@@ -69,9 +75,9 @@ def _table_log(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
         before = after = before.limit(0)
     key = row_key(before, after)
     changes = changed_rows(before, after, key)
-    names = changes.schema["new"].dataType.names
+    columns = changes.schema["new"].dataType
     kind, old, new = F.col("change_kind"), F.col("old"), F.col("new")
-    outline = outline_columns(table, names, F.coalesce(new, old).getField)
+    outline = outline_columns(table, columns.names, F.coalesce(new, old).getField)
 
     def entry(name: str | None, old_value: Column, new_value: Column, listed: Column) -> Column:
         values = {"column_name": F.lit(name), "old_value": old_value, "new_value": new_value}
@@ -79,10 +85,11 @@ def _table_log(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
         return F.when(listed, F.struct(*texts))
 
     removed, added = (F.when(kind == each, outline["value"]) for each in ("delete", "insert"))
-    entries = [entry(None, removed, added, kind != "update")] + [
-        entry(name, old[name], new[name], (kind == "update") & ~old[name].eqNullSafe(new[name]))
-        for name in names
-    ]
+    entries = [entry(None, removed, added, kind != "update")]
+    for column in columns:
+        values = old[column.name], new[column.name]
+        is_same = F.equal_null(*[comparable(value, column.dataType) for value in values])
+        entries.append(entry(column.name, *values, (kind == "update") & ~is_same))
     # As in the overview, nothing should rely on which ids the new rows got.
     row_id = F.when(kind != "insert", outline["row_id"]) if key else outline["row_id"]
     return changes.select(

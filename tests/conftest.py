@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tablelift import build_session
+from tablelift import build_session, workspace
 from tests.small_database import TABLES
 from tests.support import export
 
@@ -38,6 +38,20 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def written_tables(monkeypatch):
+    """Each intermediate result that the library writes during a test: its plan and row count."""
+    write, written = workspace.write_table, []
+
+    def recording(rows, folder):
+        table = write(rows, folder)
+        written.append((rows, table.count()))
+        return table
+
+    monkeypatch.setattr(workspace, "write_table", recording)
+    return written
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -66,6 +66,22 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_nodes(rows):
+    """All nodes of the optimized logical plan."""
+    nodes = [rows._jdf.queryExecution().optimizedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return nodes
+
+
+def join_inputs(rows, kind):
+    """The schema of each side of each join of one kind, with its nested fields."""
+    joins = [node for node in plan_nodes(rows) if node.nodeName() == "Join"]
+    wanted = [join for join in joins if join.joinType().toString() == kind]
+    sides = [side for join in wanted for side in (join.left(), join.right())]
+    return [side.schema().catalogString() for side in sides]
+
+
 def duckdb_over(folder):
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):

@@ -1,8 +1,15 @@
+import pyarrow as pa
+
+from tablelift import load_tables, migrate
 from tablelift.jobs.audits import table_checksums
+from tablelift.jobs.migration import migration_change_log, migration_rehearsal
 from tablelift.operators.checksums import same_content
 from tablelift.operators.diff import changed_counts, changed_rows, summarize_changes
+from tablelift.plans.post import blank_unported_views
+from tablelift.reports.changes import change_log, module_changes
+from tablelift.schema import GROUP_LINKS, SCHEMAS, UNITS
 from tests.small_database import TABLES
-from tests.support import bag, export, frame
+from tests.support import arrow_table, bag, export, frame, join_inputs
 
 COLUMNS = "id bigint, a string, b string"
 LONG = "x" * 100_000
@@ -55,3 +62,33 @@ def test_checksums_of_two_exports_differ_only_in_the_damaged_table(spark, small_
     folders = small_export, export(tmp_path, copy)
     sums = [set(table_checksums(spark, folder).collect()) for folder in folders]
     assert {row.table_name for row in sums[0] ^ sums[1]} == {"res_users"}
+
+
+def test_maps_are_equal_whatever_the_order_of_their_entries(spark):
+    columns = "id int, tags array<map<string, string>>"
+    before = frame(spark, columns, [(1, [[("a", "1"), ("b", "2")]]), (2, [[("a", None)], None])])
+    after = frame(spark, columns, [(1, [[("b", "2"), ("a", "1")]]), (2, [None, [("a", None)]])])
+    assert bag(changed_rows(before, after, ["id"]).select("new.id")) == bag([(2,)])
+    assert bag(summarize_changes(before, after, [])) == bag([(2, 2, 1, 0, 1)])
+
+
+def test_map_and_dotted_columns_pass_a_rehearsal_and_the_change_log(spark, tmp_path):
+    def widened(table):
+        rows = arrow_table(SCHEMAS[table], TABLES[table])
+        labels = pa.array([[("en", "x")]] * len(rows), pa.map_(pa.string(), pa.string()))
+        return rows.append_column("labels", labels).append_column("x.y", [["z"] * len(rows)])
+
+    source = export(tmp_path, {**TABLES, **{name: widened(name) for name in (UNITS, GROUP_LINKS)}})
+    counts = {row.table_name: row[3:6] for row in migration_rehearsal(spark, source).collect()}
+    assert (counts[UNITS], counts[GROUP_LINKS]) == ((0, 1, 0), (2, 0, 0))
+    logged = migration_change_log(spark, source).where(f"table_name = '{UNITS}'")
+    assert bag(logged.select("column_name", "new_value")) == bag([("name", "PCE")])
+
+
+def test_no_full_join_carries_view_bodies(spark, small_export, output, written_tables):
+    migrate(spark, small_export, output, [blank_unported_views])
+    before, after = load_tables(spark, small_export), load_tables(spark, output)
+    results = [change_log(before, after), module_changes(before, after)]
+    plans = [*results, *(rows for rows, _ in written_tables)]
+    carried = [columns for rows in plans for columns in join_inputs(rows, "FullOuter")]
+    assert carried and not any("arch_db" in columns for columns in carried)
