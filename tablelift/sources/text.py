@@ -21,6 +21,20 @@ NULL_MARK = "\\N"
 _CONTROL_ESCAPES = {"\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\v": "\\v"}
 _WELL_ESCAPED = r"\A(?:[^\\]++|\\[\\bfnrtv])*+\z"
 
+_DATE = r"[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}"
+_TIME = rf"{_DATE}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}}0*)?"
+_REAL = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN"
+# How the values of each type are spelt. A cast alone would also take a text that only begins so.
+_SPELLINGS = {
+    T.BooleanType: r"(?i:t|f|true|false)",
+    T.IntegralType: r"[+-]?[0-9]+",
+    T.FloatType: _REAL,
+    T.DoubleType: _REAL,
+    T.DateType: _DATE,
+    T.TimestampNTZType: _TIME,
+    T.TimestampType: rf"{_TIME}(Z|[+-][0-9]{{2}}(:[0-9]{{2}}){{0,2}})?",
+}
+
 
 def write_text(rows: DataFrame, path: str) -> None:
     """Write a table as text files in a new folder."""
@@ -28,7 +42,8 @@ def write_text(rows: DataFrame, path: str) -> None:
     escapes = {"\\": "\\\\", **_CONTROL_ESCAPES}
     fields = []
     for column in rows.schema:
-        text = F.col(column.name).cast("string")
+        # Unlike a plain cast, this one never writes a decimal with an exponent.
+        text = F.col(column.name).try_cast("string")
         if isinstance(column.dataType, T.StringType):
             text = replace_all(text, escapes)
         fields.append(F.coalesce(text, F.lit(NULL_MARK)))
@@ -78,7 +93,7 @@ def read_text(spark: SparkSession, path: str, schema: T.StructType) -> Screened:
 def _parsed(text: Column, data_type: T.DataType) -> Column:
     """The value that a field stands for, or null if it stands for none of that type."""
     if not isinstance(data_type, T.StringType):
-        return text.try_cast(data_type)
+        return F.when(_is_spelt_as(text, data_type), text.try_cast(data_type))
     # Splitting at escaped backslashes first keeps them from starting another escape.
     controls = {escape: character for character, escape in _CONTROL_ESCAPES.items()}
     stretches = F.transform(F.split(text, r"\\\\"), lambda part: replace_all(part, controls))
@@ -87,6 +102,16 @@ def _parsed(text: Column, data_type: T.DataType) -> Column:
     )
 
 
+def _is_spelt_as(text: Column, data_type: T.DataType) -> Column:
+    """Whether the whole text is a value that the type holds without rounding or dropping a part."""
+    if isinstance(data_type, T.DecimalType):
+        return text.rlike(rf"\A[+-]?[0-9]*(\.[0-9]{{0,{data_type.scale}}}0*)?\z")
+    for kind, spelling in _SPELLINGS.items():
+        if isinstance(data_type, kind):
+            return text.rlike(rf"\A({spelling})\z")
+    return text.try_cast(data_type).cast("string") == text
+
+
 def _require_scalars(schema: T.StructType) -> None:
     for column in schema:
         if not isinstance(column.dataType, T.AtomicType) or column.dataType == T.BinaryType():

@@ -43,6 +43,25 @@ def test_unfit_lines_go_to_the_quarantine_with_their_reason(spark, tmp_path, out
     assert bag(quarantine) == bag((k.decode(errors="replace"), v) for k, v in reasons.items())
 
 
+@pytest.mark.parametrize(
+    ("data_type", "fit", "unfit"),
+    [
+        ("date", "2020-01-01", ["2020-01-01 garbage", "2020", "2020-02-30"]),
+        ("timestamp_ntz", "2020-01-01 10:00:00", ["2020", "2020-01-01 10:00:00+05"]),
+        ("timestamp_ntz", "2020-01-01 10:00:00.1", ["2020-01-01 10:00:00.1234567"]),
+        ("decimal(18,6)", "1.23456700", ["1.23456789", "1e-7", "."]),
+        ("double", "-1.5E10", ["1.5d", "0x1p3"]),
+    ],
+)
+def test_a_value_is_set_aside_rather_than_altered(spark, tmp_path, data_type, fit, unfit):
+    (tmp_path / "values.txt").write_text("\n".join([fit, *unfit]))
+    schema = StructType.fromDDL(f"value {data_type}")
+    loaded, aside = read_text(spark, str(tmp_path / "values.txt"), schema)
+    assert loaded.count() == 1
+    reason = f"value is not a valid {data_type}"
+    assert bag(aside.select("line", "reason")) == bag((line, reason) for line in unfit)
+
+
 def test_nested_columns_are_refused(spark, output):
     with pytest.raises(SchemaError, match="tags"):
         write_text(frame(spark, "tags array<string>", []), output)
