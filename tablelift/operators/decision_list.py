@@ -24,7 +24,7 @@ def learn_rules(examples: DataFrame, label: str, cues: Sequence[Column]) -> Data
     The other cues count with the Wilson lower bound of their share, so that they overrule it only
     on good evidence. A last rule that always applies gives the commonest label overall.
     """
-    evidence = examples.select(_cue_values(cues), F.col(label).alias("label"))
+    evidence = examples.select(_cue_values([*cues, F.lit("")]), F.col(label).alias("label"))
     counts = evidence.groupBy("cue", "value", "label").count()
     rules = counts.groupBy("cue", "value").agg(
         F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"),
@@ -39,14 +39,19 @@ def learn_rules(examples: DataFrame, label: str, cues: Sequence[Column]) -> Data
 def predict(
     rows: DataFrame, rules: DataFrame, cues: Sequence[Column], key: Sequence[str]
 ) -> DataFrame:
-    """The `key` of each row and its `prediction`: the label of its most confident rule."""
+    """The `key` of each row and its `prediction`: the label of its most confident rule.
+
+    The rule that always applies is a single value, so the rows need not all meet at its key.
+    """
+    strength = F.struct("confidence", (-F.col("cue")).alias("precedence"), "label")
+    fallback = rules.where(F.col("cue") == len(cues)).agg(F.max(strength)).scalar()
     applicable = key_join(rows.select(*key, _cue_values(cues)), rules, ["cue", "value"], "left")
-    best = F.max_by("label", F.struct("confidence", -F.col("cue")))
-    return applicable.groupBy(*key).agg(best.alias("prediction"))
+    best = applicable.groupBy(*key).agg(F.max(strength).alias("_best"))
+    return best.select(*key, F.greatest("_best", fallback)["label"].alias("prediction"))
 
 
 def _cue_values(cues: Sequence[Column]) -> Column:
-    return F.posexplode(F.array(*cues, F.lit(""))).alias("cue", "value")
+    return F.posexplode(F.array(*cues)).alias("cue", "value")
 
 
 def _lower_bound(share: Column, support: Column) -> Column:

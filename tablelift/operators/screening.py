@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablelift.errors import DataError
 from tablelift.functions.literals import is_true, mapped
+from tablelift.workspace import new_folder, write_table
 
 _EXAMPLES_NAMED = 10
 
@@ -30,25 +31,27 @@ def screen(rows: DataFrame, reason: Column) -> Screened:
 
 
 def refuse(offenders: DataFrame, problem: str) -> None:
-    """Raise `DataError`, naming a few of the offending rows, if there are any.
+    """Raise `DataError`, naming the offending rows as `name_all` does, if there are any.
 
     This runs a job at once. An error expression inside a plan would be no safeguard, because the
     optimizer removes it when its column is not used.
     """
-    examples = some_rows(offenders)
-    if examples:
-        raise DataError(f"{problem}: {name_some(examples)}")
+    if named := name_all(offenders):
+        raise DataError(f"{problem}: {named}")
 
 
-def some_rows(rows: DataFrame) -> list[tuple]:
-    """Just enough rows for `name_some`."""
-    return [tuple(row) for row in rows.take(_EXAMPLES_NAMED + 1)]
+def name_all(offenders: DataFrame) -> str:
+    """List values or keys for an error message; empty if there are none.
 
-
-def name_some(examples: Sequence[tuple]) -> str:
-    """List the first few values or keys for an error message."""
-    named = [repr(row[0] if len(row) == 1 else row) for row in examples[:_EXAMPLES_NAMED]]
-    return ", ".join(sorted(named)) + (" and more" if len(examples) > _EXAMPLES_NAMED else "")
+    The message stays short: beyond the first few, it gives the path of a table that holds them all.
+    """
+    examples = offenders.take(_EXAMPLES_NAMED + 1)
+    named = (repr(row[0] if len(row) == 1 else tuple(row)) for row in examples[:_EXAMPLES_NAMED])
+    listing = ", ".join(sorted(named))
+    if len(examples) <= _EXAMPLES_NAMED:
+        return listing
+    folder = new_folder(offenders.sparkSession, "offenders")
+    return f"{listing} and more; all {write_table(offenders, folder).count()} are in {folder}"
 
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tablelift.database import Database
 from tablelift.errors import DataError
 from tablelift.functions.literals import literal_rows, mapped
-from tablelift.operators.joins import key_join, unmatched
+from tablelift.operators.joins import key_join, matching, unmatched
 from tablelift.operators.mutations import insert
 from tablelift.operators.references import LINK, registered
-from tablelift.operators.screening import name_some, some_rows
+from tablelift.operators.screening import name_all
 from tablelift.operators.upserts import update_else_insert
 from tablelift.ownership import entries_of
 from tablelift.plans.step import step
@@ -60,7 +60,7 @@ def configure_statements(database: Database) -> Database:
     setting, raises `DataError` before anything changes.
     """
     fields = wizard_fields(database)
-    lookups = [lambda: group_ids(database), lambda: _some_strays(database[DEFAULTS], fields)]
+    lookups = [lambda: group_ids(database), lambda: _name_strays(database[DEFAULTS], fields)]
     ids, strays = concurrently(database.spark, lambda lookup: lookup(), lookups)
     _check(unresolved=[tuple(group) for group in GROUPS if group not in ids], unknown_fields=strays)
 
@@ -108,18 +108,18 @@ def wizard_defaults(database: Database) -> DataFrame:
     return key_join(defaults, wizard_fields(database), ["field_id"])
 
 
-def _some_strays(defaults: DataFrame, fields: DataFrame) -> list[tuple]:
-    """A few of the wizard fields that have a default although they are not settings."""
-    strays = key_join(defaults.select("field_id"), fields.where("setting IS NULL"), ["field_id"])
-    return some_rows(strays.select("model", "name").distinct())
+def _name_strays(defaults: DataFrame, fields: DataFrame) -> str:
+    """The wizard fields that have a default although they are not settings."""
+    strays = matching(fields.where("setting IS NULL"), defaults, ["field_id"], hot_keys=False)
+    return name_all(strays.select("model", "name").distinct())
 
 
-def _check(unresolved: list[tuple], unknown_fields: list[tuple]) -> None:
+def _check(unresolved: list[tuple], unknown_fields: str) -> None:
     problems = []
     if unresolved:
-        problems.append(f"unresolved groups: {name_some(unresolved)}")
+        problems.append(f"unresolved groups: {', '.join(map(repr, unresolved))}")
     if unknown_fields:
-        problems.append(f"defaults on unknown wizard fields: {name_some(unknown_fields)}")
+        problems.append(f"defaults on unknown wizard fields: {unknown_fields}")
     if problems:
         raise DataError("; ".join(problems))
 

@@ -1,8 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablelift import Database, load_tables
 from tablelift.operators.joins import key_join
-from tests.support import bag, frame, physical_plan
+from tablelift.operators.mutations import update_matching
+from tablelift.plans.statements import configure_statements
+from tablelift.reports.views import load_order
+from tablelift.schema import DEFAULTS, VIEWS
+from tests.support import bag, frame, physical_plan, plan_nodes
 
 # Scaled down, so that a few thousand rows count as an oversized partition.
 SMALL_SKEW_LIMITS = {
@@ -39,3 +44,50 @@ def test_a_null_key_part_matches_only_on_request_and_only_in_its_place(spark, nu
     other = frame(spark, "b bigint, a bigint", [(None, 1), (1, 1)])
     found = key_join(rows, other, ["a", "b"], "left_semi", nulls_match=nulls_match)
     assert bag(found) == bag([(1, 1), (1, None)] if nulls_match else [(1, 1)])
+
+
+@pytest.mark.parametrize(
+    ("own_type", "other_type", "stray"), [("bigint", "double", 1.5), ("int", "bigint", 2**32 + 1)]
+)
+def test_keys_of_different_types_match_only_when_equal(spark, own_type, other_type, stray):
+    rows = frame(spark, f"id {own_type}, hit boolean", [(1, False), (2, False)])
+    keys = frame(spark, f"id {other_type}", [(stray,), (2,)])
+    updated = update_matching(rows, keys, ["id"], {"hit": True})
+    assert (updated.dtypes, bag(updated)) == (rows.dtypes, bag([(1, False), (2, True)]))
+
+
+def splits_a_hot_key(rows):
+    totals = rows.agg(F.max(F.hash("*")))
+    totals.collect()
+    return "skew=true" in physical_plan(totals)
+
+
+def test_the_children_of_one_view_are_split_in_the_load_order(spark, configure, written_tables):
+    configure(SMALL_SKEW_LIMITS)
+    parent = "xxhash64(if(id % 3 = 0, 0L, id DIV 2))"
+    views = spark.range(90_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS id", f"if(id = 0, NULL, {parent}) AS inherit_id"
+    )
+    assert load_order(Database({VIEWS: views})).where("status = 'ok'").count() == 90_000
+    assert any(splits_a_hot_key(rows) for rows, _ in written_tables)
+
+
+def test_the_defaults_of_one_field_never_meet_in_one_task(
+    spark, configure, small_export, monkeypatch
+):
+    configure(SMALL_SKEW_LIMITS)
+    defaults = spark.range(90_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS id", "if(id % 3 = 0, 101, id + 200) AS field_id", "'1' AS json_value"
+    )
+    database, probes = load_tables(spark, small_export).with_tables({DEFAULTS: defaults}), []
+    for action in ("isEmpty", "take"):
+
+        def recording(rows, *arguments, run=getattr(type(defaults), action)):
+            probes.append(rows)
+            return run(rows, *arguments)
+
+        monkeypatch.setattr(type(defaults), action, recording)
+    assert splits_a_hot_key(configure_statements(database)[DEFAULTS])
+    joins = [node for rows in probes for node in plan_nodes(rows) if node.nodeName() == "Join"]
+    assert [join.right().nodeName() for join in joins] == ["Aggregate"] * 2
+    assert all("Range" in join.right().toString() for join in joins)

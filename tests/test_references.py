@@ -6,7 +6,7 @@ from tablelift.operators.references import resolve_refs, screen_links
 from tablelift.plans.links import UNRESOLVED_REQUESTS, link_staged_groups
 from tablelift.schema import GROUP_LINKS, REGISTRY
 from tests.small_database import TABLES
-from tests.support import bag, frame, physical_plan
+from tests.support import bag, frame, physical_plan, plan_nodes
 
 
 def test_strict_resolution_names_missing_references(spark, small_export):
@@ -21,6 +21,20 @@ def test_strict_resolution_takes_the_lowest_of_several_ids(spark, small_export):
     assert bag(resolved) == bag([(*name, 10, 2)])
 
 
+def test_every_offender_can_be_found_from_the_error(spark, small_export):
+    names = [("m", "x", f"unknown{number}") for number in range(11)]
+    refs = frame(spark, "module string, model string, name string", names)
+    with pytest.raises(DataError, match="all 11 are in") as refusal:
+        resolve_refs(refs, load_tables(spark, small_export, REGISTRY)[REGISTRY], strict=True)
+    assert bag(spark.read.parquet(str(refusal.value).rpartition(" are in ")[2])) == bag(names)
+
+
+def test_resolution_cuts_the_registry_before_it_aggregates(spark, small_export):
+    nodes = plan_nodes(registry.resolve_refs(spark, small_export))
+    (cut,) = [node for node in nodes if node.simpleString(9).startswith("Join LeftSemi")]
+    assert "res_id" in cut.left().toString() and "Aggregate" not in cut.left().toString()
+
+
 def test_a_rejected_link_names_its_missing_end(spark):
     ends = frame(spark, "gid bigint, hid bigint", [(1, 2), (None, 2), (1, None), (None, None)])
     assert bag(screen_links(ends).rejected) == bag(
