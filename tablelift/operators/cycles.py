@@ -21,7 +21,7 @@ from tablelift.operators.reachability import (
     simple_links,
     transitive_closure,
 )
-from tablelift.workspace import materialize_with
+from tablelift.workspace import Passes, materialize_with
 
 
 def find_circles(links: DataFrame, *, paths_per_link: int = PATHS_PER_LINK) -> DataFrame:
@@ -83,13 +83,13 @@ def _least_in_reach(links: DataFrame, seed: int) -> DataFrame:
         .distinct()
         .selectExpr("explode(array(true, false)) AS forward", "node", "node AS label")
     )
-    changed = True
+    changed, passes = True, Passes(links.sparkSession)
     while changed:
         questions = neighbours.union(labels.select("forward", "node", "label"))
         answers = labels.selectExpr("forward", "node AS asked", "label")
         heard = key_join(questions, answers, ["forward", "asked"]).drop("asked")
         own = labels.selectExpr("forward", "node", "label", "label AS previous")
-        labels, changed = materialize_with(
+        labels, changed = passes.advance_with(
             own.unionByName(heard, allowMissingColumns=True)
             .groupBy("forward", "node")
             .agg(

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelift.functions.literals import literal_rows
-from tablelift.operators.joins import key_join
+from tablelift.operators.joins import key_join, matching
 from tablelift.operators.mutations import union_all
-from tablelift.workspace import materialize, materialize_with
+from tablelift.workspace import Passes, concurrently, materialize, materialize_with
 
 # Where doubling is only one way to an answer, a pass of it may combine this many paths per link.
 PATHS_PER_LINK = 64
@@ -34,10 +34,11 @@ class _Search:
     depth: int
     finished: bool = False
 
-    @classmethod
-    def of(cls, candidates: DataFrame, depth: int) -> _Search:
-        paths, longest = materialize_with(_fewest_hops(candidates), F.max("hops"))
-        return cls(paths, depth, finished=longest != depth)
+    def deepened(self, longer: Sequence[DataFrame], depth: int) -> _Search:
+        """Take in candidates for the shortest paths up to `depth`. Only new pairs are written."""
+        shortest = _fewest_hops(union_all([self.paths, *longer]))
+        new, longest = materialize_with(shortest.where(F.col("hops") > self.depth), F.max("hops"))
+        return _Search(self.paths.unionByName(new), depth, finished=longest != depth)
 
     @property
     def frontier(self) -> DataFrame:
@@ -46,7 +47,7 @@ class _Search:
     def doubled(self) -> _Search:
         """A shortest path of n to 2n hops is one of exactly n followed by one of at most n."""
         longer = _extend(self.frontier, self.paths).where("source <> target")
-        return self.of(self.paths.unionByName(longer), 2 * self.depth)
+        return self.deepened([longer], 2 * self.depth)
 
     def cost_of_doubling(self) -> float:
         """How many paths `doubled` would combine, from counts per node and without making them."""
@@ -64,7 +65,7 @@ def transitive_closure(links: DataFrame, *, work_limit: int | None = None) -> Da
     `work_limit`. If a pass would have to combine more paths than that, the result is None, never
     a part of the closure.
     """
-    search = _Search.of(_single_hops(simple_links(links)), depth=1)
+    search = _Search(materialize(_single_hops(simple_links(links))), depth=1)
     while not search.finished:
         if work_limit is not None and search.cost_of_doubling() > work_limit:
             return None
@@ -78,8 +79,67 @@ def paths_from(links: DataFrame, origins: DataFrame) -> DataFrame:
     The search is breadth first, so it never needs the whole closure. In a deep graph it goes on
     along shortcuts, whose length doubles with each pass for as long as they are cheap to make.
     """
+    return _search(links, origins.selectExpr("source", "source AS target"))
+
+
+def reached_from(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each `target` that any of the `origins` reaches, those included, in one search for all."""
+    return _search(links, origins.selectExpr("0L AS source", "source AS target")).select("target")
+
+
+def longest_paths(links: DataFrame) -> DataFrame:
+    """For each `source`, the `hops` of the longest path from it. The links must have no circle.
+
+    Each pass doubles the length of the open walks. One that has ended keeps only its length.
+    """
+    walks, passes, n_open = _single_hops(links), Passes(links.sparkSession), None
+    while n_open != 0:
+        onward = walks.selectExpr("source AS target", "target AS beyond", "hops AS more")
+        extended = key_join(walks.where("target IS NOT NULL"), onward, ["target"], "left")
+        extended = extended.selectExpr("source", "beyond", "hops + coalesce(more, 0)")
+        longest = walks.where("target IS NULL").union(extended).groupBy("source", "target")
+        walks, n_open = passes.advance_with(
+            longest.agg(F.max("hops").alias("hops")), F.count("target")
+        )
+    return walks.drop("target")
+
+
+def gained_paths(links: DataFrame, hub: int, new_targets: Sequence[int]) -> DataFrame:
+    """The pairs that become connected when links from `hub` to `new_targets` are added.
+
+    A new path leads to the hub, takes one new link and goes on along old ones. Searches from and
+    to these few nodes thus give the candidates: a node that reaches the hub but not a new target,
+    paired with one that the target reaches but the hub does not.
+    """
+    spark, links = links.sparkSession, materialize(simple_links(links))
+    ends = literal_rows(spark, [{"source": node} for node in {hub, *new_targets}], "source bigint")
+    ahead, behind = concurrently(spark, lambda way: paths_from(way, ends), [links, reverse(links)])
+    at_hub, new_target = F.col("source") == hub, F.explode(F.lit(sorted({hub, *new_targets})))
+    opened = ahead.where(~at_hub).join(ahead.where(at_hub), "target", "left_anti")
+    entering = behind.where(at_hub).select("target", new_target, F.col("hops") + 1)
+    entering = entering.toDF("source", "target", "hops")
+    entering = entering.join(reverse(behind), ["source", "target"], "left_anti")
+    candidates, (n_sources, n_targets) = materialize_with(
+        _fewest_hops(_extend(entering, opened).where("source <> target")),
+        F.approx_count_distinct("source"),
+        F.approx_count_distinct("target"),
+    )
+    if n_sources <= n_targets:
+        return _unconnected(candidates, links)
+    return reverse(_unconnected(reverse(candidates), reverse(links)))
+
+
+def _unconnected(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs without a path. Each source is searched from, but only towards some target."""
+    on_the_way = reached_from(reverse(links), pairs.selectExpr("target AS source").distinct())
+    useful = materialize(matching(links, on_the_way, ["target"]))
+    paths = paths_from(useful, matching(pairs.select("source").distinct(), useful, ["source"]))
+    return pairs.join(paths, ["source", "target"], "left_anti")
+
+
+def _search(links: DataFrame, starts: DataFrame) -> DataFrame:
     shortcuts = _Search(_single_hops(links), depth=1)
-    search = _Search(origins.selectExpr("source", "source AS target", "0 AS hops"), depth=0)
+    search = _Search(starts.withColumn("hops", F.lit(0)), depth=0)
     may_double = True
     while not search.finished:
         if may_double and search.depth >= _SHALLOW_DEPTH:
@@ -90,35 +150,10 @@ def paths_from(links: DataFrame, origins: DataFrame) -> DataFrame:
             frontier = found[-1].where(F.col("hops") == depth)
             found.append(_fewest_hops(_extend(frontier, shortcuts.paths)))
             depth += shortcuts.depth
-        search = _Search.of(union_all(found), depth)
+        search = search.deepened(found[1:], depth)
     return search.paths
 
 
-def gained_paths(links: DataFrame, hub: int, new_targets: Sequence[int]) -> DataFrame:
-    """The pairs that become connected when links from `hub` to `new_targets` are added.
-
-    A new path leads to the hub, takes one new link and goes on along old ones. So only what lies
-    behind the new targets, and whatever leads there or to the hub, is searched.
-    """
-    links = materialize(simple_links(links))
-    starts = literal_rows(
-        links.sparkSession, [{"source": node} for node in {hub, *new_targets}], "source bigint"
-    )
-    from_hub = F.col("source") == hub
-    # What the hub reaches already is no gain for anything that reaches the hub.
-    opened = materialize(
-        paths_from(links, starts)
-        .groupBy("target")
-        .agg((F.min("hops") + 1).alias("hops"), F.bool_or(from_hub).alias("reached_already"))
-        .where("NOT reached_already")
-        .select(F.lit(hub).cast("bigint").alias("source"), "target", "hops")
-    )
-    ends = opened.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    leading_there = reverse(paths_from(reverse(links), ends))
-    through_hub = _extend(leading_there.where(F.col("target") == hub), opened)
-    return through_hub.join(leading_there, ["source", "target"], "left_anti")
-
-
 def simple_links(links: DataFrame) -> DataFrame:
     """The links without repeats and self-links."""
     return links.where("source <> target").select("source", "target").distinct()

@@ -7,7 +7,12 @@ import pytest
 
 from tablelift.operators.cycles import find_circles
 from tablelift.operators.hierarchy import mark_ancestors, walk_up
-from tablelift.operators.reachability import gained_paths, paths_from, transitive_closure
+from tablelift.operators.reachability import (
+    gained_paths,
+    longest_paths,
+    paths_from,
+    transitive_closure,
+)
 from tests.support import bag, frame
 
 NODES = "id bigint, parent_id bigint, marked boolean"
@@ -118,3 +123,36 @@ def test_gained_paths_are_the_difference_of_two_closures(spark):
     expected = [(a, b, hops) for (a, b), hops in after.items() if a != b and (a, b) not in before]
     assert expected
     assert bag(gained_paths(frame(spark, LINKS, links), 100, new)) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("more_links", "gainers"),
+    [([], {1: 0}), ([(5, 1), (5, 3), (5, 1000), (6, 5), (7, 1)], {1: 0, 7: 1})],
+    ids=["lone hub", "with ancestors"],
+)
+def test_a_busy_new_target_costs_no_more_than_links_and_result(
+    spark, written_tables, more_links, gainers
+):
+    many = range(1000, 51_000)
+    links = [link for node in many for link in ((node, 2), (2, -node))] + more_links
+    behind_the_hub = [(2, 1), (3, 1), *((-node, 2) for node in many)]
+    expected = [(a, b, lead + hops) for a, lead in gainers.items() for b, hops in behind_the_hub]
+    assert bag(gained_paths(frame(spark, LINKS, links), 1, [2, 3])) == bag(expected)
+    assert sum(count for _, count in written_tables) < 3 * (len(links) + len(expected))
+
+
+def test_many_groups_can_gain_a_few_that_some_have_already(spark):
+    links = [(node, 1) for node in range(10, 60)] + [(2, 3), (10, 3), (11, 10)]
+    expected = [(1, 2, 1), (1, 3, 2), *((node, 2, 2) for node in range(10, 60))]
+    expected += [(node, 3, 3) for node in range(12, 60)]
+    assert bag(gained_paths(frame(spark, LINKS, links), 1, [2])) == bag(expected)
+
+
+def test_the_closure_writes_each_pair_once(spark, written_tables):
+    closure = transitive_closure(frame(spark, LINKS, [(n, n + 1) for n in range(40)]))
+    assert sum(count for _, count in written_tables) == closure.count() == 40 * 41 // 2
+
+
+def test_longest_paths_take_no_shortcut(spark):
+    links = [(n, n + step) for n in range(37) for step in (1, 2, 9) if n + step <= 37]
+    assert bag(longest_paths(frame(spark, LINKS, links))) == bag((n, 37 - n) for n in range(37))
