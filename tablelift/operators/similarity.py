@@ -14,11 +14,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelift.operators.joins import key_join, matching
+from tablelift.operators.joins import key_join, matching, unmatched
 from tablelift.operators.mutations import union_all
 from tablelift.workspace import materialize, materialize_with
 
 
+def closest_matches(
+    probes: DataFrame,
+    names: DataFrame,
+    text: str,
+    *,
+    within: Sequence[str] = (),
+    max_distance: int = 2,
+) -> DataFrame:
+    """One row of `near_matches` per probe that has any: the closest, and of those the first text.
+
+    Each distance is searched only for the probes that no smaller one has answered, since every
+    further edit multiplies both the candidates and the pairs.
+    """
+    found = []
+    for distance in range(min(1, max_distance), max_distance + 1):
+        if found:
+            answered = found[-1].select("probe.*")
+            probes, remaining = materialize_with(
+                unmatched(probes, answered, [*within, text]), F.count("*")
+            )
+            if not remaining:
+                break
+        near = near_matches(
+            probes, names, text, within=within, max_distance=distance, closest_only=True
+        )
+        found.append(materialize(_closest(near, text, "probe")))
+    return union_all(found)
+
+
 def near_matches(
     probes: DataFrame,
     names: DataFrame,
@@ -27,13 +56,15 @@ def near_matches(
     within: Sequence[str] = (),
     max_distance: int = 2,
     probes_per_block: int = 64,
+    closest_only: bool = False,
 ) -> DataFrame:
     """Pair each probe with the rows of `names` whose `text` is at most `max_distance` edits away.
 
     Both sides must agree in the `within` columns. Edits count Unicode code points. The result has
     the two rows as the structs `probe` and `match`, and their `distance`; a pair can occur once
     for each piece that it shares. Blocks with more than `probes_per_block` probes are cut again,
-    which bounds the comparisons per name and does not change which pairs are found.
+    which bounds the comparisons per name and does not change which pairs are found. With
+    `closest_only`, pairs that a closer one outdoes may be left out.
     """
     length = F.length(text)
     sizes = F.sequence(F.greatest(length - max_distance, F.lit(0)), length + max_distance)
@@ -41,6 +72,9 @@ def near_matches(
     names = _whole_texts(names, text, within, "match", length)
     probe, match = F.col("probe"), F.col("match")
     distance = F.levenshtein(probe[text], match[text], max_distance)
+    # Blocks are hashes, which could by chance bring two groups together.
+    for name in within:
+        distance = F.when(probe[name] == match[name], distance)
 
     found = []
     while True:
@@ -60,16 +94,21 @@ def near_matches(
         if not crowded_count:
             found.append(met)
             break
-        met = materialize(met.where("probe IS NULL OR distance >= 0"))
+        going_on = F.when(probe.isNull(), F.struct(*names.columns)).alias("going_on")
+        matched = F.when(probe.isNotNull(), match).alias("match")
+        met = met.where("probe IS NULL OR distance >= 0")
+        met = met.select(going_on, probe, matched, "distance")
+        met = materialize(_closest(met, text, "going_on", "probe") if closest_only else met)
         found.append(met)
-        names = met.where("probe IS NULL").drop("probe", "distance")
+        names = met.where("probe IS NULL").select("going_on.*")
         probes = materialize(matching(probes, names, ["block"]).distinct())
 
-    pairs = union_all(found).select(probe, match, "distance").where("distance >= 0")
-    # Blocks are hashes, which could by chance bring two groups together.
-    for name in within:
-        pairs = pairs.where(probe[name] == match[name])
-    return pairs
+    return union_all(met.select(probe, match, "distance") for met in found).where("distance >= 0")
+
+
+def _closest(pairs: DataFrame, text: str, *key: str) -> DataFrame:
+    best = F.min(F.struct("distance", F.col("match")[text].alias("text"), "match")).alias("best")
+    return pairs.groupBy(*key).agg(best).select(*key, "best.match", "best.distance")
 
 
 def _whole_texts(

@@ -13,7 +13,7 @@ from tablelift.operators.decision_list import learn_rules, predict
 from tablelift.operators.joins import key_join
 from tablelift.operators.mutations import union_all
 from tablelift.operators.references import SYMBOLIC_NAME, registered
-from tablelift.operators.similarity import near_matches
+from tablelift.operators.similarity import closest_matches
 from tablelift.ownership import entries_of, module_states
 from tablelift.schema import table_of
 from tablelift.workspace import materialize, materialize_with
@@ -64,12 +64,9 @@ def suggest_names(refs: DataFrame, registry: DataFrame, max_distance: int = 2) -
     names, missing = everything.dropna(), everything.where("res_id IS NULL").drop("res_id")
 
     group = ["module", "model"]
-    near = near_matches(missing, names, "name", within=group, max_distance=max_distance)
-    best = F.min(F.struct("distance", F.col("match.name").alias("suggestion"), "match.res_id"))
-    closest = near.groupBy("probe.module", "probe.model", "probe.name").agg(best.alias("best"))
-    return missing.join(closest, SYMBOLIC_NAME, "left").select(
-        *SYMBOLIC_NAME, "best.suggestion", "best.distance", "best.res_id"
-    )
+    closest = closest_matches(missing, names, "name", within=group, max_distance=max_distance)
+    answers = closest.selectExpr("probe.*", "match.name AS suggestion", "distance", "match.res_id")
+    return missing.join(answers, SYMBOLIC_NAME, "left")
 
 
 def guess_models(registry: DataFrame, hold_out: Column) -> ModelGuesses:
@@ -79,7 +76,7 @@ def guess_models(registry: DataFrame, hold_out: Column) -> ModelGuesses:
     show how far the predictions can be trusted.
     """
     is_example = F.col("model").isNotNull() & ~hold_out
-    rules = learn_rules(registry.where(is_example), "model", _naming_cues())
+    rules = materialize(learn_rules(registry.where(is_example), "model", _naming_cues()))
     guesses = predict(registry.where(~is_example), rules, _naming_cues(), key=["id", "model"])
     guesses, accuracy = materialize_with(
         guesses, F.avg((F.col("prediction") == F.col("model")).cast("double"))

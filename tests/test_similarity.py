@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tablelift.jobs.registry import suggest_missing_refs
-from tablelift.operators.similarity import near_matches
+from tablelift.operators.similarity import closest_matches, near_matches
 from tests.support import bag, duckdb_over, frame
 
 
@@ -45,6 +45,17 @@ def test_all_near_pairs_are_found_however_blocks_are_cut(spark, max_distance, pr
     assert bag(found.distinct()) == bag(expected)
 
 
+def test_serial_names_get_their_closest_without_all_near_pairs_being_written(spark, written_tables):
+    draw = random.Random(3)
+    names = [f"view_{number:04d}" for number in range(1000)]
+    probes = sorted({draw.choice(names)[:-1] + draw.choice(["x", "xy", "xyz"]) for _ in range(200)})
+    best = {probe: min((edit_distance(probe, name), name) for name in names) for probe in probes}
+    tables = (frame(spark, "name string", zip(texts)) for texts in (probes, names))
+    found = closest_matches(*tables, "name").select("probe.name", "distance", "match.name")
+    assert bag(found) == bag((probe, *pair) for probe, pair in best.items() if pair[0] <= 2)
+    assert max(count for _, count in written_tables) < 10 * len(names)
+
+
 def test_suggestions_are_the_closest_registered_names(spark, data_dir):
     folder = data_dir / "sf0.01"
     registered = defaultdict(dict)
