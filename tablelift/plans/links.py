@@ -49,4 +49,5 @@ def link_staged_groups(*, strict: bool = False) -> Step:
         changes=[GROUP_LINKS],
         reads=[REGISTRY, STAGED_RECORDS],
         creates=[UNRESOLVED_REQUESTS],
+        parameters={"strict": strict},
     )

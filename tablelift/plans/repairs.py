@@ -46,7 +46,8 @@ def rename_models(renames: Mapping[str, str], tables: Sequence[str] = (*MODEL_CO
             database = database.with_tables({table: update(database[table], new_names)})
         return database
 
-    return Step("rename_models", apply, changes=tables)
+    parameters = {"renames": renames, "tables": set(tables)}
+    return Step("rename_models", apply, changes=tables, parameters=parameters)
 
 
 @step(changes=[FIELDS, DEFAULTS, REGISTRY])
@@ -79,8 +80,13 @@ def purge_orphan_entries(models: Sequence[str]) -> Step:
         alive = key_join(entries_of(database, *models), records, ["model", "res_id"], "left_semi")
         return database.with_tables({REGISTRY: with_entries(database, models, alive)})
 
-    tables = [table_of(model) for model in models]
-    return Step("purge_orphan_entries", apply, changes=[REGISTRY], reads=tables)
+    return Step(
+        "purge_orphan_entries",
+        apply,
+        changes=[REGISTRY],
+        reads=[table_of(model) for model in models],
+        parameters={"models": set(models)},
+    )
 
 
 @step(changes=[DEFAULTS], reads=[FIELDS, USERS])

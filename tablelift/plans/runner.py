@@ -24,8 +24,8 @@ class Target(Protocol):
     def state(self) -> Database:
         """The last committed state."""
 
-    def committed_steps(self) -> list[str]:
-        """The names of the steps that this or an earlier run has committed, in order."""
+    def committed_steps(self) -> list[tuple[str, str]]:
+        """The name and fingerprint of each step that this or an earlier run has committed."""
 
     def commit(self, step: Step, changed: Database) -> None:
         """Make all of a step's changes permanent, or none."""
@@ -38,10 +38,15 @@ def run_steps(target: Target, steps: Sequence[Step]) -> Database:
     """Apply the steps that `target` has not committed yet, and return the final state.
 
     The first step that fails raises `StepFailed`. Running the same steps again goes on from there.
+    Other steps, or other parameters for a committed one, raise `CommitError`.
     """
     done = target.committed_steps()
-    if done != [step.name for step in steps[: len(done)]]:
-        raise CommitError(f"other steps have been committed here already: {', '.join(done)}")
+    names = [name for name, _ in done]
+    if names != [step.name for step in steps[: len(done)]]:
+        raise CommitError(f"other steps have been committed here already: {', '.join(names)}")
+    for step, (_, fingerprint) in zip(steps, done):
+        if step.fingerprint != fingerprint:
+            raise CommitError(f"step {step.name!r} has been committed here with other parameters")
     for position, step in enumerate(steps[len(done) :], len(done)):
         log.info("step %d of %d: %s", position + 1, len(steps), step.name)
         try:
@@ -69,15 +74,16 @@ class SnapshotTarget:
     def state(self) -> Database:
         return self._latest.database
 
-    def committed_steps(self) -> list[str]:
-        return self.store.labels()[1:] if self._latest.number else []
+    def committed_steps(self) -> list[tuple[str, str]]:
+        commits = self.store.history()[1:] if self._latest.number else []
+        return [(label, notes.get("fingerprint")) for label, notes in commits]
 
     def commit(self, step: Step, changed: Database) -> None:
         staged = self.store.stage(self._latest, changed, step.name)
         entries = journal.committed_entries(
             staged.number, step, self.state, staged.database, counted=self._count_changes
         )
-        self._latest = self.store.commit(staged, journal=entries)
+        self._latest = self.store.commit(staged, journal=entries, fingerprint=step.fingerprint)
 
     def record_failure(self, unfinished: Sequence[Step], error: Exception) -> None:
         journal.record_failure(self.store, self._latest, unfinished, error)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Callable, Iterable, Mapping, Sequence, Set
+from dataclasses import dataclass, field
 from typing import Any
 
 from tablelift.database import Database, sources_of
@@ -16,6 +17,9 @@ class Step:
 
     `changes` and `reads` name the tables that must exist. `creates` and `drops` name those that it
     adds or removes, which may or may not. A run opens and checks just these, before it writes.
+
+    `parameters` holds the plain values that `apply` depends on. A run is resumed only by steps of
+    the same names and parameters as those that it has committed.
     """
 
     name: str
@@ -24,9 +28,21 @@ class Step:
     reads: Sequence[str] = ()
     creates: Sequence[str] = ()
     drops: Sequence[str] = ()
+    parameters: Mapping[str, Any] = field(default_factory=dict)
 
     def __call__(self, database: Database) -> Database:
-        return self.apply(database)
+        after = self.apply(database)
+        undeclared = set(after.replaced_since(database)).difference(self.changes, self.creates)
+        undeclared |= set(after.dropped_since(database)).difference(self.drops)
+        if undeclared:
+            tables = ", ".join(sorted(undeclared))
+            raise SchemaError(f"a step must declare the tables it changes or drops: {tables}")
+        return after
+
+    @property
+    def fingerprint(self) -> str:
+        """A digest of the parameters that does not depend on the order within mappings and sets."""
+        return hashlib.sha256(_canonical(self.parameters).encode()).hexdigest()
 
 
 def step(**tables: Sequence[str]) -> Callable[[Callable[[Database], Database]], Step]:
@@ -50,7 +66,8 @@ def sql_step(
         return database.with_tables(results)
 
     reads = _in_order(sorted(sources_of(query)) for query in queries.values())
-    return Step(name, apply, changes=list(queries), reads=reads)
+    given = {"queries": queries, "parameters": parameters or {}}
+    return Step(name, apply, changes=list(queries), reads=reads, parameters=given)
 
 
 def combine(name: str, *steps: Step) -> Step:
@@ -68,6 +85,7 @@ def combine(name: str, *steps: Step) -> Step:
         reads=_in_order(part.reads for part in steps),
         creates=_in_order(part.creates for part in steps),
         drops=_in_order(part.drops for part in steps),
+        parameters={"steps": [(part.name, part.parameters) for part in steps]},
     )
 
 
@@ -85,5 +103,14 @@ def optional_tables(steps: Iterable[Step]) -> list[str]:
     return _in_order([*each.creates, *each.drops] for each in steps)
 
 
+def _canonical(value: Any) -> str:
+    if isinstance(value, (Mapping, Set)):
+        members = value.items() if isinstance(value, Mapping) else value
+        return "{" + ", ".join(sorted(map(_canonical, members))) + "}"
+    if isinstance(value, (list, tuple)):
+        return "[" + ", ".join(map(_canonical, value)) + "]"
+    return repr(value)
+
+
 def _in_order(groups: Iterable[Sequence[str]]) -> list[str]:
     return list(dict.fromkeys(name for group in groups for name in group))

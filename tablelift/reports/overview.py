@@ -37,8 +37,16 @@ OUTLINES = {
 
 _TYPES = Outline(row_id="bigint", ref_id="bigint", name="string", value="string")
 
+# The values that are neither ids nor text: their type, and the columns that can hold them.
+_TYPED_VALUES = {
+    "flag": ("boolean", "active", "noupdate"),
+    "write_date": ("timestamp_ntz", "write_date"),
+    "factor": ("decimal(18,6)", "factor"),
+    "validity_start": ("date", "validity_start"),
+}
+
 # The tables in which the built-in steps number new rows.
-_NUMBERED_TABLES = (schema.MODULES, schema.DEFAULTS)
+NUMBERED_TABLES = (schema.MODULES, schema.DEFAULTS)
 
 
 def overview(
@@ -52,13 +60,26 @@ def overview(
     parts = []
     for table in tables:
         columns = outline_columns(table, state[table].columns, F.col)
-        if origin is not None and table in _NUMBERED_TABLES:
+        if origin is not None and table in NUMBERED_TABLES:
             columns["row_id"] = original_id(origin[table])
         named = [column.alias(name) for name, column in columns.items()]
         parts.append(state[table].select(F.lit(table).alias("table_name"), *named))
     return union_all(parts)
 
 
+def typed_overview(state: Database) -> DataFrame:
+    """The overview of all tables with their flags, times, factors and dates, to see types survive."""
+    parts = []
+    for table, rows in state.tables.items():
+        columns = outline_columns(table, rows.columns, F.col)
+        for name, (data_type, *sources) in _TYPED_VALUES.items():
+            held = (F.col(source) for source in sources if source in rows.columns)
+            columns[name] = next(held, F.lit(None)).cast(data_type)
+        named = [column.alias(name) for name, column in columns.items()]
+        parts.append(rows.select(F.lit(table).alias("table_name"), *named))
+    return union_all(parts)
+
+
 def links_and_defaults(state: Database, origin: Database | None = None) -> DataFrame:
     """The overview of the two tables that the statement step changes."""
     rows = overview(state, origin, [schema.GROUP_LINKS, schema.DEFAULTS])

@@ -72,7 +72,12 @@ class SnapshotStore:
 
     def labels(self) -> list[str]:
         """The label of each snapshot, oldest first."""
-        return [self._commit(number)["label"] for number in range(len(self.commit_files()))]
+        return [label for label, _ in self.history()]
+
+    def history(self) -> list[tuple[str, dict[str, Any]]]:
+        """The label and notes of each snapshot, oldest first."""
+        commits = map(self._commit, range(len(self.commit_files())))
+        return [(commit["label"], commit["notes"]) for commit in commits]
 
     def read(self, number: int | None = None, names: Iterable[str] | None = ()) -> Snapshot:
         """A snapshot by number, or the latest.
@@ -112,6 +117,12 @@ class SnapshotStore:
         database = origin.database.with_tables(_read_all(self.spark, empty))
         return self.commit(Snapshot(0, origin.label, database, {**origin.stored, **empty}))
 
+    def create(self, database: Database, label: str) -> Snapshot:
+        """Write all tables as snapshot 0. A folder that holds snapshots or an export is refused."""
+        if exported_tables(self.folder):
+            raise CommitError(f"{self.folder.uri} holds an export already")
+        return self.publish(Snapshot(-1, label, Database({}), {}), database, label)
+
     def publish(self, base: Snapshot, database: Database, label: str) -> Snapshot:
         """Write what `database` changes in `base`, and commit it as the next snapshot."""
         return self.commit(self.stage(base, database, label))
