@@ -1,9 +1,10 @@
 """Keeping a migrated copy of the defaults current until the cutover.
 
 Rewriting the whole table for every batch would cost as much for ten edits as for ten million. So
-a batch writes only the deciding edit of each of its keys. Parts of similar size are merged key by
-key as they pile up, and `current_defaults` decides among the few parts that are left. An `unset`
-stays in the table as a marker, because an older `set` may still arrive at any time.
+a batch writes only the deciding edit of each of its keys, to `DEFAULT_EDITS`. Parts of similar size
+are merged key by key as they pile up, and the database view `MERGED_DEFAULTS` decides among the few
+parts that are left. An `unset` stays as a marker, because an older `set` may still arrive at any
+time. At the cutover, `publish_defaults` turns all this into the table of defaults itself.
 """
 
 from __future__ import annotations
@@ -12,13 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablelift.plans.defaults import DEFAULT_KEY, REJECTED_EDITS, SET, last_edits, screen_edits
+from tablelift.plans.defaults import (
+    DEFAULT_KEY,
+    REJECTED_EDITS,
+    SET,
+    apply_edits,
+    last_edits,
+    screen_edits,
+)
 from tablelift.schema import DEFAULT_CHANGES, DEFAULTS, SCHEMAS
 from tablelift.sources.snapshots import Append, Snapshot, SnapshotStore, load_tables, open_input
 from tablelift.streaming.feed import BatchCommitter, Feed
 
+DEFAULT_EDITS = "default_edits"
 MERGED_DEFAULTS = "merged_defaults"
 
+_MERGED_DEFAULTS_QUERY = """
+SELECT field_id, user_id, last.json_value, last.change_id
+FROM (
+    SELECT field_id, user_id,
+           max_by(struct(change_kind, json_value, change_id), struct(changed_at, change_id)) AS last
+    FROM {default_edits}
+    GROUP BY field_id, user_id
+)
+WHERE last.change_kind = 'set'
+"""
+
 
 def merge_defaults(spark: SparkSession, source: str, edits: Feed, output: str) -> StreamingQuery:
     """Start, or restart, merging arriving edits into a copy of the defaults in `source`.
@@ -30,13 +50,14 @@ def merge_defaults(spark: SparkSession, source: str, edits: Feed, output: str) -
     store = SnapshotStore(spark, output)
     latest = store.start(origin, {REJECTED_EDITS: screen_edits(stream).rejected.schema})
     if not latest.number:
-        exported = {MERGED_DEFAULTS: _as_edits(origin.database[DEFAULTS])}
-        latest = store.publish(latest, latest.database.with_tables(exported), "exported defaults")
+        state = latest.database.with_tables({DEFAULT_EDITS: _as_edits(origin.database[DEFAULTS])})
+        state = state.with_views({MERGED_DEFAULTS: _MERGED_DEFAULTS_QUERY})
+        latest = store.publish(latest, state, "exported defaults")
 
     def stage(base: Snapshot, batch: DataFrame, label: str) -> Snapshot:
         accepted, rejected = screen_edits(batch)
         appends = {
-            MERGED_DEFAULTS: Append(last_edits(accepted), compact=last_edits),
+            DEFAULT_EDITS: Append(last_edits(accepted), compact=last_edits),
             REJECTED_EDITS: Append(rejected),
         }
         return store.stage(base, base.database, label, appends)
@@ -47,9 +68,23 @@ def merge_defaults(spark: SparkSession, source: str, edits: Feed, output: str) -
 
 def current_defaults(spark: SparkSession, output: str) -> DataFrame:
     """The defaults as of the last batch, each with the `change_id` that decided it, if any."""
-    decided = last_edits(load_tables(spark, output, MERGED_DEFAULTS)[MERGED_DEFAULTS])
-    remaining = decided.where(F.col("change_kind") == SET)
-    return remaining.select(*DEFAULT_KEY, "json_value", "change_id")
+    return load_tables(spark, output, MERGED_DEFAULTS)[MERGED_DEFAULTS]
+
+
+def publish_defaults(spark: SparkSession, output: str) -> DataFrame:
+    """Commit the merged defaults as the table of defaults, with all its columns, and return it.
+
+    Stop the stream first. It can be started again afterwards, and its result published once more.
+    """
+    store = SnapshotStore(spark, output)
+    latest = store.read()
+    stored = latest.database[DEFAULTS].where("field_id IS NOT NULL")
+    first_rows = stored.groupBy(*DEFAULT_KEY).agg(F.min_by(F.struct("*"), "id").alias("row"))
+    edits = latest.database[DEFAULT_EDITS].where("change_id IS NOT NULL")
+    state = latest.database.with_tables({DEFAULTS: apply_edits(first_rows.select("row.*"), edits)})
+    # The notes say which batch was the last, which a restart still has to know.
+    published = store.commit(store.stage(latest, state, "published defaults"), **latest.notes)
+    return published.database[DEFAULTS]
 
 
 def _as_edits(defaults: DataFrame) -> DataFrame:
