@@ -10,8 +10,10 @@ import os
 import pkgutil
 import warnings
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelift.errors import DataError, MigrationError, RunIncomplete
 from tablelift.jobs.catalog import JOBS
@@ -21,6 +23,7 @@ from tablelift.plans.journal import read_journal
 from tablelift.plans.migration import migration_steps
 from tablelift.plans.post import POST_STEPS
 from tablelift.plans.pre import PRE_STEPS
+from tablelift.plans.releases import Release
 from tablelift.plans.runner import SnapshotTarget, migrate, open_for_steps, run_steps
 from tablelift.plans.step import Step
 from tablelift.reports.readiness import may_start, preflight
@@ -29,19 +32,19 @@ from tablelift.sources.connection import ENGINES, POSTGRESQL, Connection
 from tablelift.sources.export import write_export
 from tablelift.sources.jdbc import RelationalDatabase
 from tablelift.sources.snapshots import SnapshotStore
-from tablelift.streaming.defaults import merge_defaults
+from tablelift.streaming.defaults import merge_defaults, publish_defaults
 from tablelift.streaming.feed import Feed
 from tablelift.streaming.links import link_groups
 from tablelift.streaming.views import blank_views
 from tablelift.streaming.volume import count_edits
-from tablelift.workspace import scratch_folder, write_table
+from tablelift.workspace import materialize_with, scratch_folder, write_table
 
 log = logging.getLogger("tablelift")
 
 # An option would show the password in process lists and shell histories.
 PASSWORD_VARIABLE = "PGPASSWORD"
 
-_ROWS_SHOWN = 100
+_PREVIEW_ROWS = 100
 _STREAMS_WITH_INPUT = {
     "merge-defaults": merge_defaults,
     "link-groups": link_groups,
@@ -69,7 +72,7 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     migrate(spark, options.input, options.output, steps, count_changes=options.count_changes)
 
 
-def _migrate_database(spark: SparkSession, options: argparse.Namespace) -> None:
+def _server(spark: SparkSession, options: argparse.Namespace) -> RelationalDatabase:
     connection = Connection(
         options.database,
         options.user,
@@ -79,7 +82,15 @@ def _migrate_database(spark: SparkSession, options: argparse.Namespace) -> None:
         ENGINES[options.engine],
         options.connections,
     )
-    server = RelationalDatabase(spark, connection)
+    return RelationalDatabase(spark, connection)
+
+
+def _export_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    relational.export_database(_server(spark, options), options.output)
+
+
+def _migrate_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    server = _server(spark, options)
     if options.in_place:
         relational.migrate_in_place(server, _steps(options), options.run_name or options.phase)
         return
@@ -121,16 +132,21 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job, parameters = JOBS[options.name], dict(options.parameters)
     if options.output:
         parameters["output"] = options.output
-    unknown = sorted(parameters.keys() - inspect.signature(job).parameters.keys())
+    _, _, *taken = inspect.signature(job).parameters.values()
+    unknown = sorted(parameters.keys() - {each.name for each in taken})
     if unknown:
         raise MigrationError(f"{options.name} takes no {', '.join(unknown)}")
+    required = {each.name for each in taken if each.default is each.empty}
+    missing = sorted(required.union(getattr(job, "example_defaults", ())) - parameters.keys())
+    if missing:
+        raise MigrationError(f"{options.name} needs --set for {', '.join(missing)}")
     with warnings.catch_warnings():
         warnings.simplefilter("error", RunIncomplete)
         result = job(spark, options.input, **parameters)
     if options.result:
         write_table(result, options.result)
     else:
-        _show(result)
+        result.show(_PREVIEW_ROWS, truncate=False)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -142,6 +158,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _publish_defaults(spark: SparkSession, options: argparse.Namespace) -> None:
+    publish_defaults(spark, options.output)
+
+
 def _steps(options: argparse.Namespace) -> Sequence[Step]:
     if options.phase == "migration":
         return migration_steps(options.versions)
@@ -150,11 +170,18 @@ def _steps(options: argparse.Namespace) -> Sequence[Step]:
     return PRE_STEPS if options.phase == "pre" else POST_STEPS
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=80)
+def _show(report: DataFrame) -> None:
+    """Print a report whole. It has one row per step, table or kind of finding."""
+    report, n_rows = materialize_with(report.coalesce(1), F.count("*"))
+    report.show(n_rows, truncate=False)
 
 
-def _version(text: str) -> str | Step:
+def _version(text: str) -> str | Release | Step:
+    if text.endswith(".json"):
+        try:
+            return Release.of(json.loads(Path(text).read_text()))
+        except (OSError, ValueError, MigrationError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
     if ":" not in text:
         return text
     try:
@@ -202,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
         "--versions",
         type=_version,
         nargs="+",
-        help="in order: names such as 11.0 for staged views, or steps as package.module:name",
+        help="in order: names such as 11.0, releases as FILE.json, or steps as package.module:name",
     )
     add("migrate", _migrate, "run or resume the whole migration", source, output, versions, counts)
     add("pre", _migrate, "prepare for the upgrade", source, output, counts, phase="pre")
@@ -214,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     export = add("export", _export, "copy a snapshot to an export of its own", source, output)
     export.add_argument("--snapshot", type=int, help="its number; by default the latest")
 
+    _add_connection_options(add("export-database", _export_database, "export through JDBC", output))
     _add_database_options(add("database", _migrate_database, "migrate through JDBC", versions))
     _add_job_options(add("job", _job, "run one of the ready-made jobs", source))
 
@@ -221,13 +249,14 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     feed.add_argument("--poll-every", help="such as '1 minute'; by default, catch up and end")
     add("merge-defaults", _stream, "merge arriving edits into the defaults", source, feed, output)
+    add("publish-defaults", _publish_defaults, "make the merged edits the defaults", output)
     add("link-groups", _stream, "add group links as requests arrive", source, feed, output)
     add("blank-views", _stream, "migrate views as they arrive", source, feed, output)
     add("count-edits", _stream, "count arriving edits per hour", feed, output)
     return parser
 
 
-def _add_database_options(command: argparse.ArgumentParser) -> None:
+def _add_connection_options(command: argparse.ArgumentParser) -> None:
     command.epilog = f"A password is taken from the environment variable {PASSWORD_VARIABLE}."
     command.add_argument("--database", type=_text, required=True)
     command.add_argument("--user", type=_text, required=True)
@@ -235,6 +264,10 @@ def _add_database_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--port", type=int)
     command.add_argument("--engine", choices=ENGINES, default=POSTGRESQL.name)
     command.add_argument("--connections", type=int, default=Connection.max_connections)
+
+
+def _add_database_options(command: argparse.ArgumentParser) -> None:
+    _add_connection_options(command)
     command.add_argument("--phase", choices=["pre", "post", "migration"], default="migration")
     command.add_argument("--staging-prefix", type=_text, default=relational.STAGING_PREFIX)
     command.add_argument("--in-place", action="store_true", help="change the tables themselves")

@@ -12,10 +12,23 @@ from tablelift.jobs import (
     repairs,
     steps,
     transfers,
+    upgrades,
     views,
 )
 
-_MODULES = (migration, steps, audits, registry, defaults, views, groups, repairs, orders, transfers)
+_MODULES = (
+    migration,
+    steps,
+    upgrades,
+    audits,
+    registry,
+    defaults,
+    views,
+    groups,
+    repairs,
+    orders,
+    transfers,
+)
 
 JOBS = {
     name: job

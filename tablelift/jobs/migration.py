@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelift.jobs.running import commit
+from tablelift.jobs.running import commit, example_defaults
 from tablelift.operators.diff import change_summary
 from tablelift.operators.mutations import union_all
 from tablelift.plans import post
 from tablelift.plans.journal import read_journal
 from tablelift.plans.migration import migration_steps
 from tablelift.plans.pre import PRE_STEPS
-from tablelift.plans.releases import Release, upgrade_modules
+from tablelift.plans.releases import Release
 from tablelift.plans.shipped_views import VIEW_PATCHES
 from tablelift.plans.step import Step, combine
 from tablelift.reports.changes import change_log, module_changes
@@ -27,7 +28,7 @@ VERSIONS = ("10.0", "11.0", "12.0")
 NEXT_RELEASE = Release(
     "12.0",
     renamed_fields={"caption": "title", "sort_rank": "sequence"},
-    renamed_types={"float": "decimal"},
+    renamed_types={"text": "char"},
     renamed_tags={"tree": "list"},
 )
 
@@ -60,9 +61,12 @@ def post_migration(spark: SparkSession, source: str, output: str | None = None)
 def migrate_through_versions(
     spark: SparkSession, source: str, output: str | None = None, versions: Sequence[str] = VERSIONS
 ) -> DataFrame:
-    """Migrate through one or more versions; list each view's body and who patched it last."""
+    """Migrate through the given versions; list each view's body and who patched it last."""
     state = commit(spark, source, migration_steps(versions), output).state
-    return state[VIEWS].select("id", "arch_db").join(state[VIEW_PATCHES], "id", "left")
+    bodies = state[VIEWS].select("id", "arch_db")
+    if VIEW_PATCHES not in state:
+        return bodies.withColumn("patched_by", F.lit(None).cast("string"))
+    return bodies.join(state[VIEW_PATCHES], "id", "left")
 
 
 def migration_step_log(
@@ -92,12 +96,17 @@ def migration_change_log(
     return change_log(run.origin, run.state)
 
 
+@example_defaults("release")
 def upgrade_all_modules(
-    spark: SparkSession, source: str, output: str | None = None, release: Release = NEXT_RELEASE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    release: Release | Mapping[str, Any] = NEXT_RELEASE,
 ) -> DataFrame:
-    """Bring all installed modules to a release, and show per module what that changed."""
-    run = commit(spark, source, [upgrade_modules(release)], output)
-    return module_changes(run.origin, run.state)
+    """Migrate with a release between the pre and post steps; show per module what it changed."""
+    store = commit(spark, source, migration_steps([Release.of(release)]), output).store
+    before, after = (store.read(len(PRE_STEPS) + offset).database for offset in (0, 1))
+    return module_changes(before, after)
 
 
 def snapshot_publish(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelift.jobs.running import example_defaults
 from tablelift.operators import ids, mutations, references
 from tablelift.operators.joins import unmatched
 from tablelift.operators.references import SYMBOLIC_NAME
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 LOOKUP_MODULES = ("account", "partner_statement", "d'orvan_tools", "x' OR '1'='1")
 
 
+@example_defaults("modules")
 def registry_lookup(
     spark: SparkSession,
     source: str,
@@ -64,6 +66,7 @@ def assign_ids(spark: SparkSession, source: str) -> DataFrame:
     return ids.assign_ids(new, ids.highest_id(database[REGISTRY]), key)
 
 
+@example_defaults("modules", "into")
 def move_entries(
     spark: SparkSession,
     source: str,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelift.database import with_sources
-from tablelift.jobs.running import commit, preview
+from tablelift.jobs.running import commit, example_defaults, preview
 from tablelift.operators.diff import changed_counts
 from tablelift.operators.mutations import union_all
 from tablelift.plans import repairs
@@ -50,6 +50,7 @@ DATABASE_VIEWS = {
 }
 
 
+@example_defaults("renames")
 def rename_models(
     spark: SparkSession,
     source: str,
@@ -65,6 +66,7 @@ def rename_models(
     return union_all(parts)
 
 
+@example_defaults("renames")
 def keyless_table_diff(
     spark: SparkSession, source: str, renames: Mapping[str, str] = MODEL_RENAMES
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,18 @@ from tablelift.workspace import new_folder, write_table
 
 log = logging.getLogger(__name__)
 
+Job = Callable[..., DataFrame]
+
+
+def example_defaults(*parameters: str) -> Callable[[Job], Job]:
+    """Mark parameters whose defaults only show the job at work. The command line requires them."""
+
+    def mark(job: Job) -> Job:
+        job.example_defaults = parameters
+        return job
+
+    return mark
+
 
 def preview(spark: SparkSession, source: str, step: Step) -> Database:
     """The state that a step would commit, left to the caller to use or write."""

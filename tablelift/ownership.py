@@ -34,19 +34,24 @@ def with_entries(database: Database, models: Sequence[str], entries: DataFrame)
     return delete(database[REGISTRY], F.col("model").isin(*models)).unionByName(entries)
 
 
-def owned_ids(entries: DataFrame, modules: DataFrame) -> DataFrame:
-    """The record `id` of each registry row that belongs to one of `modules`."""
+def owned_records(entries: DataFrame, modules: DataFrame) -> DataFrame:
+    """The record `id` and `module` of each registry row that belongs to one of `modules`."""
     owned = key_join(entries, modules.select("module"), ["module"], "left_semi")
-    return owned.select(F.col("res_id").alias("id"))
+    return owned.select(F.col("res_id").alias("id"), "module")
 
 
-def unported_view_ids(database: Database) -> DataFrame:
-    """The `id` of a view, for each of its owners that is not installed.
+def unported_view_owners(database: Database) -> DataFrame:
+    """The `id` of a view and its `module`, for each of its owners that is not installed.
 
     An owner that is unknown or has no state does not count.
     """
     unported = module_states(database).where(F.col("state") != INSTALLED)
-    return owned_ids(entries_of(database, VIEW_MODEL), unported)
+    return owned_records(entries_of(database, VIEW_MODEL), unported)
+
+
+def unported_view_ids(database: Database) -> DataFrame:
+    """The `id` of each row of `unported_view_owners`."""
+    return unported_view_owners(database).select("id")
 
 
 def marked_views(database: Database, ids: DataFrame) -> DataFrame:

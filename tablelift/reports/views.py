@@ -1,4 +1,4 @@
-"""What blanking does to the views, and how they hang together."""
+"""What blanking does to the views, how they hang together, and which fields they lack."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelift.database import Database
+from tablelift.functions.markup import mentions
 from tablelift.operators.hierarchy import mark_ancestors, walk_up
-from tablelift.operators.joins import flag_matching, key_join
+from tablelift.operators.joins import flag_matching, key_join, unmatched
+from tablelift.operators.mutations import union_all
 from tablelift.operators.sampling import is_sampled
 from tablelift.ownership import (
     INSTALLED,
@@ -15,10 +17,10 @@ from tablelift.ownership import (
     entries_of,
     marked_views,
     module_states,
-    owned_ids,
+    owned_records,
     unported_view_ids,
 )
-from tablelift.schema import REGISTRY, VIEW_MODEL, VIEWS
+from tablelift.schema import FIELDS, REGISTRY, VIEW_MODEL, VIEW_TABLES, VIEWS
 from tablelift.workspace import materialize
 
 
@@ -29,7 +31,7 @@ def unported_modules(database: Database) -> DataFrame:
     """
     states, entries = module_states(database), entries_of(database, VIEW_MODEL)
     unported = states.where(F.col("state") != INSTALLED)
-    in_use = owned_ids(entries, states.where(F.col("state") == INSTALLED))
+    in_use = owned_records(entries, states.where(F.col("state") == INSTALLED))
     sizes = database[VIEWS].select("id", F.length("arch_db").alias("length"))
     views = flag_matching(sizes, in_use, ["id"], "shared", hot_keys=False)
 
@@ -59,6 +61,18 @@ def heirs_of_blanked_views(database: Database) -> DataFrame:
     return heirs.select("id", F.col("top_id").alias("blanked_ancestor_id"), "hops")
 
 
+def unknown_fields(database: Database) -> DataFrame:
+    """Each `field_name` that a view mentions and its model lacks, with the number of `mentions`."""
+    name = F.explode(mentions("arch_db")).alias("field_name")
+    mentioned = union_all(
+        database[table].select(F.lit(table).alias("table_name"), "id", "model", name)
+        for table in VIEW_TABLES
+    ).where("model IS NOT NULL")
+    defined = database[FIELDS].selectExpr("model", "name AS field_name")
+    unknown = unmatched(mentioned, defined, ["model", "field_name"])
+    return unknown.groupBy(*unknown.columns).agg(F.count("*").alias("mentions"))
+
+
 def load_order(database: Database) -> DataFrame:
     """Each view's `root_id` and `depth`; loading by depth puts parents first.
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the application's tables and of the two feeds that a migration applies."""
+"""Declared schemas of the application's tables and of the feeds that a migration applies."""
 
 from __future__ import annotations
 
@@ -18,6 +18,25 @@ LEAVE_TYPES = "hr_leave_type"
 CAMPAIGNS = "crm_tracking_campaign"
 STAGED_RECORDS = "staged_records"
 DEFAULT_CHANGES = "default_changes"
+MODULE_NEEDS = "ir_module_module_dependency"
+CUSTOM_VIEWS = "custom_views"
+RELEASE_CHANGES = "release_changes"
+
+# The views that modules ship, and those that were made on site.
+VIEW_TABLES = (VIEWS, CUSTOM_VIEWS)
+
+# The types that a field definition can have.
+FIELD_TYPES = (
+    "char",
+    "text",
+    "selection",
+    "boolean",
+    "integer",
+    "float",
+    "date",
+    "many2one",
+    "many2many",
+)
 
 # What the registry's `model` column calls views, field definitions and access groups.
 VIEW_MODEL = "ir.ui.view"
@@ -88,6 +107,11 @@ SCHEMAS = {
         user_id=BIGINT,
         json_value=TEXT,
     ),
+    MODULE_NEEDS: _columns(module_id=BIGINT, name=TEXT),
+    CUSTOM_VIEWS: _columns(id=BIGINT, module=TEXT, model=TEXT, arch_db=TEXT),
+    RELEASE_CHANGES: _columns(
+        change_id=BIGINT, model=TEXT, name=TEXT, new_name=TEXT, new_ttype=TEXT
+    ),
 }
 
 # The columns without which the built-in migration steps cannot run.
@@ -104,7 +128,7 @@ REQUIRED_COLUMNS = {
 }
 
 # Of these, all columns are required.
-_FEEDS = (STAGED_RECORDS, DEFAULT_CHANGES)
+_USED_WHOLE = (STAGED_RECORDS, DEFAULT_CHANGES, MODULE_NEEDS, CUSTOM_VIEWS, RELEASE_CHANGES)
 
 # Stored types that can be read as a declared type without loss.
 _READABLE_AS = {
@@ -131,7 +155,7 @@ def checked_schema(table: str, stored: T.StructType) -> T.StructType:
         types[column.name] = wanted if widens else column.dataType
 
     problems = []
-    for name in declared if table in _FEEDS else REQUIRED_COLUMNS.get(table, ()):
+    for name in declared if table in _USED_WHOLE else REQUIRED_COLUMNS.get(table, ()):
         if name not in types:
             problems.append(f"{table}.{name} is missing")
         elif types[name] != declared[name]:

@@ -150,6 +150,9 @@ TABLES = {
         (10, at(5), None, 106, None, "5"),
         (11, at(5), "set", None, 77, "6"),
     ],
+    schema.MODULE_NEEDS: [(1, "d'orvan_tools"), (1, "d'orvan_tools"), (1, None), (99, "account")],
+    schema.CUSTOM_VIEWS: [(1, None, "contact.card", "<field name='caption'/><field name='x'/>")],
+    schema.RELEASE_CHANGES: [(1, "contact.card", "caption", "title")],
     "orders": pa.table({"o_orderkey": [1, 2, 3, 4], "o_orderstatus": ["F", "O", None, "f"]}),
     "lineitem": pa.table(
         {

@@ -1,8 +1,10 @@
+import json
+
 import pytest
 
-from tablelift import build_session, load_tables
+from tablelift import DataError, StepFailed, build_session, load_tables, migrate, step
 from tablelift.cli import main
-from tablelift.schema import CAMPAIGNS, MODULES, UNITS, VIEWS
+from tablelift.schema import CAMPAIGNS, FIELDS, MODULES, UNITS, VIEWS
 from tests.small_database import TABLES, WITHOUT_A_GROUP
 from tests.support import export
 
@@ -15,6 +17,7 @@ from tests.support import export
         ["migrate", "--input", "", "--output", "b"],
         ["pre", "--input", "a", "--output", "b", "--unknown"],
         ["rehearse", "--input", "a", "--versions", "tablelift:migrate"],
+        ["rehearse", "--input", "a", "--versions", "no_such_release.json"],
         ["database", "--user", "owner"],
         ["job", "no_such_job", "--input", "a"],
     ],
@@ -58,6 +61,45 @@ def test_a_job_takes_parameters_and_writes_its_result(spark, small_export, outpu
     assert main([*job, "--set", "colour=1"]) == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "needs"), [("rename_models", "renames"), ("restore_blanked_views", "earlier, ported")]
+)
+def test_a_job_does_not_run_on_example_values(spark, small_export, caplog, job, needs):
+    assert main(["job", job, "--input", small_export]) == 1
+    assert f"needs --set for {needs}" in caplog.text
+
+
+def test_the_journal_is_printed_whole(spark, small_export, output, capsys):
+    complaint = " ".join(f"offender{number}" for number in range(200))
+
+    @step(changes=[UNITS])
+    def refuse(database):
+        raise DataError(complaint)
+
+    with pytest.raises(StepFailed):
+        migrate(spark, small_export, output, [refuse] * 120)
+    assert main(["journal", "--input", output]) == 0
+    printed = capsys.readouterr().out
+    assert complaint in printed and printed.count("skipped") == 119
+
+
+def test_a_release_from_a_file_runs_between_the_pre_and_post_steps(
+    spark, small_export, tmp_path, output
+):
+    release = {"series": "12.0", "renamed_fields": {"caption": "heading"}}
+    (tmp_path / "release.json").write_text(json.dumps(release))
+    run = ["--input", small_export, "--output", output]
+    assert main(["migrate", *run, "--versions", str(tmp_path / "release.json")]) == 0
+    result = load_tables(spark, output)
+    assert result[FIELDS].where("name = 'heading'").count() == 1
+    waited = result[MODULES].where("name = 'partner_statement'").first()
+    assert (waited.state, waited.latest_version) == ("installed", "11.0.1.0")
+
+    job = ["job", "upgrade_all_modules", *run, "--set"]
+    assert main([*job, f"release={json.dumps(release)}"]) == 0
+    assert main([*job, 'release={"colour": 1}']) == 1
+
+
 def test_a_stream_catches_up_and_ends(spark, small_export, tmp_path, output):
     feed = export(tmp_path / "feed", {VIEWS: TABLES[VIEWS]})
     assert main(["blank-views", "--input", small_export, "--feed", feed, "--output", output]) == 0

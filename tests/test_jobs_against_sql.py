@@ -11,6 +11,7 @@ from tablelift.jobs import (
     registry_sql,
     repairs_sql,
     steps_sql,
+    upgrades_sql,
     views_sql,
 )
 from tablelift.jobs.catalog import JOBS
@@ -34,6 +35,7 @@ EXPECTED = {
     "normalize_user_preference": steps_sql.NORMALIZED_USERS,
     "rename_unit": steps_sql.RENAMED_UNITS,
     "set_leave_unit": steps_sql.HOURLY_LEAVE_TYPES,
+    "module_upgrade_order": upgrades_sql.UPGRADE_ORDER,
     "registry_lookup": registry_sql.LOOKED_UP_ENTRIES,
     "record_owners": registry_sql.RECORD_OWNERS,
     "first_match": registry_sql.FIRST_MATCHES,

@@ -3,10 +3,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tablelift import CommitError, SchemaError, StepFailed, load_tables, migrate, step
+from tablelift import CommitError, SchemaError, StepFailed, load_tables, migrate, sql_step, step
+from tablelift.jobs.migration import migrate_through_versions
 from tablelift.operators.mutations import update
+from tablelift.plans.defaults import upsert_defaults
 from tablelift.plans.journal import read_journal
 from tablelift.plans.post import normalize_user_preference, rename_unit, set_leave_unit
+from tablelift.plans.releases import Release, upgrade_modules
+from tablelift.plans.repairs import rename_models
 from tablelift.plans.step import combine
 from tablelift.schema import LEAVE_TYPES, UNITS, USERS
 from tests.small_database import TABLES
@@ -75,6 +79,39 @@ def test_an_output_cannot_be_resumed_with_other_steps_or_input(spark, source, sm
         migrate(spark, small_export, output, [rename_unit])
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda name: rename_models({"res.users": name}),
+        lambda name: sql_step("keep", {UNITS: "FROM {uom_uom} |> WHERE name = :n"}, {"n": name}),
+        lambda name: combine("both", rename_unit, upsert_defaults([name])),
+        lambda name: upgrade_modules(Release("12.0", {"caption": name})),
+    ],
+    ids=["renames", "SQL parameters", "upsert mode", "release"],
+)
+def test_a_step_resumes_only_with_the_same_parameters(spark, small_export, output, build):
+    migrate(spark, small_export, output, [build("field_id")])
+    migrate(spark, small_export, output, [replace(build("field_id"), apply=must_not_run)])
+    with pytest.raises(CommitError, match="other parameters"):
+        migrate(spark, small_export, output, [build("user_id")])
+
+
+def test_the_order_of_a_mapping_is_no_parameter():
+    one, other = rename_models({"a": "b", "c": "d"}), rename_models({"c": "d", "a": "b"})
+    assert one.fingerprint == other.fingerprint
+
+
+def test_a_step_cannot_write_what_it_only_reads(spark, source, output):
+    with pytest.raises(StepFailed, match="must declare.*res_users"):
+        migrate(spark, source, output, [replace(deactivate_users, changes=(), reads=[USERS])])
+    assert load_tables(spark, output)[USERS].where("active").count() == 2
+
+
+def test_without_versions_no_view_is_patched(spark, small_export):
+    views = migrate_through_versions(spark, small_export, versions=())
+    assert bag(views.select("patched_by")) == bag([(None,)] * 8)
+
+
 def test_a_missing_table_stops_the_run_before_any_write(spark, tmp_path, output):
     source = export(tmp_path / "input", {UNITS: TABLES[UNITS]})
     with pytest.raises(SchemaError, match=LEAVE_TYPES):

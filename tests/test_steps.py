@@ -110,7 +110,7 @@ def test_a_release_reaches_fields_views_and_names_of_installed_modules(spark, sm
     )
     upgraded = load_tables(spark, output)
     assert upgraded[VIEWS].where("id = 1").first().arch_db == '<list><field name="title"/></list>'
-    assert bag(upgraded[FIELDS].where("name = 'title'").select("id")) == bag([(107,), (108,)])
+    assert bag(upgraded[FIELDS].where("name = 'title'").select("id")) == bag([(108,)])
     assert upgraded[REGISTRY].where("name = 'field_card__title'").count() == 2
 
 
@@ -131,13 +131,37 @@ def test_a_release_spares_locked_records_taken_names_and_current_modules(databas
     }
     for table, rows in tables.items():
         database = replacing(database, table, rows)
-    release = Release("12.0", {"caption": "title"}, {"float": "decimal"})
+    release = Release("12.0", {"caption": "title"}, {"float": "integer"})
     upgraded = upgrade_modules(release)(database)
-    expected = [(1, "a", "title", "decimal"), *tables[FIELDS][1:]]
+    expected = [(1, "a", "title", "integer"), *tables[FIELDS][1:]]
     assert bag(upgraded[FIELDS].drop("relation")) == bag(expected)
     assert bag(upgraded[MODULES].select("latest_version")) == bag([("12.0.1.0",), ("12.0.3.0",)])
 
 
+def test_a_release_spares_other_definitions_of_a_field_and_sub_views(database):
+    body = '<form><field name="%s"/><field name="a"><form><field name="caption"/></form></field>'
+    tables = {
+        MODULES: [(1, "old", "installed"), (2, "gone", "uninstalled")],
+        FIELDS: [(number, "card", "caption", "char") for number in (1, 2, 3)],
+        REGISTRY: [
+            (n, "gone" if n == 3 else "old", f"f{n}__caption", "ir.model.fields", n, n == 2)
+            for n in (1, 2, 3)
+        ],
+        VIEWS: [(1, None, "card", None, True, body % "caption")],
+    }
+    for table, rows in tables.items():
+        database = replacing(database, table, rows)
+    upgraded = upgrade_modules(Release("12.0", {"caption": "title"}))(database)
+    assert bag(upgraded[FIELDS].where("name = 'title'").select("id")) == bag([(1,)])
+    assert bag(upgraded[REGISTRY].where("name LIKE '%title'").select("id")) == bag([(1,)])
+    assert upgraded[VIEWS].first().arch_db == body % "title"
+
+
+def test_a_release_yields_only_known_field_types():
+    with pytest.raises(ValueError, match="no such field type: decimal"):
+        Release("12.0", renamed_types={"float": "decimal"})
+
+
 def test_renames_that_would_chain_are_refused():
     with pytest.raises(ValueError, match="different plain names"):
         Release("12.0", renamed_fields={"a": "b", "b": "c"})

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tablelift import load_tables
-from tablelift.schema import DEFAULT_CHANGES, STAGED_RECORDS, VIEWS
+from tablelift.cli import main
+from tablelift.schema import DEFAULT_CHANGES, DEFAULTS, STAGED_RECORDS, VIEWS
 from tablelift.streaming import defaults, links, views, volume
 from tablelift.streaming.feed import Feed
 from tests.small_database import GROUP, TABLES, at
@@ -49,6 +50,27 @@ def test_late_and_repeated_edits_do_not_undo_newer_ones(spark, small_export, out
     assert bag(rejected.select("change_id")) == bag([(9,), (10,), (11,)])
 
 
+def test_the_published_defaults_hold_every_edit_also_after_a_restart(
+    spark, small_export, tmp_path, output
+):
+    def cut_over(name, edits):
+        feed, copy = tmp_path / "feed", str(tmp_path / name)
+        write_rows(feed / f"{name}.parquet", DEFAULT_CHANGES, edits)
+        merge = ["merge-defaults", "--input", small_export, "--feed", str(feed)]
+        assert main([*merge, "--output", output]) == 0
+        assert main(["publish-defaults", "--output", output]) == 0
+        assert main(["export", "--input", output, "--output", copy]) == 0
+        exported, values = load_tables(spark, copy), ["field_id", "user_id", "json_value"]
+        merged = exported[defaults.MERGED_DEFAULTS]
+        assert bag(exported[DEFAULTS].select(*values)) == bag(merged.select(*values))
+        return {(row.field_id, row.user_id): row for row in exported[DEFAULTS].collect()}
+
+    first = cut_over("first", TABLES[DEFAULT_CHANGES])
+    assert first[106, None] == (1, 106, None, '"newer"', at(2, 30)) and (101, None) not in first
+    second = cut_over("second", [(30, at(9), "unset", 106, None), (31, at(0), "set", 101, None)])
+    assert second == {key: row for key, row in first.items() if key != (106, None)}
+
+
 def test_each_new_link_is_appended_once(spark, small_export, output, deliver):
     def request(number, target):
         return (number, "12.0", "account", "group_account_invoice", GROUP, None, *target)
