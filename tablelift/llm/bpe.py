@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding with an existing byte-level vocabulary.
 
-The vocabulary is a JSON file of the tokenizers library, and the results equal that library's without
-added special tokens, truncation or padding. The file's own rules normalise a text and split it into
-words; `tablelift.llm.merges` merges them. Rows are independent of each other: nothing is shuffled,
-ids are not looked at, and repeated rows give repeated results.
+The vocabulary is a JSON file of the tokenizers library, and the results equal that library's
+without added special tokens, truncation or padding. The file's own rules normalise a text and split
+it into words; `tablelift.llm.merges` merges them. Rows are independent of each other: nothing is
+shuffled, `doc_id` is not looked at, and repeated rows give repeated results.
 """
 
 from __future__ import annotations

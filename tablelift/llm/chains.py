@@ -60,7 +60,7 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Chain:
-    """Per category: weights for the features, then for the earlier categories, then an intercept."""
+    """Per category: weights for the features and the earlier categories, then an intercept."""
 
     links: tuple[np.ndarray, ...]
 

@@ -81,7 +81,7 @@ def _are_apart(stars: DataFrame) -> bool:
 
 
 def _towards_smallest_neighbours(stars: DataFrame) -> DataFrame:
-    """Each id links to its parent's parent, and its other links pass to the parents of both ends."""
+    """Each id links to its grandparent, and its other links pass to the parents of both ends."""
     parents = stars.groupBy("id").agg(F.min("component").alias("parent"))
     links = key_join(stars, parents, ["id"])
     links = key_join(links, parents.toDF("component", "far_parent"), ["component"], "left")

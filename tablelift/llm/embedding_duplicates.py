@@ -167,8 +167,8 @@ class _Index:
             np.add.at(n_links, left, copies[right])
             np.add.at(n_links, right, copies[left])
             unite(roots, left, right)
-        found = {"node": tile["node"], "n_links": n_links, "leader": leaders, "root": leaders[roots]}
-        return pa.table(found).filter(n_links > 0)
+        found = [tile["node"], n_links, leaders, leaders[roots]]
+        return pa.table(found, ["node", "n_links", "leader", "root"]).filter(n_links > 0)
 
     def _links(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         space, block = self.space, tile["cell"][0].as_py() >> self.depth

@@ -45,13 +45,16 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, corpus: str) -> DataFrame:
-    """The documents of a corpus folder, dealt out to all cores if the files are too small for it."""
-    documents, cores = read_table(spark, corpus, "documents"), spark.sparkContext.defaultParallelism
+    """The documents of a corpus folder, dealt out if the files are too small for all cores."""
+    documents = read_table(spark, corpus, "documents")
+    cores = spark.sparkContext.defaultParallelism
     is_small = Folder(spark, corpus).size("documents.parquet") < cores * _MIN_SPLIT_BYTES
     return documents.repartition(cores) if is_small else documents
 
 
-def lattice_likelihoods(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
+def lattice_likelihoods(
+    spark: SparkSession, corpus: str, tokenizers: str | None = None
+) -> DataFrame:
     """Each document's log10 probability under the subword lattice model and a word baseline."""
     documents, held_out = read_documents(spark, corpus), fold("doc_id", 10) == 0
     vocabulary = vocabulary_path(PIECE_VOCABULARY, tokenizers)
@@ -116,7 +119,7 @@ def stored_tokens(
 
 
 def balanced_mixture(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's probability and draw in a mixture that evens out source, language and topic."""
+    """Each document's chance and draw in a mixture that evens out source, language and topic."""
     described = with_mixing_columns(read_documents(spark, corpus))
     return mix(materialize(described.select("doc_id", "source", "lang", "topic", "n_tokens")))
 

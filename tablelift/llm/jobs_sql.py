@@ -1,4 +1,4 @@
-"""What SQL can state of the corpus jobs' results, in DuckDB's dialect. The tests compare with it."""
+"""What DuckDB's SQL can state of the corpus jobs' results. The tests compare with it."""
 
 _WORDS = r"""
 words AS (

@@ -42,7 +42,7 @@ def piece_probabilities(sentencepiece_model: bytes) -> dict[bytes, float]:
 
 
 class PieceTrie:
-    """Finds all occurrences of the pieces in many words at once. Pieces are known by their place."""
+    """Finds all occurrences of the pieces, which it knows by number, in many words at once."""
 
     def __init__(self, pieces: Sequence[bytes]):
         # A step is node * 256 + byte. Step number k leads to node k + 1; the root is node 0.

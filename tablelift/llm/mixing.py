@@ -110,13 +110,13 @@ def mix(
     levels = [f"level_{number}" for number in range(len(targets))]
     sums = documents.groupBy(*[F.col(name).alias(level) for name, level in zip(targets, levels)])
     passes = Passes(documents.sparkSession)
-    cells, (n_tokens, n_bytes) = passes.advance_with(
+    cells, (total, n_bytes) = passes.advance_with(
         sums.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).cast("double").alias("tokens")),
         F.coalesce(F.sum("tokens"), F.lit(0.0)),
         F.coalesce(F.sum(F.octet_length(F.concat_ws("", *levels)) + _CELL_BYTES), F.lit(0)),
     )
     raking = _Raking(dict(zip(levels, targets.values())), n_bytes <= MAX_SMALL_TABLE_BYTES)
-    cells = raking.with_goals(cells, token_share * n_tokens).withColumn("weight", F.lit(token_share))
+    cells = raking.with_goals(cells.withColumn("weight", F.lit(token_share)), token_share * total)
     cells = raking.fit(cells, passes, tolerance, max_sweeps)
 
     cell = unused_name(documents, "cell")

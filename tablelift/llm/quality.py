@@ -154,7 +154,8 @@ def _word_counts(words: Words) -> list[np.ndarray]:
     top_repeats = np.zeros(n_texts, np.int64)
     np.maximum.at(top_repeats, text, occurrences - 1)
 
-    owner, index, base = owners(words.lengths), words.index.astype(np.int64), len(words.distinct) | 1
+    owner, index = owners(words.lengths), words.index.astype(np.int64)
+    base = len(words.distinct) | 1
     triples = (index[:-2] * base + index[1:-1]) * base + index[2:]
     n_triples = np.maximum(words.lengths - 2, 0)
     per_text = np.split(triples[owner[:-2] == owner[2:]], np.cumsum(n_triples)[:-1])

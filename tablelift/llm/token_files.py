@@ -95,7 +95,7 @@ def write_tokens(
     spark = documents.sparkSession
     encoder = _LibraryEncoder(read_vocabulary(spark, tokenizer).decode())
     rows = documents.select("doc_id", "text", *metadata)
-    rows = rows.repartitionByRange(shards, "doc_id") if shards else rows.repartitionByRange("doc_id")
+    rows = rows.repartitionByRange(*([shards] if shards else []), "doc_id")
     rows = rows.sortWithinPartitions("doc_id", "text").select(
         readable("text").alias("text"), "doc_id", F.spark_partition_id().alias("shard"), *metadata
     )

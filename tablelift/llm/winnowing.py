@@ -10,12 +10,13 @@ A fingerprint depends on its text alone, so nothing is shuffled and equal texts
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelift.functions.columns import once
+
 # Patterns for a token. Long runs are cut, so that scripts without spaces have tokens too.
 WORDS = r"[^\x20\x09-\x0D]{1,32}"
 CHARACTERS = r"[^\x20\x09-\x0D]"
@@ -32,8 +33,8 @@ def fingerprint(text: Column | str, k: int = 5, window: int = 8, token: str = WO
         raise ValueError("k must be between 1 and 31, and window at least 1")
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(token), 0)
     codes = F.transform(tokens, lambda item: F.xxhash64(item))
-    hashes = _once(codes, lambda values: _rolling_hashes(values, k))
-    return _once(F.reverse(hashes), lambda backwards: _selected(backwards, window))
+    hashes = once(codes, lambda values: _rolling_hashes(values, k))
+    return once(F.reverse(hashes), lambda backwards: _selected(backwards, window))
 
 
 def with_fingerprints(documents: DataFrame, **options: int | str) -> DataFrame:
@@ -63,7 +64,7 @@ def matches(left: Column, right: Column) -> Column:
             ),
         )
 
-    return _once(F.struct(left["hash"].alias("left"), right["hash"].alias("right")), locate)
+    return once(F.struct(left["hash"].alias("left"), right["hash"].alias("right")), locate)
 
 
 def as_text(marks: Column) -> Column:
@@ -72,11 +73,6 @@ def as_text(marks: Column) -> Column:
     return F.array_join(items, " ")
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a value to a variable. Spark would compute it again for each element of a loop."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _rolling_hashes(codes: Column, k: int) -> Column:
     """The k-grams' token codes as polynomials over GF(2), rolled in by `hash << 1 ^ code`.
 
@@ -102,7 +98,7 @@ def _selected(backwards: Column, window: int) -> Column:
 
     def place_of_minimum(_: Column, start: Column) -> Column:
         hashes = F.slice(backwards, start + 1, window)
-        return start + _once(hashes, lambda own: F.array_position(own, F.array_min(own))).cast("int")
+        return start + once(hashes, lambda own: F.array_position(own, F.array_min(own))).cast("int")
 
     places = F.array_distinct(F.transform(F.array_repeat(F.lit(0), count), place_of_minimum))
     return F.transform(
