@@ -108,11 +108,8 @@ class Passes:
 @contextmanager
 def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize `rows` for the length of a block, so that a long stream piles up no files."""
-    folder = scratch_folder(rows.sparkSession)
-    try:
-        yield write_table(rows, folder.path("rows"))
-    finally:
-        folder.remove()
+    with Passes(rows.sparkSession) as passes:
+        yield passes.advance(rows)
 
 
 def concurrently(
