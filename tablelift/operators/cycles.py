@@ -21,7 +21,7 @@ from tablelift.operators.reachability import (
     simple_links,
     transitive_closure,
 )
-from tablelift.workspace import Passes, materialize_with
+from tablelift.workspace import Passes
 
 
 def find_circles(links: DataFrame, *, paths_per_link: int = PATHS_PER_LINK) -> DataFrame:
@@ -33,9 +33,9 @@ def find_circles(links: DataFrame, *, paths_per_link: int = PATHS_PER_LINK) -> D
     """
     # Members of one circle share a label. A self-link has none, so a larger circle prevails.
     members = [links.where("source = target").selectExpr("source AS node", "NULL AS label")]
-    remaining = simple_links(links)
+    remaining, passes = simple_links(links), Passes(links.sparkSession)
     for attempt in count():
-        remaining, size = materialize_with(_without_loose_ends(remaining), F.count("*"))
+        remaining, size = passes.advance_with(_without_loose_ends(remaining), F.count("*"))
         paths = transitive_closure(remaining, work_limit=size * paths_per_link)
         if paths is not None:
             members.append(_mutually_reachable(paths))
