@@ -3,6 +3,10 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return rows of their input, unchanged. `run` writes every stage's result as Parquet in
 the shared checkpoint folder, so a lost executor costs a part of one stage at most.
+
+Extra columns pass through the first four stages, whatever their names. Texts are judged whole, and
+a null text like an empty one. Repeated rows stay until the near copies go. An empty table gives an
+empty one.
 """
 
 from __future__ import annotations
