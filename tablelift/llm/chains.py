@@ -8,7 +8,7 @@ thus learns to trust them only as far as they will deserve on new texts.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -26,13 +26,13 @@ class Logistic:
 
     def fit(self, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
         """One weight per column and then the intercept, which the L1 penalty spares."""
-        rows = rows.with_column(1.0)
+        rows, labels, copies = _folded(rows.with_column(1.0), labels)
         penalty = np.append(np.full(rows.width - 1, self.l1), 0)
-        squares = np.bincount(rows.columns, rows.values**2, rows.width)
+        squares = replace(rows, values=rows.values**2).transposed_times(copies)
         stiffness = squares / 4 + self.l2
 
         def loss(weights: np.ndarray, scores: np.ndarray) -> float:
-            misfit = (np.logaddexp(0, scores) - labels * scores).sum()
+            misfit = (copies * (np.logaddexp(0, scores) - labels * scores)).sum()
             return misfit + self.l2 / 2 * weights @ weights
 
         weights = ahead = np.zeros(rows.width)
@@ -40,7 +40,7 @@ class Logistic:
         for _ in range(self.max_steps):
             scores = rows.times(ahead)
             level = loss(ahead, scores)
-            slope = rows.transposed_times(sigmoid(scores) - labels) + self.l2 * ahead
+            slope = rows.transposed_times(copies * (sigmoid(scores) - labels)) + self.l2 * ahead
             while True:
                 steps = pace / stiffness
                 moved = ahead - steps * slope
@@ -93,6 +93,13 @@ def out_of_fold(rows: SparseRows, labels: np.ndarray, folds: int, learner: Logis
     return probabilities
 
 
+def _folded(rows: SparseRows, labels: np.ndarray) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """Equal examples once, with their number. Most texts have no feature at all."""
+    projection = rows.times(np.random.default_rng(0).random(rows.width)) + labels
+    _, first, copies = np.unique(projection, return_index=True, return_counts=True)
+    return rows.take(first), labels[first], copies
+
+
 def _fit_link(
     rows: SparseRows, labels: np.ndarray, allowed: np.ndarray, learner: Logistic
 ) -> np.ndarray:

@@ -38,6 +38,8 @@ FULL_DENSITY = 0.02
 PRESENCE = 0.1
 # The log-likelihood ratio that a feature needs, which chance gives to one in ten thousand.
 MIN_EVIDENCE = 15.1
+# How much a feature must raise a category's odds. A common word has evidence for any slight lean.
+MIN_ODDS_RATIO = 4
 
 _EDGE_MARKS = string.punctuation + "¡¿«»‘’“”„…"
 
@@ -188,7 +190,8 @@ def _uses(texts: pa.Array, sides: Mapping[str, np.ndarray]) -> list[pa.RecordBat
 
 
 def _log_likelihood_ratio(inside: Column, outside: Column, usual_share: float) -> Column:
-    """Null unless the share of uses inside the category is above the usual one."""
+    """Null unless the share of uses inside the category is well above the usual one."""
     share = F.try_divide(inside, inside + outside)
     for_outside = F.coalesce(outside * F.log((1 - share) / (1 - usual_share)), F.lit(0.0))
-    return F.when(share > usual_share, 2 * (inside * F.log(share / usual_share) + for_outside))
+    leans = inside * (1 - usual_share) > MIN_ODDS_RATIO * usual_share * outside
+    return F.when(leans, 2 * (inside * F.log(share / usual_share) + for_outside))
