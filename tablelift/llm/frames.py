@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelift.workspace import materialize_with
+
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -33,3 +35,9 @@ def uniform(*key: Column | str) -> Column:
 def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     """Broadcast a counted table of ids if it is small, which spares the texts a shuffle."""
     return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
+
+
+def with_ids(wide: DataFrame, narrow: DataFrame) -> DataFrame:
+    """The rows of a wide table whose `id` occurs in a narrow one."""
+    ids, count = materialize_with(narrow.select("id").distinct(), F.count("*"))
+    return wide.join(broadcast_if_few(ids, count), "id", "left_semi")

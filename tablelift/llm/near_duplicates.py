@@ -5,9 +5,6 @@ passes. In each pass a document proposes only its nearest few partners outside i
 are confirmed, and groups merge. Whoever had more candidates goes again with a larger quota, until
 nobody has. So a large group of near copies costs about one confirmation per member, and yet no
 candidate pair between two final groups goes untested.
-
-A large bucket is cut into blocks, and a task sees two blocks at most. Blocks that lie within the
-bucket's largest group are never paired with each other.
 """
 
 from __future__ import annotations
@@ -17,24 +14,29 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelift.llm.arrays import bounded_slices, places_in_runs, ranges, unpack_rows
+from tablelift.llm.band_buckets import (
+    OUTLINE,
+    nearest_candidates,
+    open_buckets,
+    shared_buckets,
+    tile_rows,
+    without_loners,
+)
 from tablelift.llm.components import connected_components
-from tablelift.llm.frames import broadcast_if_few, with_fields
-from tablelift.llm.odd_sketches import SIGNATURE, Sketching, sketch_distances
+from tablelift.llm.frames import broadcast_if_few, with_fields, with_ids
+from tablelift.llm.odd_sketches import SIGNATURE, Sketching
 from tablelift.llm.tasks import map_groups, map_texts, readable, text_slices
 from tablelift.operators.joins import key_join
 from tablelift.workspace import Passes, materialize, materialize_with
 
-_PAIRS_AT_ONCE = 1 << 16
 _CELLS_PER_CORE = 8
-_OUTLINE = ("n_shingles", "sketch", "parity")
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,7 @@ class TaskSizes:
     """How the work is cut. None of these changes the result."""
 
     block_rows: int = 256
+    crowd_rows: int = 512
     quota_growth: int = 64
     cell_shingles: int = 2_000_000
     cell_pairs: int = 100_000
@@ -57,25 +60,11 @@ def group_near_duplicates(
     without words, and a row without an id, is linked with nothing and kept. Rows with one id are
     one document, which has the links of all its texts. Other columns are not read.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     signed = with_fields(texts, map_texts(sketching.signatures, "text", SIGNATURE))
     signed = materialize(signed.drop("text"))
-    with Passes(spark) as folded, Passes(spark) as met, Passes(spark) as proposed:
-        sets, known = _fold_equal_sets(signed, folded)
-        members = _shared_buckets(sets)
-        for quota in (sizes.quota_growth**number for number in count()):
-            members, remaining = met.advance_with(members, F.count("*"))
-            if quota > 1 and not remaining:
-                break
-            tiles = _tiles(members, sets, sizes.block_rows, across_blocks=quota > 1)
-            pairs, most = proposed.advance_with(_nearest(tiles, sketching, quota), F.max("rank"))
-            links = _confirmed(pairs.where(F.col("rank") <= quota), texts, sketching, sizes)
-            known = connected_components(known.union(links))
-            if quota > 1 and (most or 0) <= quota:
-                break
-            waiting = pairs.where(F.col("rank") > quota) if quota > 1 else None
-            members = _open_buckets(members, known, waiting)
+    with Passes(documents.sparkSession) as folded:
+        known = _link(*_fold_equal_sets(signed, folded), texts, sketching, sizes)
     component = F.coalesce("component", "id")
     return key_join(signed, known, ["id"], "left").select(
         F.col("id").alias("doc_id"),
@@ -110,101 +99,48 @@ def drop_near_duplicates(
 def _fold_equal_sets(signed: DataFrame, folded: Passes) -> tuple[DataFrame, DataFrame]:
     """Each different set under its smallest id, and the links from its other documents to that."""
     linkable = signed.where("n_shingles > 0 AND id IS NOT NULL")
-    shared = [F.first(name).alias(name) for name in ("bands", *_OUTLINE)]
+    shared = [F.first(name).alias(name) for name in ("bands", *OUTLINE)]
     sets = linkable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n"), *shared)
     sets = folded.advance(sets)
     leaders = sets.where("n > 1").select("digest", F.col("id").alias("component"))
     return sets, key_join(linkable, leaders, ["digest"]).select("id", "component")
 
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """The members of buckets with several sets, each still a group by itself."""
-    members = sets.select("id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("outsiders")).where("outsiders > 1")
-    return key_join(members, shared, ["bucket"]).withColumns(
-        {
-            "component": F.col("id"),
-            "waiting": F.lit(True),
-            "is_insider": F.lit(False),
-            "insiders": F.lit(0),
-        }
-    )
-
-
-def _open_buckets(members: DataFrame, known: DataFrame, waiting: DataFrame | None) -> DataFrame:
-    """The members of buckets that hold several groups and someone with untested candidates.
-
-    A bucket's insiders are the members of its largest group. `None` stands for all members.
-    """
-    members = members.select("bucket", "id").join(known, "id", "left")
-    members = members.withColumn("component", F.coalesce("component", "id"))
-    if waiting is None:
-        members = members.withColumn("waiting", F.lit(True))
-    else:
-        members = members.join(waiting.select("id", F.lit(True).alias("waiting")), "id", "left")
-    groups = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.bool_or("waiting").alias("waiting")
-    )
-    largest = F.max(F.struct("size", "component"))
-    buckets = groups.groupBy("bucket").agg(
-        largest["component"].alias("largest"),
-        largest["size"].alias("insiders"),
-        (F.sum("size") - largest["size"]).alias("outsiders"),
-        F.bool_or("waiting").alias("is_awaited"),
-    )
-    members = key_join(members, buckets.where("outsiders > 0 AND is_awaited"), ["bucket"])
-    members = members.withColumn("is_insider", F.col("component") == F.col("largest"))
-    return members.fillna({"waiting": False}).drop("largest", "is_awaited")
-
-
-def _tiles(members: DataFrame, sets: DataFrame, block_rows: int, across_blocks: bool) -> DataFrame:
-    """Members with their sketches, once for each pair of blocks in which they are compared."""
-
-    def blocks(rows: str) -> Column:
-        return F.ceil(F.col(rows) / block_rows)
-
-    draw, outer, inner = F.xxhash64("id", "bucket"), blocks("outsiders"), blocks("insiders")
-    own = F.when(F.col("is_insider"), outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    # Two blocks in one tile are also compared within themselves.
-    reach = F.when(F.col("is_insider"), outer).otherwise(outer + inner)
-    others = F.array_remove(F.sequence(F.lit(0).cast("long"), reach - 1), F.col("block"))
-    is_cut = F.lit(across_blocks) & (outer + inner > 1)
-    partners = F.when(is_cut, others).otherwise(F.array("block"))
-    placed = members.join(sets.select("id", *_OUTLINE), "id").withColumn("block", own)
-    tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
-    return placed.withColumn("other", F.explode(partners)).select(
-        tile.alias("tile"), "id", "component", "waiting", *_OUTLINE
-    )
-
-
-def _nearest(tiles: DataFrame, sketching: Sketching, quota: int) -> DataFrame:
-    """Each waiting document's candidates by `rank`, up to one beyond the quota."""
-    propose = partial(_propose, sketching, quota + 1)
-    schema = "id long, partner long, distance int, size long"
-    pairs = map_groups(propose, tiles, "tile", "id", schema)
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "partner"))
-    return pairs.distinct().withColumn("rank", rank).where(F.col("rank") <= quota + 1)
-
-
-def _propose(sketching: Sketching, limit: int, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Compare each waiting row's sketch with those before it in its tile."""
-    ids, groups, sizes = (tiles[name].to_numpy() for name in ("id", "component", "n_shingles"))
-    sketches, parities = (unpack_rows(tiles[name], np.uint64) for name in ("sketch", "parity"))
-    earlier = places_in_runs(tiles["tile"].to_numpy()) * np.asarray(tiles["waiting"])
-    for part in bounded_slices(earlier, _PAIRS_AT_ONCE):
-        rows = np.arange(part.start, part.stop)
-        own, other = np.repeat(rows, earlier[part]), ranges(rows - earlier[part], earlier[part])
-        size_ratio = np.minimum(sizes[own], sizes[other]) / np.maximum(sizes[own], sizes[other])
-        possible = (groups[own] != groups[other]) & (size_ratio >= sketching.threshold)
-        own, other = own[possible], other[possible]
-        distance = sketch_distances(sketches.take(own, axis=0), sketches.take(other, axis=0))
-        near = np.flatnonzero(distance <= sketching.max_distance)
-        at_least = sketch_distances(parities[own[near]], parities[other[near]])
-        near = near[at_least <= sketching.max_difference(sizes[own[near]] + sizes[other[near]])]
-        near = near[np.lexsort((distance[near], own[near]))]
-        near = near[places_in_runs(own[near]) < limit]
-        found = ids[own[near]], ids[other[near]], distance[near], sizes[own[near]]
-        yield pa.record_batch(list(found), names=["id", "partner", "distance", "size"])
+def _link(
+    sets: DataFrame, known: DataFrame, texts: DataFrame, sketching: Sketching, sizes: TaskSizes
+) -> DataFrame:
+    """The `known` components, merged by all links between the sets."""
+    spark = sets.sparkSession
+    with Passes(spark) as met, Passes(spark) as outlined, Passes(spark) as proposed:
+        members = met.advance(shared_buckets(sets))
+        outlines = outlined.advance(with_ids(sets.select("id", *OUTLINE), members))
+
+        def propose_and_merge(members: DataFrame, quota: int) -> tuple[DataFrame, DataFrame | None]:
+            """The components after one pass, and whoever had more candidates, if anyone did."""
+            tiles = tile_rows(members, outlines, sizes.block_rows, across_blocks=quota > 1)
+            is_beyond = F.col("rank") > quota
+            pairs, n_beyond = proposed.advance_with(
+                nearest_candidates(tiles, sketching, quota), F.count_if(is_beyond)
+            )
+            links = _confirmed(pairs.where(~is_beyond), texts, sketching, sizes)
+            merged = connected_components(known.union(links))
+            return merged, pairs.where(is_beyond) if n_beyond else None
+
+        # The first pass stays within blocks. That is linear, and merges most of any large group.
+        quota, waiting = 1, None
+        known, _ = propose_and_merge(members, quota)
+        while True:
+            members = open_buckets(members, known, waiting)
+            members, outsiders = met.advance_with(members, F.max("outsiders"))
+            if not outsiders:
+                return known
+            if waiting is None and outsiders > sizes.crowd_rows:
+                members = without_loners(members, texts, sketching, sizes.crowd_rows)
+                members = met.advance(open_buckets(met.advance(members), known, None))
+            quota *= sizes.quota_growth
+            known, waiting = propose_and_merge(members, quota)
+            if waiting is None:
+                return known
 
 
 def _confirmed(

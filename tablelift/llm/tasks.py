@@ -105,7 +105,7 @@ def map_groups(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in _in_slices(batches):
             last_group = run_starts(batch[key].to_numpy())[-1]
             if last_group or (pending and pending[-1][key][-1] != batch[key][0]):
                 yield from function(pa.concat_batches([*pending, batch[:last_group]]))
@@ -115,3 +115,9 @@ def map_groups(
             yield from function(pa.concat_batches(pending))
 
     return map_batches(apply, rows.repartition(key).sortWithinPartitions(key, order), schema)
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+        yield from (batch[start : start + rows] for start in range(0, len(batch), rows))
