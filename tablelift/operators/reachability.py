@@ -65,12 +65,7 @@ def transitive_closure(links: DataFrame, *, work_limit: int | None = None) -> Da
     `work_limit`. If a pass would have to combine more paths than that, the result is None, never
     a part of the closure.
     """
-    search = _Search(materialize(_single_hops(simple_links(links))), depth=1)
-    while not search.finished:
-        if work_limit is not None and search.cost_of_doubling() > work_limit:
-            return None
-        search = search.doubled()
-    return search.paths
+    return _closure(materialize(simple_links(links)), work_limit)
 
 
 def paths_from(links: DataFrame, origins: DataFrame) -> DataFrame:
@@ -104,23 +99,28 @@ def longest_paths(links: DataFrame) -> DataFrame:
     return walks.drop("target")
 
 
-def gained_paths(links: DataFrame, hub: int, new_targets: Sequence[int]) -> DataFrame:
+def gained_paths(
+    links: DataFrame, hub: int, new_targets: Sequence[int], *, paths_per_link: int = 16
+) -> DataFrame:
     """The pairs that become connected when links from `hub` to `new_targets` are added.
 
-    A new path leads to the hub, takes one new link and goes on along old ones. Searches from and
-    to these few nodes thus give the candidates: a node that reaches the hub but not a new target,
-    paired with one that the target reaches but the hub does not.
+    The paths from and to these few nodes give the candidates, of which those that some other path
+    connects already are then removed. A closure answers both questions if no pass of it combines
+    more than `paths_per_link` paths per link. Otherwise they are searched, to the same result.
     """
-    spark, links = links.sparkSession, materialize(simple_links(links))
-    ends = literal_rows(spark, [{"source": node} for node in {hub, *new_targets}], "source bigint")
-    ahead, behind = concurrently(spark, lambda way: paths_from(way, ends), [links, reverse(links)])
-    at_hub, new_target = F.col("source") == hub, F.explode(F.lit(sorted({hub, *new_targets})))
-    opened = ahead.where(~at_hub).join(ahead.where(at_hub), "target", "left_anti")
-    entering = behind.where(at_hub).select("target", new_target, F.col("hops") + 1)
-    entering = entering.toDF("source", "target", "hops")
-    entering = entering.join(reverse(behind), ["source", "target"], "left_anti")
+    spark, nodes = links.sparkSession, sorted({hub, *new_targets})
+    links, n_links = materialize_with(simple_links(links), F.count("*"))
+    ends = literal_rows(spark, [{"source": node} for node in nodes], "source bigint")
+    closure = _closure(links, n_links * paths_per_link)
+    if closure is not None:
+        staying = ends.selectExpr("source", "source AS target", "0 AS hops")
+        ways = (way.where(F.col("source").isin(nodes)) for way in (closure, reverse(closure)))
+        candidates = _through_new_links(*map(staying.unionByName, ways), hub, nodes)
+        return candidates.join(closure, ["source", "target"], "left_anti")
+
+    ways = concurrently(spark, lambda way: paths_from(way, ends), [links, reverse(links)])
     candidates, (n_sources, n_targets) = materialize_with(
-        _fewest_hops(_extend(entering, opened).where("source <> target")),
+        _through_new_links(*ways, hub, nodes),
         F.approx_count_distinct("source"),
         F.approx_count_distinct("target"),
     )
@@ -129,6 +129,22 @@ def gained_paths(links: DataFrame, hub: int, new_targets: Sequence[int]) -> Data
     return reverse(_unconnected(reverse(candidates), reverse(links)))
 
 
+def _through_new_links(
+    ahead: DataFrame, behind: DataFrame, hub: int, new_targets: list[int]
+) -> DataFrame:
+    """Pair what reaches the hub but not a new target with what only that target reaches.
+
+    `ahead` has the paths from the hub and the targets, and `behind` those to them, backwards.
+    """
+    at_hub = F.col("source") == hub
+    opened = ahead.where(~at_hub).join(ahead.where(at_hub), "target", "left_anti")
+    new_target = F.explode(F.lit(new_targets))
+    entering = behind.where(at_hub).select("target", new_target, F.col("hops") + 1)
+    entering = entering.toDF("source", "target", "hops")
+    entering = entering.join(reverse(behind), ["source", "target"], "left_anti")
+    return _fewest_hops(_extend(entering, opened).where("source <> target"))
+
+
 def _unconnected(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """The pairs without a path. Each source is searched from, but only towards some target."""
     on_the_way = reached_from(reverse(links), pairs.selectExpr("target AS source").distinct())
@@ -137,6 +153,15 @@ def _unconnected(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return pairs.join(paths, ["source", "target"], "left_anti")
 
 
+def _closure(links: DataFrame, work_limit: int | None) -> DataFrame | None:
+    search = _Search(_single_hops(links), depth=1)
+    while not search.finished:
+        if work_limit is not None and search.cost_of_doubling() > work_limit:
+            return None
+        search = search.doubled()
+    return search.paths
+
+
 def _search(links: DataFrame, starts: DataFrame) -> DataFrame:
     shortcuts = _Search(_single_hops(links), depth=1)
     search = _Search(starts.withColumn("hops", F.lit(0)), depth=0)

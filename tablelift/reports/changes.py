@@ -60,10 +60,10 @@ def module_changes(before: Database, after: Database) -> DataFrame:
             F.count_if(F.col("model") == VIEW_MODEL).alias("views_changed"),
         )
     )
-    old = before[MODULES].selectExpr("name AS module", "latest_version AS version_before")
-    new = after[MODULES].selectExpr("name AS module", "latest_version AS version_after", "state")
+    old = before[MODULES].selectExpr("id", "latest_version AS version_before")
+    new = after[MODULES].withColumnsRenamed({"name": "module", "latest_version": "version_after"})
     return (
-        new.join(old, "module", "left")
+        new.join(old, "id", "left")
         .select("module", "state", "version_before", "version_after")
         .join(counts, "module", "left")
         .fillna(0)

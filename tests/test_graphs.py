@@ -116,13 +116,15 @@ def test_a_circle_of_many_thousands_is_found_without_its_pairs(spark):
     assert bag(found.groupBy("circle_id", "circle_size").count()) == bag([(0, 50_000, 50_000)])
 
 
-def test_gained_paths_are_the_difference_of_two_closures(spark):
+@pytest.mark.parametrize("paths_per_link", [0, 1000], ids=["by searches", "by closure"])
+def test_gained_paths_are_the_difference_of_two_closures(spark, paths_per_link):
     leading_to_hub = [(n + 1, n) for n in range(100, 110)] + [(105, 7), (3, 108)]
     links, new = random_links(4, 30, 36) + leading_to_hub + [(100, 9)], [1, 2, 100]
     before, after = distances(links), distances(links + [(100, target) for target in new])
     expected = [(a, b, hops) for (a, b), hops in after.items() if a != b and (a, b) not in before]
     assert expected
-    assert bag(gained_paths(frame(spark, LINKS, links), 100, new)) == bag(expected)
+    gained = gained_paths(frame(spark, LINKS, links), 100, new, paths_per_link=paths_per_link)
+    assert bag(gained) == bag(expected)
 
 
 @pytest.mark.parametrize(
@@ -145,7 +147,7 @@ def test_many_groups_can_gain_a_few_that_some_have_already(spark):
     links = [(node, 1) for node in range(10, 60)] + [(2, 3), (10, 3), (11, 10)]
     expected = [(1, 2, 1), (1, 3, 2), *((node, 2, 2) for node in range(10, 60))]
     expected += [(node, 3, 3) for node in range(12, 60)]
-    assert bag(gained_paths(frame(spark, LINKS, links), 1, [2])) == bag(expected)
+    assert bag(gained_paths(frame(spark, LINKS, links), 1, [2], paths_per_link=0)) == bag(expected)
 
 
 def test_the_closure_writes_each_pair_once(spark, written_tables):
