@@ -7,7 +7,6 @@ from collections.abc import Collection
 from pyspark.sql import functions as F
 
 from tablelift.database import Database
-from tablelift.operators.joins import key_join
 from tablelift.operators.mutations import update_from
 from tablelift.ownership import unported_view_owners
 from tablelift.plans.post import BLANK_BODY

@@ -68,7 +68,7 @@ def overview(
 
 
 def typed_overview(state: Database) -> DataFrame:
-    """The overview of all tables with their flags, times, factors and dates, to see types survive."""
+    """The overview of all tables, together with their flags, times, factors and dates."""
     parts = []
     for table, rows in state.tables.items():
         columns = outline_columns(table, rows.columns, F.col)
