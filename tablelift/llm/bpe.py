@@ -110,7 +110,7 @@ class BpeCodec(SegmentEncoder):
         if self._decodes_bytes:
             tokens = {number: _bytes_of(token) for number, token in tokens.items()}
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 1)])
-        super().__init__()
+        super().__init__(self._special)
 
     def encode_segments(self, segments: pa.Array) -> pa.ListArray:
         parts = [self._encode(part.to_pylist()) for part in text_slices(segments, _MERGE_BYTES)]

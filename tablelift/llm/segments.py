@@ -1,12 +1,15 @@
 """Encoding each different stretch of text once, however often it occurs.
 
-Tokenizers that split at white space never let a token run from a visible character into the white
-space after it. A text can be cut at those places, and its ids are those of its segments in a row.
+Most tokenizers never let a token run from a visible character into the white space after it, or
+from a letter into a comma or full stop. A text can be cut at those places, and its ids are those of
+its segments in a row.
 """
 
 from __future__ import annotations
 
+import string
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -15,25 +18,27 @@ import pyarrow.compute as pc
 from tablelift.llm.arrays import flat_bytes, to_lists
 
 MEMORY_BYTES = 48 << 20
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 7 << 20
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The last byte but one of every white-space character that takes several bytes in UTF-8.
 _MARKS_WIDE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xA0, 0xC2))
-# The places where tokenizers differ in what they do around white space.
-_PROBE = "Of the  end.\n\nIt's 12 345,\r\n\t(x) -\n y  é ́z \nend  "
+# The places where tokenizers differ in what they do around white space and punctuation.
+_PROBE = "So, e.g., a.com... Of the  end.\n\nIt's 12 345,\r\n\t(x) -\n y\u00a0 é \u0301z \nend  "
 
 
 class SegmentEncoder(ABC):
     """Encodes texts segment by segment, and remembers up to `MEMORY_BYTES` of the outcomes.
 
-    A tokenizer whose ids would change by the cuts gets whole texts instead.
+    A tokenizer whose ids would change by the cuts gets whole texts instead. That is tried on a
+    text with its `added_tokens`, which could hold such a place themselves.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, added_tokens: Iterable[str]):
         self._segments = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        probe = pa.array([_PROBE])
+        probe = pa.array([" ".join([*added_tokens, _PROBE])])
         in_segments = self.encode_segments(cut_segments(probe)[0])
         self._may_cut = in_segments.flatten() == self.encode_segments(probe).flatten()
 
@@ -59,10 +64,11 @@ class SegmentEncoder(ABC):
         places[places < 0] = len(self._segments) + np.arange(len(new))
         all_ids = pa.concat_arrays([self._ids, self.encode_segments(new)])
         all_segments = pa.concat_arrays([self._segments, new])
-        ids = all_ids.take(places)
-        is_full = all_segments.nbytes + all_ids.nbytes > MEMORY_BYTES
-        self._segments, self._ids = (wanted, ids) if is_full else (all_segments, all_ids)
-        return ids
+        # Frequent segments turn up early, so a full memory gives up its newest quarter.
+        fullness = (all_segments.nbytes + all_ids.nbytes) / MEMORY_BYTES
+        kept = len(all_ids) if fullness <= 1 else int(0.75 * len(all_ids) / fullness)
+        self._segments, self._ids = all_segments[:kept], all_ids[:kept]
+        return all_ids.take(places)
 
 
 def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -71,6 +77,8 @@ def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.flatnonzero(data[1:] <= 0x20) + 1
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[offsets] = is_bound[cuts[_is_space(data, cuts) & _follows_visible(data, cuts)]] = True
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_bound[stops[_IS_LETTER.take(data[stops - 1])]] = True
     bounds = np.flatnonzero(is_bound)
     buffers = pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)
     return pa.StringArray.from_buffers(len(bounds) - 1, *buffers), np.searchsorted(bounds, offsets)

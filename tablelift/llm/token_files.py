@@ -161,7 +161,7 @@ class _LibraryEncoder(SegmentEncoder):
         library.no_truncation()
         library.no_padding()
         self._token_bytes = _token_bytes(library)
-        super().__init__()
+        super().__init__(token.content for token in library.get_added_tokens_decoder().values())
 
     def encode_segments(self, segments: pa.Array) -> pa.ListArray:
         joinable = are_joinable(segments) & (self._token_bytes is not None)

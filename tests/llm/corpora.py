@@ -22,7 +22,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "Word",
     "12 345 !?",
-    "ÉCOLE École İ ΟΔΟΣ é 中文 \U0001f600 a b \x00\x1c",
+    "ÉCOLE École İ ΟΔΟΣ e\u0301 中文 \U0001f600 a\u00a0b\u2028c \x00\x1c",
     "x" * 3000,
     "again and " * 20_000,
 ]

@@ -19,7 +19,7 @@ from tests.support import frame, physical_plan
 
 RULES = [(0, 0, 3), (1, 2, 4), (3, 0, 5), (0, 1, 6), (3, 3, 7), (0, 4, 8), (7, 7, 9), (2, 3, 10)]
 FRAGMENTS = [
-    *"ab 'sdt  \n\t\r\x0b\x1c\x00.!9ÉΣİß \u0085 　́中",
+    *"ab 'sdt  \n\t\r\x0b\x1c\x00.,!9ÉΣİß中\u00a0\u0085\u2028\u2003\u3000\u0301",
     *("\U0001f600", "<|endoftext|>", "<|startoftext|>", " the", "ing", "a" * 70),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)

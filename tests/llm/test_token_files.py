@@ -19,7 +19,7 @@ END = 0
 
 def corpus_rows():
     draw = random.Random(1)
-    spacing = ["a", "'s", " ", " ", "\n", " ", " ", "é", "<|endoftext|>", "9"]
+    spacing = [*"a9é.,  \n\u00a0\u2003", "'s", "<|endoftext|>"]
     rows = [(7 * n - 50, prose(draw, n), "north") for n in range(120)]
     rows += [(2000 + n, "".join(draw.choices(spacing, k=12))) for n in range(300)]
     rows += [*odd_rows(), (2**62, "b"), (2**62, "a")]
@@ -88,6 +88,16 @@ def test_delta_encoding_and_another_tokenizer(spark, output):
     assert found == expected_rows(corpus_rows(), tokenizer)
 
 
+def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts(spark, tmp_path, output):
+    tokenizer = str(tmp_path / "own.json")
+    library = Tokenizer.from_file(vocabulary_path(BYTE_TOKENIZER))
+    library.add_tokens(["again and"])
+    library.save(tokenizer)
+    write_tokens(documents(spark, odd_rows()), output, tokenizer, END)
+    found = read_tokens(spark, output).orderBy("start").collect()
+    assert found == expected_rows(odd_rows(), tokenizer)
+
+
 def test_an_empty_store_can_be_read_but_not_replaced(spark, output):
     arguments = documents(spark, []), output, vocabulary_path(BYTE_TOKENIZER), END
     write_tokens(*arguments)
