@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tablelift.llm.arrays import byte_lengths, offsets_of, record, row_sums, to_lists
 from tablelift.llm.frames import with_fields
 from tablelift.llm.lattice import PieceTrie, piece_probabilities
-from tablelift.llm.tasks import map_batches, map_texts, readable, ship_library, text_slices
+from tablelift.llm.tasks import map_batches, map_texts, readable, prepare_workers, text_slices
 from tablelift.llm.vocabularies import read_vocabulary
 from tablelift.llm.words import Words
 from tablelift.operators.joins import key_join
@@ -71,7 +71,7 @@ def fit_language_model(
     of text. Without passes or documents, the file's scores hold. Repeated rows count each time.
     """
     spark = documents.sparkSession
-    ship_library()
+    prepare_workers()
     pieces = piece_probabilities(read_vocabulary(spark, vocabulary))
     trie = spark.sparkContext.broadcast(PieceTrie(list(pieces)))
     texts = documents.select(readable("text").alias("text"))

@@ -19,13 +19,20 @@ from tablelift.workspace import scratch_folder
 
 SLICE_BYTES = 4 << 20
 
+# Both the JVM, outside its heap, and the worker hold a batch several times over.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 _shipping = Lock()
 
 
-def ship_library() -> None:
-    """Make the library importable by Python workers, whether or not they have it installed."""
+def prepare_workers() -> None:
+    """Make the library importable by Python workers, and keep their batches small.
+
+    A batch size that the session has set stays as it is.
+    """
+    spark = SparkSession.active()
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
     with _shipping:
-        _ship_once(SparkSession.active().sparkContext)
+        _ship_once(spark.sparkContext)
 
 
 @lru_cache(maxsize=1)
@@ -59,10 +66,10 @@ def map_arrays(
     """A column computed by `function`, which answers each batch of values in one or more parts."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             yield from function(batch)
 
-    ship_library()
+    prepare_workers()
     # The mark keeps the optimizer from running the function again for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
 
@@ -87,8 +94,8 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """The rows that `function` makes of each partition's batches."""
-    ship_library()
-    return rows.mapInArrow(function, schema)
+    prepare_workers()
+    return rows.mapInArrow(lambda batches: function(_releasing_memory(batches)), schema)
 
 
 def map_groups(
@@ -121,3 +128,10 @@ def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
         yield from (batch[start : start + rows] for start in range(0, len(batch), rows))
+
+
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Workers outlive tasks, and Arrow would hold on to what the hungriest batch once needed."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()

@@ -175,7 +175,7 @@ def _telling_features(sample: DataFrame, n_categories: int, max_features: int) -
     return pa.array(sorted(forms), pa.string())
 
 
-def _uses(texts: pa.Array, sides: Mapping[str, np.ndarray]) -> list[pa.RecordBatch]:
+def _uses(texts: pa.Array, sides: Mapping[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Per form and side, the uses by its texts. A text uses each of its words once."""
     words = Words.of(texts.cast(pa.string()))
     text, word, _ = words.tally()
@@ -183,10 +183,10 @@ def _uses(texts: pa.Array, sides: Mapping[str, np.ndarray]) -> list[pa.RecordBat
         side: np.bincount(word, is_on_side[text], len(words.distinct)).astype(float)
         for side, is_on_side in sides.items()
     }
-    uses = pa.concat_tables(pa.table({"form": form, **counts}) for form in _forms(words.distinct))
-    sums = uses.drop_null().group_by("form", use_threads=False)
-    sums = sums.aggregate([(side, "sum") for side in sides])
-    return sums.rename_columns(uses.column_names).to_batches()
+    for form in _forms(words.distinct):
+        uses = pa.table({"form": form, **counts}).drop_null()
+        sums = uses.group_by("form", use_threads=False).aggregate([(side, "sum") for side in sides])
+        yield from sums.rename_columns(uses.column_names).to_batches()
 
 
 def _log_likelihood_ratio(inside: Column, outside: Column, usual_share: float) -> Column:
