@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -184,13 +185,13 @@ class _LibraryEncoder(SegmentEncoder):
 
 
 def _token_bytes(library: Tokenizer) -> np.ndarray | None:
-    """How many bytes of text each id stands for, if the tokenizer accounts for every byte."""
+    """How many bytes each id stands for, if every byte has an id and no id crosses a cut."""
     splitter, added = library.pre_tokenizer, library.get_added_tokens_decoder()
     affixes = [getattr(library.model, name, True) for name in _AFFIXES]
-    strips = [token.lstrip or token.rstrip for token in added.values()]
+    crossing = [t.lstrip or t.rstrip or re.search(r"[\s,.]", t.content) for t in added.values()]
     if not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
         return None
-    if library.normalizer or any(affixes) or any(strips):
+    if library.normalizer or any(affixes) or any(crossing):
         return None
     lengths = {number: len(token) for token, number in library.get_vocab().items()}
     lengths |= {number: len(token.content.encode()) for number, token in added.items()}
