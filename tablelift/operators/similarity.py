@@ -18,6 +18,10 @@ from tablelift.operators.joins import key_join, matching, unmatched
 from tablelift.operators.mutations import union_all
 from tablelift.workspace import materialize, materialize_with
 
+# Cutting a name again costs about as much as this many comparisons, and a pass at least that many.
+_COMPARISONS_PER_CUT = 16
+_COMPARISONS_PER_PASS = 1_000_000
+
 
 def closest_matches(
     probes: DataFrame,
@@ -63,8 +67,9 @@ def near_matches(
     Both sides must agree in the `within` columns. Edits count Unicode code points. The result has
     the two rows as the structs `probe` and `match`, and their `distance`; a pair can occur once
     for each piece that it shares. Blocks with more than `probes_per_block` probes are cut again,
-    which bounds the comparisons per name and does not change which pairs are found. With
-    `closest_only`, pairs that a closer one outdoes may be left out.
+    and smaller ones too while many names are left. That bounds the comparisons per name and does
+    not change which pairs are found. With `closest_only`, pairs that a closer one outdoes may be
+    left out.
     """
     length = F.length(text)
     sizes = F.sequence(F.greatest(length - max_distance, F.lit(0)), length + max_distance)
@@ -76,14 +81,14 @@ def near_matches(
     for name in within:
         distance = F.when(probe[name] == match[name], distance)
 
-    found = []
+    found, most_probes = [], probes_per_block
     while True:
         probes = _cut(probes, max_distance, max_shift=max_distance)
         names = _cut(names, max_distance, max_shift=0)
         # A remainder of at most k characters cannot be told from any other by cutting it.
         per_block = probes.where(F.col("size") > max_distance).groupBy("block").count()
         crowded, crowded_count = materialize_with(
-            per_block.where(F.col("count") > probes_per_block).select("block"), F.count("*")
+            per_block.where(F.col("count") > most_probes).select("block"), F.count("*")
         )
         partners = probes.select("block", "probe")
         if crowded_count:
@@ -98,8 +103,14 @@ def near_matches(
         matched = F.when(probe.isNotNull(), match).alias("match")
         met = met.where("probe IS NULL OR distance >= 0")
         met = met.select(going_on, probe, matched, "distance")
-        met = materialize(_closest(met, text, "going_on", "probe") if closest_only else met)
+        met, n_names = materialize_with(
+            _closest(met, text, "going_on", "probe") if closest_only else met, F.count("going_on")
+        )
         found.append(met)
+        if not n_names:
+            break
+        worth_a_cut = max(_COMPARISONS_PER_CUT, _COMPARISONS_PER_PASS // n_names)
+        most_probes = min(probes_per_block, worth_a_cut)
         names = met.where("probe IS NULL").select("going_on.*")
         probes = materialize(matching(probes, names, ["block"]).distinct())
 
