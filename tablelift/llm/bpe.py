@@ -31,11 +31,11 @@ from tablelift.llm.arrays import (
 from tablelift.llm.frames import with_fields
 from tablelift.llm.merges import MergeTable
 from tablelift.llm.segments import SLICE_BYTES, SegmentEncoder
-from tablelift.llm.tasks import map_arrays, map_texts, text_slices
+from tablelift.llm.tasks import map_arrays, map_texts, readable, text_slices
 from tablelift.llm.vocabularies import read_vocabulary
 
 _MERGE_BYTES = 1 << 18
-_DECODE_IDS = 1 << 21
+_DECODE_IDS = 1 << 18
 # Stands for a special token among the words. It is no letter of the byte alphabet.
 _PLACEHOLDER = "\0"
 
@@ -59,8 +59,7 @@ def decode(rows: DataFrame, tokenizer: str) -> DataFrame:
     codec = _shared_codec(rows, tokenizer)
 
     def spell(ids: pa.Array) -> Iterator[pa.Array]:
-        lengths = np.asarray(pc.list_value_length(ids).fill_null(0))
-        return (codec.value.decode(ids[part]) for part in bounded_slices(lengths, _DECODE_IDS))
+        return map(codec.value.decode, _id_slices(ids))
 
     return rows.withColumn("decoded", map_arrays(spell, "ids", "string"))
 
@@ -69,14 +68,20 @@ def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
     """`encode` and then `decode` in one pass, to see what a tokenizer keeps of each text."""
     codec = _shared_codec(documents, tokenizer)
 
-    def there_and_back(texts: pa.Array) -> pa.Array:
-        ids = codec.value.encode(texts)
-        return record(ids=ids, decoded=codec.value.decode(ids))
+    def there_and_back(texts: pa.Array) -> Iterator[pa.Array]:
+        for encoded in map(codec.value.encode, text_slices(texts, SLICE_BYTES)):
+            for ids in _id_slices(encoded):
+                yield record(ids=ids, decoded=codec.value.decode(ids))
 
-    both = map_texts(there_and_back, "text", "ids array<int>, decoded string", SLICE_BYTES)
+    both = map_arrays(there_and_back, readable("text"), "ids array<int>, decoded string")
     return with_fields(documents, both)
 
 
+def _id_slices(ids: pa.Array) -> Iterator[pa.Array]:
+    lengths = np.asarray(pc.list_value_length(ids).fill_null(0))
+    return (ids[part] for part in bounded_slices(lengths, _DECODE_IDS))
+
+
 def _shared_codec(rows: DataFrame, tokenizer: str) -> Broadcast[BpeCodec]:
     spark = rows.sparkSession
     return spark.sparkContext.broadcast(BpeCodec(read_vocabulary(spark, tokenizer).decode()))

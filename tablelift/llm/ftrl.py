@@ -25,11 +25,16 @@ class Ftrl:
     epochs: int = 3
     batch_rows: int = 32
 
-    def fit(self, rows: SparseRows, labels: np.ndarray, classes: int) -> np.ndarray:
-        """A row of weights per class. Those that the L1 penalty outweighs are exactly zero."""
+    def fit(
+        self, rows: SparseRows, labels: np.ndarray, classes: int, among: np.ndarray | None = None
+    ) -> np.ndarray:
+        """A row of weights per class, learned from all rows or from those numbered in `among`.
+
+        Weights that the L1 penalty outweighs are exactly zero.
+        """
         pull, squares = np.zeros((2, classes, rows.width), np.float32)
-        shuffler = np.random.default_rng(0)
-        order = np.concatenate([shuffler.permutation(len(rows)) for _ in range(self.epochs)])
+        shuffler, among = np.random.default_rng(0), np.arange(len(rows)) if among is None else among
+        order = np.concatenate([shuffler.permutation(among) for _ in range(self.epochs)])
         for start in range(0, len(order), self.batch_rows):
             chosen = order[start : start + self.batch_rows]
             used, batch = rows.take(chosen).compact()

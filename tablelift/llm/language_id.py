@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelift.functions.literals import mapped
-from tablelift.llm.arrays import code_points, from_lists, record, row_sums, run_starts, to_lists
+from tablelift.llm.arrays import code_points, record, row_sums, run_starts
 from tablelift.llm.frames import with_fields
 from tablelift.llm.ftrl import Ftrl, fit_temperature, logits, softmax
 from tablelift.llm.tasks import map_batches, map_texts, readable, text_slices
-from tablelift.llm.training import SparseRows, labelled_sample
+from tablelift.llm.training import SPARSE_ROW, SparseRows, fit_in_task, labelled_sample
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -66,19 +67,13 @@ def fit_language_identifier(
 
     crowding = mapped(F.col("lang"), sizes)
     sample = labelled_sample(labelled, labelled.select("doc_id", "lang"), max_rows, crowding)
-    names, rows = _collect_features(sample, idf)
-    languages, labels = np.unique(names, return_inverse=True)
-    seen, rows = rows.compact()
-    calibration, training = np.split(np.arange(len(rows)), [int(CALIBRATION_SHARE * len(rows))])
-    weights = learner.fit(rows.take(training), labels[training], len(languages))
-    scores = logits(rows.take(calibration), weights) if len(calibration) else np.empty((0, 0))
 
-    active = np.flatnonzero(weights.any(axis=0))
-    places = np.full(_FEATURES, len(active), np.int32)
-    places[seen[active]] = np.arange(len(active))
-    stored = np.pad(weights[:, active], ((0, 0), (0, 1)))
-    temperature = fit_temperature(scores, labels[calibration])
-    return LanguageIdentifier(tuple(languages), idf, places, stored, temperature)
+    def extract(texts: pa.Array) -> pa.Array:
+        return tf_idf(texts, idf).to_arrow()
+
+    sample = sample.withColumn("draw", F.xxhash64("text", "lang"))
+    sample = with_fields(sample, map_texts(extract, "text", SPARSE_ROW, _BLOCK)).drop("text")
+    return fit_in_task(partial(_fit, idf, learner), sample)
 
 
 def identify_languages(documents: DataFrame, model: LanguageIdentifier) -> DataFrame:
@@ -168,17 +163,18 @@ def _document_frequencies(documents: DataFrame) -> np.ndarray:
     return np.bincount(totals["feature"].to_numpy(), totals["found"], _FEATURES)
 
 
-def _collect_features(sample: DataFrame, idf: np.ndarray) -> tuple[np.ndarray, SparseRows]:
-    """The sample's languages and features, in a shuffled order that depends on content alone."""
+def _fit(idf: np.ndarray, learner: Ftrl, sample: pa.Table) -> LanguageIdentifier:
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    seen, rows = SparseRows.from_arrow(sample, _FEATURES).compact()
+    # A shuffled order that depends on the content alone.
+    order = np.argsort(sample["draw"].to_numpy())
+    calibration, training = np.split(order, [int(CALIBRATION_SHARE * len(rows))])
+    weights = learner.fit(rows, labels, len(languages), among=training)
+    scores = logits(rows.take(calibration), weights) if len(calibration) else np.empty((0, 0))
 
-    def extract(texts: pa.Array) -> pa.Array:
-        rows = tf_idf(texts, idf)
-        features = to_lists(rows.columns.astype(np.int32), rows.offsets)
-        return record(features=features, values=to_lists(rows.values, rows.offsets))
-
-    extracted = map_texts(extract, "text", "features array<int>, values array<float>", _BLOCK)
-    sample = with_fields(sample.withColumn("draw", F.xxhash64("text", "lang")), extracted)
-    table = sample.drop("text").toArrow().sort_by("draw")
-    features, offsets = from_lists(table["features"])
-    rows = SparseRows(offsets, features, from_lists(table["values"])[0], _FEATURES)
-    return table["lang"].to_numpy(), rows
+    active = np.flatnonzero(weights.any(axis=0))
+    places = np.full(_FEATURES, len(active), np.int32)
+    places[seen[active]] = np.arange(len(active))
+    stored = np.pad(weights[:, active], ((0, 0), (0, 1)))
+    temperature = fit_temperature(scores, labels[calibration])
+    return LanguageIdentifier(tuple(languages), idf, places, stored, temperature)

@@ -95,7 +95,12 @@ def map_batches(
 ) -> DataFrame:
     """The rows that `function` makes of each partition's batches."""
     prepare_workers()
-    return rows.mapInArrow(lambda batches: function(_releasing_memory(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(_releasing_memory(batches))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(

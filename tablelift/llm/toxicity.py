@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelift.llm.arrays import bounded_slices, byte_lengths, from_lists, owners, record, to_lists
+from tablelift.llm.arrays import bounded_slices, byte_lengths, from_lists, owners, record
 from tablelift.llm.chains import Chain, Logistic
 from tablelift.llm.frames import with_fields
 from tablelift.llm.tasks import SLICE_BYTES, map_batches, map_texts, readable
-from tablelift.llm.training import SparseRows, labelled_sample
+from tablelift.llm.training import SPARSE_ROW, SparseRows, fit_in_task, labelled_sample
 from tablelift.llm.words import Words
 from tablelift.workspace import Passes
 
@@ -87,17 +87,16 @@ def fit_toxicity_model(
         features = _telling_features(sample, len(categories), max_features)
 
         def extract(texts: pa.Array) -> pa.Array:
-            rows = _feature_rows(texts, features)
-            columns = to_lists(rows.columns, rows.offsets)
-            return record(columns=columns, values=to_lists(rows.values, rows.offsets))
-
-        extracted = map_texts(extract, "text", "columns array<long>, values array<double>")
-        sample = with_fields(sample.withColumn("draw", F.xxhash64("text", "labels")), extracted)
-        table = sample.drop("text").toArrow().sort_by("draw")
-    columns, offsets = from_lists(table["columns"])
-    rows = SparseRows(offsets, columns, from_lists(table["values"])[0], 2 * len(features))
-    known = from_lists(table["labels"])[0].reshape(-1, len(categories))
-    return ToxicityModel(categories, features, Chain.fit(rows, known, folds, learner))
+            return _feature_rows(texts, features).to_arrow()
+
+        def fit(table: pa.Table) -> Chain:
+            table = table.sort_by("draw")
+            known = from_lists(table["labels"])[0].reshape(-1, len(categories))
+            return Chain.fit(SparseRows.from_arrow(table, 2 * len(features)), known, folds, learner)
+
+        sample = sample.withColumn("draw", F.xxhash64("text", "labels"))
+        sample = with_fields(sample, map_texts(extract, "text", SPARSE_ROW)).drop("text")
+        return ToxicityModel(categories, features, fit_in_task(fit, sample))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelift.llm.arrays import offsets_of, ranges, row_sums
+from tablelift.llm.arrays import from_lists, offsets_of, ranges, record, row_sums, to_lists
 from tablelift.llm.frames import uniform
+from tablelift.llm.tasks import map_batches
+
+Model = TypeVar("Model")
+
+SPARSE_ROW = "columns array<int>, values array<float>"
 
 
 def fold(doc_id: Column | str, folds: int) -> Column:
@@ -30,6 +39,17 @@ def labelled_sample(
     return texts.join(F.broadcast(drawn), "doc_id").drop("doc_id").distinct()
 
 
+def fit_in_task(fit: Callable[[pa.Table], Model], sample: DataFrame) -> Model:
+    """Fit a model to a bounded sample on an executor, so that only the model comes back."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(held)))]})
+
+    fitted = map_batches(apply, sample.repartition(1), "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(sample.limit(0).toArrow())
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))
@@ -44,6 +64,18 @@ class SparseRows:
     values: np.ndarray
     width: int
 
+    @classmethod
+    def from_arrow(cls, table: pa.Table, width: int) -> SparseRows:
+        """The matrix in the columns of `SPARSE_ROW`."""
+        columns, offsets = from_lists(table["columns"])
+        return cls(offsets, columns, from_lists(table["values"])[0], width)
+
+    def to_arrow(self) -> pa.Array:
+        """One `SPARSE_ROW` per row."""
+        columns = to_lists(self.columns.astype(np.int32), self.offsets)
+        values = to_lists(self.values.astype(np.float32), self.offsets)
+        return record(columns=columns, values=values)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
