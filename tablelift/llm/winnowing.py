@@ -34,7 +34,7 @@ def fingerprint(text: Column | str, k: int = 5, window: int = 8, token: str = WO
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(token), 0)
     codes = F.transform(tokens, lambda item: F.xxhash64(item))
     hashes = once(codes, lambda values: _rolling_hashes(values, k))
-    return once(F.reverse(hashes), lambda backwards: _selected(backwards, window))
+    return once(hashes, lambda values: _selected(values, window))
 
 
 def with_fingerprints(documents: DataFrame, **options: int | str) -> DataFrame:
@@ -79,7 +79,7 @@ def _rolling_hashes(codes: Column, k: int) -> Column:
     These are the values of the recurrence `next = hash << 1 ^ entering ^ leaving << k`. SQL has no
     scan over an array, so all k-grams roll their first token in, then their second, and so on.
     """
-    count = F.greatest(F.size(codes) - k + 1, F.least(F.size(codes), F.lit(1)))
+    count = _runs(codes, k)
 
     def roll(hashes: Column, place: int) -> Column:
         return F.zip_with(
@@ -91,19 +91,25 @@ def _rolling_hashes(codes: Column, k: int) -> Column:
     return reduce(roll, range(2, k + 1), F.slice(codes, 1, count))
 
 
-def _selected(backwards: Column, window: int) -> Column:
-    """Winnow hashes given in reverse, where a window's first minimum is its rightmost one."""
-    size = F.size(backwards)
-    count = F.greatest(size - window + 1, F.least(size, F.lit(1)))
+def _selected(hashes: Column, window: int) -> Column:
+    """Winnow by doubling: a window's minimum is the lesser one of two windows that cover it."""
 
-    def place_of_minimum(_: Column, start: Column) -> Column:
-        hashes = F.slice(backwards, start + 1, window)
-        return start + once(hashes, lambda own: F.array_position(own, F.array_min(own))).cast("int")
+    def lesser(left: Column, right: Column) -> Column:
+        return F.when(F.get(hashes, right) <= F.get(hashes, left), right).otherwise(left)
 
-    places = F.array_distinct(F.transform(F.array_repeat(F.lit(0), count), place_of_minimum))
+    def widen(minima: Column, step: int) -> Column:
+        return once(minima, lambda at: F.zip_with(at, F.slice(at, step + 1, F.size(at)), lesser))
+
+    places, covered = F.transform(hashes, lambda _, place: place), 1
+    while covered < window:
+        step = min(covered, window - covered)
+        places, covered = widen(places, step), covered + step
     return F.transform(
-        F.reverse(places),
-        lambda place: F.struct(
-            (size - place).alias("position"), F.element_at(backwards, place).alias("hash")
-        ),
+        F.array_distinct(F.slice(places, 1, _runs(hashes, window))),
+        lambda place: F.struct(place.alias("position"), F.get(hashes, place).alias("hash")),
     )
+
+
+def _runs(items: Column, length: int) -> Column:
+    """The number of runs of `length` items. Fewer items, but for none, count as one run."""
+    return F.greatest(F.size(items) - length + 1, F.least(F.size(items), F.lit(1)))

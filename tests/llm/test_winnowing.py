@@ -33,7 +33,7 @@ def winnowed(text, k, window):
     return [(place, hashes[place]) for place in sorted(places)]
 
 
-@pytest.mark.parametrize(("k", "window"), [(5, 8), (1, 1), (2, 4)])
+@pytest.mark.parametrize(("k", "window"), [(5, 8), (1, 1), (2, 4), (3, 7)])
 def test_selections_equal_those_of_a_rolling_hash(spark, k, window):
     draw = random.Random(k)
     with_ties = [(n, " ".join(draw.choices("ab", k=n))) for n in range(40)]
