suggest_missing_refs: search the registered names once

Symptom: Suggesting names read six times the rows of its input and shuffled every registered name again for each edit distance.
Evidence: On the large input, the misses shared a 1.9M-row scratch table with the names, and it was scanned six times; the two cuts of all names wrote 188 and 339 MB of shuffle.
Fix: One grouping writes names and misses as separate tables, and one narrow cut of the names serves every distance; only crowded blocks are searched by rising distance.
Effect: at 1 GB of input CPU 661 -> 682 s, shuffle 3.85 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 0.87 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 873 -> 1143 MB; at 6 GB of input CPU 4626 -> 3296 s, shuffle 49.47 -> 29.37 GB, spill 0.00 -> 0.00 GB, read 20.05 -> 6.09 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 558 -> 537 MB.

@@ -5,11 +5,16 @@ nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). So an e
 finds every candidate. Names that share a piece form a block. Common prefixes make some blocks
 crowded; there the shared piece is removed from both sides, which keeps them within k edits, and
 the remainders are cut again. No candidate is ever dropped.
+
+A text within e < k edits contains one of the last e + 1 pieces intact, so the first cut, the only
+one that all names go through, serves the search for every smaller distance as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +28,15 @@ _COMPARISONS_PER_CUT = 16
 _COMPARISONS_PER_PASS = 1_000_000
 
 
+class _Blocks(NamedTuple):
+    """The rows that are still to be paired, and how many probes a block may have after its cut."""
+
+    probes: DataFrame
+    names: DataFrame
+    most_probes: int
+    whole_texts: bool = False
+
+
 def closest_matches(
     probes: DataFrame,
     names: DataFrame,
@@ -31,25 +45,11 @@ def closest_matches(
     within: Sequence[str] = (),
     max_distance: int = 2,
 ) -> DataFrame:
-    """One row of `near_matches` per probe that has any: the closest, and of those the first text.
-
-    Each distance is searched only for the probes that no smaller one has answered, since every
-    further edit multiplies both the candidates and the pairs.
-    """
-    found = []
-    for distance in range(min(1, max_distance), max_distance + 1):
-        if found:
-            answered = found[-1].select("probe.*")
-            probes, remaining = materialize_with(
-                unmatched(probes, answered, [*within, text]), F.count("*")
-            )
-            if not remaining:
-                break
-        near = near_matches(
-            probes, names, text, within=within, max_distance=distance, closest_only=True
-        )
-        found.append(materialize(_closest(near, text, "probe")))
-    return union_all(found)
+    """One row of `near_matches` per probe that has any: the closest, of those the first text."""
+    near = near_matches(
+        probes, names, text, within=within, max_distance=max_distance, closest_only=True
+    )
+    return materialize(_closest(near, text, "probe"))
 
 
 def near_matches(
@@ -69,7 +69,8 @@ def near_matches(
     for each piece that it shares. Blocks with more than `probes_per_block` probes are cut again,
     and smaller ones too while many names are left. That bounds the comparisons per name and does
     not change which pairs are found. With `closest_only`, pairs that a closer one outdoes may be
-    left out.
+    left out: crowded blocks are searched at each distance only for the probes that no smaller one
+    has answered, since every further edit multiplies both the candidates and the pairs.
     """
     length = F.length(text)
     sizes = F.sequence(F.greatest(length - max_distance, F.lit(0)), length + max_distance)
@@ -81,40 +82,94 @@ def near_matches(
     for name in within:
         distance = F.when(probe[name] == match[name], distance)
 
-    found, most_probes = [], probes_per_block
-    while True:
-        probes = _cut(probes, max_distance, max_shift=max_distance)
-        names = _cut(names, max_distance, max_shift=0)
-        # A remainder of at most k characters cannot be told from any other by cutting it.
-        per_block = probes.where(F.col("size") > max_distance).groupBy("block").count()
-        crowded, crowded_count = materialize_with(
-            per_block.where(F.col("count") > most_probes).select("block"), F.count("*")
-        )
-        partners = probes.select("block", "probe")
-        if crowded_count:
-            # One null stands in for a crowded block's probes, so the same join picks its names.
-            partners = key_join(partners, crowded, ["block"], "left_anti")
-            partners = partners.unionByName(crowded, allowMissingColumns=True)
-        met = key_join(names, partners, ["block"]).withColumn("distance", distance)
-        if not crowded_count:
-            found.append(met)
-            break
-        going_on = F.when(probe.isNull(), F.struct(*names.columns)).alias("going_on")
-        matched = F.when(probe.isNotNull(), match).alias("match")
-        met = met.where("probe IS NULL OR distance >= 0")
-        met = met.select(going_on, probe, matched, "distance")
-        met, n_names = materialize_with(
-            _closest(met, text, "going_on", "probe") if closest_only else met, F.count("going_on")
-        )
-        found.append(met)
-        if not n_names:
-            break
-        worth_a_cut = max(_COMPARISONS_PER_CUT, _COMPARISONS_PER_PASS // n_names)
-        most_probes = min(probes_per_block, worth_a_cut)
-        names = met.where("probe IS NULL").select("going_on.*")
-        probes = materialize(matching(probes, names, ["block"]).distinct())
-
-    return union_all(met.select(probe, match, "distance") for met in found).where("distance >= 0")
+    compare = partial(
+        _compare,
+        text=text,
+        distance=distance,
+        probes_per_block=probes_per_block,
+        closest_only=closest_only,
+    )
+    uncut = _Blocks(probes, names, probes_per_block, whole_texts=True)
+    pairs, crowded = compare(uncut, max_distance)
+    found = [pairs]
+    distances = range(1, max_distance + 1) if closest_only else [max_distance]
+    for edits in distances if crowded else ():
+        needed = F.col("piece") >= max_distance - edits
+        probes, names = crowded.probes.where(needed), crowded.names.where(needed)
+        if closest_only:
+            answered = union_all(found).where(F.col("distance") < edits)
+            probes, remaining = materialize_with(
+                unmatched(probes, answered, ["probe"]), F.count("*")
+            )
+            if not remaining:
+                continue
+        left = _Blocks(probes, names, crowded.most_probes)
+        while left:
+            pairs, left = compare(left, edits)
+            found.append(pairs)
+        if edits < max_distance:
+            found = [materialize(_closest(union_all(found), text, "probe"))]
+    return union_all(found)
+
+
+def _compare(
+    blocks: _Blocks,
+    edits: int,
+    *,
+    text: str,
+    distance: Column,
+    probes_per_block: int,
+    closest_only: bool,
+) -> tuple[DataFrame, _Blocks | None]:
+    """Cut blocks once. Gives the near pairs of the small ones, and the crowded ones, if any."""
+    probes = _cut(blocks.probes, edits, max_shift=edits)
+    names = _cut(blocks.names, edits, max_shift=0)
+    # A remainder of at most k characters cannot be told from any other by cutting it.
+    per_block = probes.where(F.col("size") > edits).groupBy("block").count()
+    crowded, crowded_count = materialize_with(
+        per_block.where(F.col("count") > blocks.most_probes).select("block"), F.count("*")
+    )
+    partners = probes.select("block", "probe")
+    if crowded_count:
+        # One null stands in for a crowded block's probes, so the same join picks its names.
+        partners = key_join(partners, crowded, ["block"], "left_anti")
+        partners = partners.unionByName(crowded, allowMissingColumns=True)
+    if blocks.whole_texts:
+        met = _join_first_cut(names, partners, text, edits)
+    else:
+        met = key_join(names, partners, ["block"])
+    met = met.withColumn("distance", distance)
+    if not crowded_count:
+        return _near_pairs(met), None
+
+    probe = F.col("probe")
+    going_on = F.when(probe.isNull(), F.struct(*names.columns)).alias("going_on")
+    matched = F.when(probe.isNotNull(), F.col("match")).alias("match")
+    met = met.where("probe IS NULL OR distance >= 0")
+    met = met.select(going_on, probe, matched, "distance")
+    met, n_names = materialize_with(
+        _closest(met, text, "going_on", "probe") if closest_only else met, F.count("going_on")
+    )
+    if not n_names:
+        return _near_pairs(met), None
+    worth_a_cut = max(_COMPARISONS_PER_CUT, _COMPARISONS_PER_PASS // n_names)
+    names = met.where("probe IS NULL").select("going_on.*")
+    probes = materialize(matching(probes, names, ["block"]).distinct())
+    return _near_pairs(met), _Blocks(probes, names, min(probes_per_block, worth_a_cut))
+
+
+def _join_first_cut(names: DataFrame, partners: DataFrame, text: str, edits: int) -> DataFrame:
+    """Every name passes this shuffle, so it goes as plain columns and without its remainder."""
+    fields = {f"match_{no}": field.name for no, field in enumerate(names.schema["match"].dataType)}
+    narrow = names.select("block", "piece", "match.*").toDF("block", "piece", *fields)
+    match = F.struct(*[F.col(alias).alias(name) for alias, name in fields.items()])
+    size = F.length(match[text])
+    remainder = _remainder(match[text], size, *_usual_place(size, edits))
+    return key_join(narrow, partners, ["block"]).withColumns({"match": match, **remainder})
+
+
+def _near_pairs(met: DataFrame) -> DataFrame:
+    return met.select("probe", "match", "distance").where("distance >= 0")
 
 
 def _closest(pairs: DataFrame, text: str, *key: str) -> DataFrame:
@@ -133,28 +188,35 @@ def _whole_texts(
 
 
 def _cut(rows: DataFrame, max_distance: int, max_shift: int) -> DataFrame:
-    """Replace each row by one per piece and place, with that piece moved from text to block."""
-    pieces = max_distance + 1
+    """Replace each row by one per `piece` and place, with that piece moved from text to block."""
     piece, shift, size, rest = (F.col(name) for name in ("piece", "shift", "size", "rest"))
     # Some intact piece number i has at most i edits before it and at most k - i after it.
     places = [
         F.struct(F.lit(number).alias("piece"), F.lit(offset).alias("shift"))
-        for number in range(pieces)
+        for number in range(max_distance + 1)
         for offset in range(-min(number, max_shift), min(number, max_shift) + 1)
     ]
-    usual_start = F.floor(piece * size / pieces).cast("int")
-    width = F.floor((piece + 1) * size / pieces).cast("int") - usual_start
+    usual_start, width = _usual_place(size, max_distance)
     start = usual_start + shift
     edits_after = F.abs(F.length(rest) - size - shift)
+    block = F.xxhash64("block", piece, F.substring(rest, start + 1, width))
     return (
-        rows.select("*", F.inline(F.array(*places)))
+        rows.drop("piece")
+        .select("*", F.inline(F.array(*places)))
         .where(start.between(0, F.length(rest) - width) & (edits_after <= max_distance - piece))
-        .withColumns(
-            {
-                "block": F.xxhash64("block", piece, F.substring(rest, start + 1, width)),
-                "rest": F.concat(F.left(rest, start), F.substr(rest, start + width + 1)),
-                "size": size - width,
-            }
-        )
-        .drop("piece", "shift")
+        .withColumns({"block": block, **_remainder(rest, size, start, width)})
+        .drop("shift")
     )
+
+
+def _usual_place(size: Column, max_distance: int) -> tuple[Column, Column]:
+    """The start and width of a row's `piece` in a name of the given size."""
+    piece, pieces = F.col("piece"), max_distance + 1
+    start = F.floor(piece * size / pieces).cast("int")
+    return start, F.floor((piece + 1) * size / pieces).cast("int") - start
+
+
+def _remainder(text: Column, size: Column, start: Column, width: Column) -> dict[str, Column]:
+    """The columns `rest` and `size` once a piece is taken out of a text."""
+    rest = F.concat(F.left(text, start), F.substr(text, start + width + 1))
+    return {"rest": rest, "size": size - width}

@@ -16,7 +16,7 @@ from tablelift.operators.references import SYMBOLIC_NAME, registered
 from tablelift.operators.similarity import closest_matches
 from tablelift.ownership import entries_of, module_states
 from tablelift.schema import table_of
-from tablelift.workspace import materialize, materialize_with
+from tablelift.workspace import materialize, materialize_parts, materialize_with
 
 # For each model that has a table, the column that people know a record by.
 TITLE_COLUMNS = {
@@ -57,13 +57,21 @@ def suggest_names(refs: DataFrame, registry: DataFrame, max_distance: int = 2) -
     Ties go to the first name in code point order. Without a name within `max_distance` edits,
     `suggestion`, `distance` and `res_id` are null.
     """
-    answers = registered(registry).groupBy(*SYMBOLIC_NAME).agg(F.min("res_id").alias("res_id"))
-    asked = refs.select(*SYMBOLIC_NAME).dropna().distinct()
-    # Both sides have one row per name, so one join yields the names and the misses together.
-    everything = materialize(answers.join(asked, SYMBOLIC_NAME, "full"))
-    names, missing = everything.dropna(), everything.where("res_id IS NULL").drop("res_id")
-
+    entries = registered(registry).select(*SYMBOLIC_NAME, "res_id")
+    both = entries.unionByName(refs.select(*SYMBOLIC_NAME), allowMissingColumns=True)
+    # One grouping yields the names and the misses together: a miss is left without an id.
+    everything = (
+        both.dropna(subset=SYMBOLIC_NAME)
+        .groupBy(*SYMBOLIC_NAME)
+        .agg(F.min("res_id").alias("res_id"))
+        .withColumn("missed", F.col("res_id").isNull().cast("int"))
+    )
     group = ["module", "model"]
+    # Names that lie together by group compress better, in these files and in the search's shuffle.
+    everything = everything.sortWithinPartitions("missed", *group)
+    names, misses = materialize_parts(everything, "missed", 2)
+    missing = misses.drop("res_id")
+
     closest = closest_matches(missing, names, "name", within=group, max_distance=max_distance)
     answers = closest.selectExpr("probe.*", "match.name AS suggestion", "distance", "match.res_id")
     return missing.join(answers, SYMBOLIC_NAME, "left")

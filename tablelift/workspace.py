@@ -67,6 +67,22 @@ def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, A
     return Passes(rows.sparkSession).advance_with(rows, *aggregates)
 
 
+def materialize_parts(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Materialize `rows` in one pass as `count` tables, so that each can be read by itself.
+
+    `column` holds the number of a row's table, counted from 0, and is left out of the tables.
+    """
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder.path("rows"), mode="errorifexists", partitionBy=column)
+
+    def read(part: str) -> DataFrame:
+        paths = [folder.path(part)] if folder.exists(part) else []
+        return spark.read.schema(schema).parquet(*paths)
+
+    return [read(f"rows/{column}={number}") for number in range(count)]
+
+
 class Passes:
     """The tables that a loop writes in turn. Once one is written, the one before it is removed.
 

@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablelift import build_session, workspace
 from tests.small_database import TABLES
-from tests.support import export
+from tests.support import export, scanned_files
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +53,19 @@ def written_tables(monkeypatch):
     return written
 
 
+@pytest.fixture
+def scans(monkeypatch):
+    """The files of each scan in each plan that is written during a test."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def recording(writer, *arguments, **options):
+        seen.extend(scanned_files(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -3,6 +3,7 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -74,6 +75,12 @@ def plan_nodes(rows):
     return nodes
 
 
+def scanned_files(rows):
+    """The paths of the files that each scan of the optimized plan reads."""
+    leaves = [node for node in plan_nodes(rows) if node.nodeName() == "LogicalRelation"]
+    return [[urlparse(file).path for file in leaf.relation().inputFiles()] for leaf in leaves]
+
+
 def join_inputs(rows, kind):
     """The schema of each side of each join of one kind, with its nested fields."""
     joins = [node for node in plan_nodes(rows) if node.nodeName() == "Join"]

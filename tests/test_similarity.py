@@ -3,11 +3,15 @@
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablelift.jobs.registry import suggest_missing_refs
 from tablelift.operators.similarity import closest_matches, near_matches
-from tests.support import bag, duckdb_over, frame
+from tablelift.reports.registry import suggest_names
+from tablelift.schema import REGISTRY, STAGED_RECORDS
+from tests.support import bag, duckdb_over, export, frame
 
 
 def edit_distance(a, b):
@@ -75,3 +79,48 @@ def test_suggestions_are_the_closest_registered_names(spark, data_dir):
             expected.append((module, model, name, *answer))
     assert {row[4] for row in expected} == {1, 2, None}
     assert bag(suggest_missing_refs(spark, str(folder))) == bag(expected)
+
+
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
+def test_closest_names_are_found_in_crowded_blocks(spark, max_distance):
+    probes, names = random_names(4), random_names(5)
+    expected = []
+    for kind, probe in probes:
+        best = min((edit_distance(probe, name), name) for group, name in names if group == kind)
+        if best[0] <= max_distance:
+            expected.append(((kind, probe), best))
+    tables = (frame(spark, "kind string, name string", rows) for rows in (probes, names))
+    options = {"max_distance": max_distance, "probes_per_block": 20, "closest_only": True}
+    found = near_matches(*tables, "name", within=["kind"], **options)
+    closest = found.groupBy("probe").agg(F.min(F.struct("distance", "match.name")))
+    assert bag(closest) == bag(expected)
+
+
+def test_registered_names_are_grouped_once_and_searched_once(spark, tmp_path, scans):
+    registry = [(number, "m", f"name_{number:05d}", "x", number) for number in range(10_000)]
+    staged = [(1, None, "m", "name_0004?", "x"), (2, None, "m", "n??e_00077", "x")]
+    source = export(tmp_path, {REGISTRY: registry, STAGED_RECORDS: staged})
+    found = suggest_missing_refs(spark, source).select("distance", "res_id")
+    assert bag(found) == bag([(1, 40), (2, 77)])
+    rows_read = sum(pq.read_metadata(file).num_rows for files in scans for file in files)
+    assert len(registry) < rows_read < 2.1 * len(registry)
+
+
+def test_suggestions_with_nulls_repeats_and_empty_tables(spark):
+    columns = "module string, model string, name string, res_id bigint"
+    with_nulls = [(None, "x", "view", 1), ("m", None, "view", 1), ("m", "x", None, 1)]
+    repeats = [("m", "x", "view", res_id) for res_id in (9, 7, 7, None)]
+    odd = [("m", "x", "no id", None), ("m", "x", "", 3)]
+    registry = frame(spark, columns, [*with_nulls, *repeats, *odd])
+    asked = [("m", "x", name, 5) for name in ("view", "viw", "viw", "no id", "ab")]
+    refs = frame(spark, columns, [*with_nulls, *asked, ("m", "y", "view")])
+
+    def suggested(refs, registry):
+        return bag(suggest_names(refs, registry).drop("module", "model"))
+
+    nothing = (None, None, None)
+    expected = [("viw", "view", 1, 7), ("ab", "", 2, 3), ("no id", *nothing), ("view", *nothing)]
+    assert suggested(refs, registry) == bag(expected)
+    all_missing = [(name, *nothing) for name in ("view", "view", "viw", "no id", "ab")]
+    assert suggested(refs, registry.limit(0)) == bag(all_missing)
+    assert not suggested(refs.limit(0), registry)
