@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablelift.database import Database
 from tablelift.functions.columns import escaped, row_hash
 from tablelift.operators.mutations import union_all
-from tablelift.workspace import materialize
+from tablelift.workspace import materialize_with
 
 _RUN_LENGTH = 100_000
 
@@ -32,11 +32,7 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
     """
     before, after = _aligned(before, after)
     if key:
-        keys = changes = materialize(changed_keys(before, after, key))
-        for name, state in (("old", before), ("new", after)):
-            rows = state.select(*map(escaped, key), F.struct("*").alias(name))
-            changes = changes.join(rows.join(keys, list(key), "left_semi"), list(key), "left")
-        return changes.select("change_kind", "old", "new")
+        return _with_rows(changed_keys(before, after, key), before, after, list(key))
     row = F.struct(*map(escaped, before.columns))
     gain = F.col("count_after") - F.col("count_before")
     return _repeated(changed_counts(before, after), F.abs(gain)).select(
@@ -110,6 +106,28 @@ def _aligned(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]
     return before, before.limit(0).unionByName(after, allowMissingColumns=True)
 
 
+def _with_rows(keys: DataFrame, before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """Fetch the `old` and `new` rows of changed keys. A state that holds none is not read again."""
+    kind, parts = F.col("change_kind"), [escaped(name) for name in key]
+    has_key = F.expr(" AND ".join(f"{part} IS NOT NULL" for part in parts))
+    keys, (n_keys, n_old, n_new) = materialize_with(
+        keys,
+        F.count("*"),
+        F.count_if(has_key & (kind != "insert")),
+        F.count_if(has_key & (kind != "delete")),
+    )
+    old = (before if n_old else before.limit(0)).select(*parts, F.struct("*").alias("old"))
+    new = (after if n_new else after.limit(0)).select(*parts, F.struct("*").alias("new"))
+    if n_old == n_keys:
+        # Nothing was inserted, so the old rows of the keys are the list of changes already.
+        changes = old.join(keys.select(*parts), key)
+        kind = F.when(F.col("new").isNull(), "delete").otherwise("update")
+    else:
+        changes = keys.join(old.join(keys, key, "left_semi"), key, "left")
+    changes = changes.join(new.join(keys, key, "left_semi"), key, "left")
+    return changes.select(kind.alias("change_kind"), "old", "new")
+
+
 def _paired(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old != new, "update")

@@ -1,4 +1,7 @@
+from pathlib import Path
+
 import pyarrow as pa
+import pytest
 
 from tablelift import load_tables, migrate
 from tablelift.jobs.audits import table_checksums
@@ -9,7 +12,7 @@ from tablelift.plans.post import blank_unported_views
 from tablelift.reports.changes import change_log, module_changes
 from tablelift.schema import GROUP_LINKS, SCHEMAS, UNITS
 from tests.small_database import TABLES
-from tests.support import arrow_table, bag, export, frame, join_inputs
+from tests.support import arrow_table, bag, export, frame, join_inputs, scanned_files
 
 COLUMNS = "id bigint, a string, b string"
 LONG = "x" * 100_000
@@ -26,6 +29,45 @@ def test_rows_are_compared_in_all_columns_and_to_their_end(spark):
     assert bag(kinds) == bag(expected.items())
 
 
+@pytest.mark.parametrize(
+    ("after", "kinds", "states_read", "most_scans"),
+    [
+        ([(1, "a"), (2, "b")], [], [], 0),
+        ([(1, "a")], ["delete"], ["before"], 2),
+        ([(1, "a"), (2, "b"), (3, "c")], ["insert"], ["after"], 3),
+        ([(1, "a"), (2, None)], ["update"], ["after", "before"], 4),
+        ([(2, None)], ["delete", "update"], ["after", "before"], 4),
+    ],
+)
+def test_rows_are_fetched_only_from_a_state_that_holds_changed_ones(
+    spark, tmp_path, after, kinds, states_read, most_scans
+):
+    states = [
+        load_tables(spark, export(tmp_path / name, {UNITS: rows}))[UNITS]
+        for name, rows in (("before", [(1, "a"), (2, "b")]), ("after", after))
+    ]
+    changes = changed_rows(*states, ["id"])
+    assert sorted(row.change_kind for row in changes.collect()) == kinds
+    folders = sorted(Path(files[0]).parent.name for files in scanned_files(changes))
+    assert [name for name in folders if name in ("before", "after")] == states_read
+    assert len(folders) <= most_scans
+
+
+@pytest.mark.parametrize(
+    ("before", "after", "expected"),
+    [
+        ([], [], []),
+        ([(None, "a"), (1, None)], [], [("delete", None, None), ("delete", (1, None), None)]),
+        ([(None, "a")], [(None, "a")], [("delete", None, None), ("insert", None, None)]),
+        ([(1, "a"), (1, "a")], [], [("delete", (1, "a"), None)] * 4),
+        ([(1, "a")], [(1, "a"), (1, "")], [("update", (1, "a"), (1, new)) for new in ("a", "")]),
+    ],
+)
+def test_no_change_is_lost_to_a_null_or_repeated_key(spark, before, after, expected):
+    states = (frame(spark, "id bigint, a string", rows) for rows in (before, after))
+    assert bag(changed_rows(*states, ["id"])) == bag(expected)
+
+
 def test_without_a_key_copies_are_counted(spark):
     before = frame(spark, "a string", [(None,), (None,), (None,), ("",), ("same",)])
     after = frame(spark, "a string", [(None,), ("",), ("",), ("same",)])
